@@ -1,0 +1,3 @@
+"""DuckDB statements stating what deterministic jobs return."""
+
+STATEMENTS: dict[str, str] = {}

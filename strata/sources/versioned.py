@@ -1,0 +1,44 @@
+"""A table kept as numbered versions in one folder, for upserts without rewriting in place.
+
+Each write of version ``n`` goes to a fresh data folder and counts once its commit
+record exists (see ``strata.sources.commits``).  Readers take the highest
+committed version, so a failed write is never seen; a retried write of a version
+that already committed is skipped.  Nothing is deleted: superseded versions and
+failed attempts stay where they are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.sources.commits import committed, new_data_path, record_commit
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[int]:
+    return sorted(committed(spark, table))
+
+
+def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    found = [v for v in complete_versions(spark, table) if before is None or v < before]
+    return found[-1] if found else None
+
+
+def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    done = committed(spark, table)
+    if version is None and done:
+        version = max(done)
+    if version is None or version not in done:
+        raise FileNotFoundError(f"no committed version {version} of {table}")
+    return spark.read.parquet(done[version])
+
+
+def write_version(df: DataFrame, table: str, version: int) -> bool:
+    """Write ``df`` as ``version`` unless that version is already committed.
+    Returns whether anything was written."""
+    spark = df.sparkSession
+    if version in committed(spark, table):
+        return False
+    path = new_data_path(table, version)
+    df.write.mode("errorifexists").parquet(path)
+    record_commit(spark, table, version, path)
+    return True
