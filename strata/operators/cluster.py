@@ -1,11 +1,14 @@
 """Euclidean k-means: fitting, labelling, elbow sweeps and fixed-start Lloyd steps.
 
-Fitting starts with MLlib's distributed k-means (k-means|| seeding, iterations
-on executors) and finishes with exact Lloyd steps written as DataFrame
-expressions until no row changes cluster, so the result is a true local optimum:
-every row is at its nearest centroid and every centroid is the mean of its rows.
-Only the k centroids ever reach the driver.  Clusters are numbered by ascending
-centroid, comparing the features in the order given.
+Fitting has two stages.  Starting centroids come from k-means++ seeding refined
+by Lloyd steps on a bounded random sample (at most ``SAMPLE_ROWS`` rows reach
+the driver, whatever the table size).  Then exact Lloyd steps run on the whole
+table as DataFrame aggregates until no row changes cluster, so the result is a
+true local optimum: every row is at its nearest centroid and every centroid is
+the mean of its rows.  Several models (the k's of an elbow sweep, or seeded
+restarts) advance together, one Spark job per step for all of them, and only
+their centroids come back.  Clusters are numbered by ascending centroid,
+comparing the features in the order given.
 """
 
 from __future__ import annotations
@@ -13,39 +16,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col
 
 MAX_LLOYD_STEPS = 300
+SAMPLE_ROWS = 20_000
 
 
-def nearest_centroid(features: Sequence[str], centroids: Sequence[Sequence[float]]) -> Column:
-    """Index of the nearest centroid (ties to the lowest index); NULL when a feature is
-    missing.  Pure column arithmetic, so it runs inside whole-stage code generation."""
-    dists = []
-    for j, c in enumerate(centroids):
-        d = sum(((col(f).cast("double") - F.lit(float(v))) ** 2 for f, v in zip(features, c)), F.lit(0.0))
-        dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
-    best = F.array_min(F.array(*dists))["j"]
-    complete = F.lit(True)
-    for f in features:
-        complete = complete & col(f).isNotNull()
-    return F.when(complete, best).cast("int")
+def _centroid_table(centroids: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centroids])
 
 
 def squared_distance(features: Sequence[str], centroid: Sequence[float]) -> Column:
+    """Squared Euclidean distance to one centroid: plain arithmetic, compiled by
+    whole-stage code generation."""
     return sum(((col(f).cast("double") - F.lit(float(v))) ** 2 for f, v in zip(features, centroid)), F.lit(0.0))
 
 
+def _argmin(distances: Sequence[Column]) -> Column:
+    """0-based index of the smallest distance; the lowest index wins ties."""
+    if len(distances) == 1:
+        return F.lit(0)
+    return (F.array_position(F.array(*distances), F.least(*distances)) - 1).cast("int")
+
+
+def _complete(features: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for f in features:
+        cond = cond & col(f).isNotNull()
+    return cond
+
+
+def nearest_centroid(features: Sequence[str], centroids: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centroid (ties to the lowest index); NULL when a feature is
+    missing."""
+    return F.when(_complete(features),
+                  _argmin([squared_distance(features, c) for c in centroids])).cast("int")
+
+
 @dataclass(frozen=True)
 class KMeansResult:
     """Fitted centroids (index = cluster number), the cost (sum of squared distances
-    to the assigned centroid) and the number of Lloyd steps taken."""
+    to the assigned centroid) and the number of whole-table Lloyd steps taken."""
 
     features: tuple
     centroids: tuple
@@ -60,107 +76,179 @@ class KMeansResult:
         return KMeansResult(self.features, tuple(self.centroids[j] for j in order), self.cost, self.steps)
 
 
-def _complete(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for f in features:
-        cond = cond & col(f).isNotNull()
-    return df.where(cond).select(*[col(f).cast("double").alias(f) for f in features])
-
-
-def _centroid_of(centroids: Sequence[Sequence[float]], cluster: Column) -> Column:
-    table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centroids])
-    return F.element_at(table, cluster + 1)
-
-
-def _lloyd_step(points: DataFrame, features: Sequence[str], current, previous) -> list:
-    """Assign rows to ``current`` and aggregate per cluster: rows, rows whose cluster
-    differs from their cluster under ``previous``, feature means and squared distance
-    to the current centroid.  One job; k rows come back."""
-    cluster = nearest_centroid(features, current)
-    changed = (cluster != nearest_centroid(features, previous)) if previous is not None else F.lit(False)
-    centre = _centroid_of(current, cluster)
-    sq = sum(((col(f) - centre[i]) ** 2 for i, f in enumerate(features)), F.lit(0.0))
-    return (points.select(*[col(f) for f in features], cluster.alias("_c"), changed.alias("_chg"),
-                          sq.alias("_sq"))
-            .groupBy("_c").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_chg").alias("_changed"),
-                               F.sum("_sq").alias("_sse"),
-                               *[F.avg(col(f)).alias(f"_m{i}") for i, f in enumerate(features)])
-            .collect())
-
-
-def lloyd_steps(points: DataFrame, features: Sequence[str], centroids: Sequence[Sequence[float]],
-                max_steps: int = MAX_LLOYD_STEPS, until_stable: bool = True) -> tuple[KMeansResult, list]:
-    """Lloyd iterations from the given centroids.  Each step assigns every row to its
-    nearest centroid (ties to the lowest index) and moves each centroid to the mean
-    of its rows; a centroid without rows stays.
-
-    With ``until_stable`` it stops at the first step whose assignment equals the
-    previous one and returns the centroids that produced it, which are the means of
-    their own rows: a local optimum, with its cost.  Otherwise it runs exactly
-    ``max_steps`` steps and returns the moved centroids (cost NULL).  The second
-    value lists every centroid set in force, starting with ``centroids``.
-    """
+def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The feature columns (as double) of rows where none is missing."""
+    return df.where(_complete(features)).select(*[col(f).cast("double").alias(f) for f in features])
+
+
+def _multi_step(points: DataFrame, features: Sequence[str], current: list, previous: list) -> dict:
+    """One Lloyd step for several models at once.  For each model m, rows are assigned
+    to their nearest centroid; per (m, cluster) come back the rows, the rows whose
+    cluster differs from the one under ``previous[m]`` (if given), the squared
+    distance to the current centroid and the feature means.
+
+    The distance arithmetic runs vectorized in the tasks (``mapInPandas``) and
+    only per-batch partial sums are shuffled: the centroids change every step, and
+    as SQL expressions they would force a fresh code compilation each time."""
+    # Defined here so that it travels to the tasks by value, with no import of this package.
+    def _partial_sums(batches, features: Sequence[str], models: list):
+        """Per Arrow batch and model: rows, changed rows, squared distance and feature sums
+        per nearest centroid (ties to the lowest index).  Runs inside the tasks; it
+        returns at most (models × k) rows per batch, which Spark then adds up."""
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf[list(features)].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            out = []
+            for m, (cur, prev) in enumerate(models):
+                d = ((x[:, None, :] - cur[None, :, :]) ** 2).sum(axis=2)
+                c = d.argmin(axis=1)
+                k = len(cur)
+                sq = d[np.arange(len(x)), c]
+                if prev is not None:
+                    changed = (c != ((x[:, None, :] - prev[None, :, :]) ** 2).sum(axis=2).argmin(axis=1))
+                else:
+                    changed = np.zeros(len(x), dtype=bool)
+                part = {"_m": np.full(k, m, dtype=np.int32), "_c": np.arange(k, dtype=np.int32),
+                        "_n": np.bincount(c, minlength=k).astype(np.int64),
+                        "_changed": np.bincount(c, weights=changed.astype(float), minlength=k).astype(np.int64),
+                        "_sse": np.bincount(c, weights=sq, minlength=k)}
+                for i in range(len(features)):
+                    part[f"_s{i}"] = np.bincount(c, weights=x[:, i], minlength=k)
+                out.append(pd.DataFrame(part))
+            yield pd.concat(out, ignore_index=True)
+
+    models = [(np.array(cur, dtype=float), None if prev is None else np.array(prev, dtype=float))
+              for cur, prev in zip(current, previous)]
+    schema = ("_m int, _c int, _n long, _changed long, _sse double, "
+              + ", ".join(f"_s{i} double" for i in range(len(features))))
+    features = list(features)
+    partial = points.select(*[col(f) for f in features]).mapInPandas(
+        lambda it: _partial_sums(it, features, models), schema)
+    rows = (partial.groupBy("_m", "_c")
+            .agg(F.sum("_n").alias("_n"), F.sum("_changed").alias("_changed"), F.sum("_sse").alias("_sse"),
+                 *[(F.sum(f"_s{i}") / F.sum("_n")).alias(f"_a{i}") for i in range(len(features))])
+            .where(F.col("_n") > 0).collect())
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["_m"], []).append(r)
+    return out
+
+
+def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
+                       max_steps: int = MAX_LLOYD_STEPS) -> list[KMeansResult]:
+    """Exact Lloyd steps on the whole table for each start, all models in one job per
+    step.  A model stops at the first step whose assignment equals the previous one;
+    its centroids are then the means of their own rows (a local optimum)."""
     features = tuple(features)
-    history = [tuple(tuple(float(v) for v in c) for c in centroids)]
-    previous = None
+    current = [tuple(tuple(float(v) for v in c) for c in s) for s in starts]
+    previous: list = [None] * len(current)
+    done: dict[int, KMeansResult] = {}
     for step in range(1, max_steps + 1):
-        current = history[-1]
-        stats = _lloyd_step(points, features, current, previous)
-        if until_stable and previous is not None and sum(r["_changed"] for r in stats) == 0:
-            return KMeansResult(features, current, float(sum(r["_sse"] for r in stats)), step), history
-        moved = {r["_c"]: tuple(r[f"_m{i}"] for i in range(len(features))) for r in stats}
-        previous = current
-        history.append(tuple(moved.get(j, current[j]) for j in range(len(current))))
-    return KMeansResult(features, history[-1], None, max_steps), history
-
-
-def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, restarts: int = 1,
-               max_iter: int = 100) -> KMeansResult:
-    """Fit k-means on the rows complete in ``features`` and return the lowest-cost
-    of ``restarts`` seeded fits, relabelled by ascending centroid."""
+        active = [m for m in range(len(current)) if m not in done]
+        if not active:
+            break
+        stats = _multi_step(points, features, [current[m] for m in active], [previous[m] for m in active])
+        for i, m in enumerate(active):
+            rows = stats.get(i, [])
+            if previous[m] is not None and sum(r["_changed"] for r in rows) == 0:
+                done[m] = KMeansResult(features, current[m], float(sum(r["_sse"] for r in rows)), step)
+                continue
+            moved = {r["_c"]: tuple(r[f"_a{j}"] for j in range(len(features))) for r in rows}
+            previous[m] = current[m]
+            current[m] = tuple(moved.get(j, current[m][j]) for j in range(len(current[m])))
+    for m in range(len(current)):
+        done.setdefault(m, KMeansResult(features, current[m], None, max_steps))
+    return [done[m] for m in range(len(current))]
+
+
+def _seed_centroids(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeding on the sample, refined by Lloyd steps on the sample."""
+    rng = np.random.default_rng(seed)
+    n = len(sample)
+    centres = [sample[rng.integers(n)]]
+    d2 = ((sample - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = rng.choice(n, p=d2 / total) if total > 0 else rng.integers(n)
+        centres.append(sample[idx])
+        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
+    c = np.array(centres, dtype=float)
+    for _ in range(100):
+        labels = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.array([sample[labels == j].mean(axis=0) if (labels == j).any() else c[j] for j in range(k)])
+        if np.array_equal(moved, c):
+            break
+        c = moved
+    return c
+
+
+def _sample(points: DataFrame, features: Sequence[str], seed: int) -> np.ndarray:
+    """At most about ``SAMPLE_ROWS`` rows, drawn uniformly with a seed."""
+    n = points.count()
+    if n == 0:
+        return np.empty((0, len(features)))
+    fraction = min(1.0, 1.2 * SAMPLE_ROWS / n)
+    rows = points.sample(fraction=fraction, seed=seed).limit(SAMPLE_ROWS).collect() if fraction < 1.0 \
+        else points.collect()
+    return np.array([[r[f] for f in features] for r in rows], dtype=float)
+
+
+def fit_many(df: DataFrame, features: Sequence[str], specs: Sequence[tuple[int, int]]) -> list[KMeansResult]:
+    """Fit one model per (k, seed) on the rows complete in ``features``."""
     features = tuple(features)
-    points = _complete(df, features).persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points).select(
-        "_features").persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
+    points = complete_rows(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                           predictionCol="_prediction").fit(vectors)
-            start = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-            result, _ = lloyd_steps(points, features, start)
-            if best is None or (result.cost is not None and result.cost < best.cost):
-                best = result
+        sample = _sample(points, features, specs[0][1] if specs else 0)
+        if len(sample) == 0:
+            return [KMeansResult(features, (), None, 0) for _ in specs]
+        starts = [_seed_centroids(sample, k, seed) for k, seed in specs]
+        results = lloyd_until_stable(points, features, starts)
     finally:
-        vectors.unpersist()
         points.unpersist()
-    return best.relabelled()
+    return [r.relabelled() for r in results]
+
+
+def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, restarts: int = 1) -> KMeansResult:
+    """The lowest-cost of ``restarts`` seeded fits, relabelled by ascending centroid."""
+    results = fit_many(df, features, [(k, seed + r) for r in range(restarts)])
+    return min(results, key=lambda r: float("inf") if r.cost is None else r.cost)
 
 
-def kmeans_elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 0,
-                 max_iter: int = 100) -> list[tuple[int, float]]:
-    """(k, inertia) for each k, each from a converged fit."""
-    return [(k, kmeans_fit(df, features, k, seed=seed, max_iter=max_iter).cost) for k in ks]
+def kmeans_elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 0) -> list[tuple[int, float]]:
+    """(k, inertia) for each k, each from a converged fit; all k's share each pass."""
+    ks = list(ks)
+    return [(k, r.cost) for k, r in zip(ks, fit_many(df, features, [(k, seed) for k in ks]))]
 
 
 def kmeans_fixed_start(df: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]],
                        steps: int) -> tuple[KMeansResult, list]:
-    """Exactly ``steps`` Lloyd steps from ``start``.  Returns the final centroids and,
-    per cluster, (cluster, rows, sse): the rows of the last assignment and their sum
-    of squared distances to the final centroid."""
+    """Exactly ``steps`` Lloyd steps from ``start`` (ties to the lowest cluster, an
+    empty cluster keeps its centroid).  Returns the final centroids and, per cluster,
+    (cluster, rows, sse): the rows of the last assignment and their sum of squared
+    distances to the final centroid."""
     features = tuple(features)
-    points = _complete(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = complete_rows(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result, history = lloyd_steps(points, features, start, max_steps=steps, until_stable=False)
-        cluster = nearest_centroid(features, history[-2])
-        final = _centroid_of(history[-1], cluster)
+        current = tuple(tuple(float(v) for v in c) for c in start)
+        assigned = current
+        for _ in range(steps):
+            stats = _multi_step(points, features, [current], [None]).get(0, [])
+            moved = {r["_c"]: tuple(r[f"_a{j}"] for j in range(len(features))) for r in stats}
+            assigned = current
+            current = tuple(moved.get(j, current[j]) for j in range(len(current)))
+        staged = points.select(*[col(f) for f in features], nearest_centroid(features, assigned).alias("_c"))
+        final = F.element_at(_centroid_table(current), F.col("_c") + 1)
         sse = sum(((col(f) - final[i]) ** 2 for i, f in enumerate(features)), F.lit(0.0))
-        rows = (points.select(cluster.alias("_c"), sse.alias("_sse")).groupBy("_c")
+        rows = (staged.select("_c", sse.alias("_sse")).groupBy("_c")
                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("_sse").alias("sse")).collect())
     finally:
         points.unpersist()
     found = {r["_c"]: (r["rows"], r["sse"]) for r in rows}
-    return result, [(j, *found.get(j, (0, 0.0))) for j in range(len(start))]
+    return (KMeansResult(features, current, None, steps),
+            [(j, *found.get(j, (0, 0.0))) for j in range(len(start))])
 
 
 def cluster_vs_label(df: DataFrame, cluster: str, label: str) -> DataFrame:

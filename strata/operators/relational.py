@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,16 +24,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of the rows.  There are at most
-    ``1 / min_share`` of them, so the list is bounded whatever the data size.
-    The count per key is combined map-side before the shuffle."""
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, math.ceil(min_share * total))
-    rows = (df.where(col(key).isNotNull()).groupBy(col(key).alias("_k")).count()
-            .where(F.col("count") >= threshold).select("_k").collect())
-    return [r[0] for r in rows]
+    """Candidate keys holding at least ``min_share`` of the rows, from Spark's
+    one-pass frequent-items sketch (no shuffle).  There are at most about
+    ``1 / min_share`` candidates; a few may be false positives, which only send
+    some rows down the broadcast path."""
+    found = df.freqItems([key], support=min_share).first()
+    return [k for k in (found[0] if found else []) if k is not None]
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
@@ -67,12 +62,40 @@ def inner_join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, list(keys), "inner")
 
 
-def left_join_lookups(df: DataFrame, lookups: Iterable[tuple[DataFrame, str]],
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join each (lookup, key) in turn.  Lookups are broadcast once their size
-    is checked; unmatched or null keys keep the row with NULL attributes."""
-    for lookup, key in lookups:
-        df = df.join(broadcast_if_small(lookup, max_rows), key, "left")
+def left_join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]],
+                      max_map_rows: int = 10_000) -> DataFrame:
+    """Attach the ``value`` column of each (lookup, key, value) by key, like a left
+    join: unmatched or null keys give NULL.
+
+    All lookups are read in one small job, capped at ``max_map_rows + 1`` rows each.
+    A lookup within the cap becomes a literal map evaluated inside the scan of
+    ``df`` (no join, no shuffle); a larger one is joined, which Spark broadcasts only
+    while its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``."""
+    lookups = list(lookups)
+    if not lookups:
+        return df
+    parts = [lk.select(F.lit(i).alias("_i"), col(key).cast("string").alias("_k"), col(value).cast("string")
+                       .alias("_v")).limit(max_map_rows + 1) for i, (lk, key, value) in enumerate(lookups)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found: dict[int, list] = {}
+    for r in union.collect():
+        found.setdefault(r["_i"], []).append((r["_k"], r["_v"]))
+    for i, (lk, key, value) in enumerate(lookups):
+        entries = found.get(i, [])
+        if len(entries) > max_map_rows:
+            df = df.join(lk.select(col(key), col(value)), key, "left")
+            continue
+        mapping = dict(entries)
+        if len(mapping) < len(entries):
+            raise ValueError(f"lookup on {key!r} repeats a key")
+        dtype = lk.schema[value].dataType
+        if not mapping:
+            df = df.withColumn(value, F.lit(None).cast(dtype))
+            continue
+        table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+        df = df.withColumn(value, F.try_element_at(table, col(key).cast("string")).cast(dtype))
     return df
 
 

@@ -61,7 +61,7 @@ EXPLORATION_SEED = 42
 
 
 def _lookups(spark: SparkSession, tables_dir: str):
-    return [(read_table(spark, tables_dir, t).select(key, desc), key) for t, key, desc in LOOKUPS]
+    return [(read_table(spark, tables_dir, t), key, desc) for t, key, desc in LOOKUPS]
 
 
 def property_star(spark: SparkSession, tables_dir: str, latest: bool = False) -> DataFrame:
@@ -97,7 +97,7 @@ def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def home_type_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning steps 1-2: keep three home types, then trim the size columns one
     after another with fences refitted on the survivors."""
-    df = filter_in(latest_transactions(spark, tables_dir), "propertylandusedesc", HOME_TYPES)
+    df = materialize(filter_in(latest_transactions(spark, tables_dir), "propertylandusedesc", HOME_TYPES))
     return materialize(remove_outliers_sequential(df, TRIM_COLUMNS, k=1.5))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.columns import nan_to_null
+from strata.sources.schemas import SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,9 +13,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, clean_nan: bool = True) -> DataFrame:
-    """Read one table.  NaN in floating-point columns becomes NULL on entry, so that
-    every later operator treats it as missing."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read one table, with its declared schema when it has one.  NaN in
+    floating-point columns becomes NULL on entry, so that every later operator
+    treats it as missing."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(table_path(tables_dir, name))
     return nan_to_null(df) if clean_nan else df
 
 
