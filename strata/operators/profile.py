@@ -147,13 +147,22 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: Sequence[str], null_counts_as_value: bool = True) -> DataFrame:
     """Exact distinct count per column, optionally counting NULL as one more value.
-    Distinct values are found by one shuffle of (feature, value) pairs."""
+    Columns are reshaped into (feature, value) pairs, numbers as doubles (so -0.0
+    and 0.0 are one value) and everything else as text, and deduplicated by one
+    shuffle of distinct pairs."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), clean_value(c, types[c]).cast("string").alias("value"))
-                      for c in columns])
-    long = df.select(F.inline(pairs)).distinct()
-    extra = F.max(F.col("value").isNull().cast("long")) if null_counts_as_value else F.lit(0)
-    return long.groupBy("feature").agg((F.count("value") + extra).cast("long").alias("distinct_values"))
+    families: dict[str, list[str]] = {}
+    for c in columns:
+        families.setdefault("double" if is_numeric(types[c]) else "string", []).append(c)
+    out = None
+    for fam, cols in families.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), clean_value(c, types[c]).cast(fam).alias("value"))
+                          for c in cols])
+        long = df.select(F.inline(pairs)).distinct()
+        extra = F.max(F.col("value").isNull().cast("long")) if null_counts_as_value else F.lit(0)
+        part = long.groupBy("feature").agg((F.count("value") + extra).cast("long").alias("distinct_values"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def quantitative_columns(df: DataFrame, min_distinct: int = 10, exclude: Sequence[str] = (),

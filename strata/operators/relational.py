@@ -62,40 +62,13 @@ def inner_join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, list(keys), "inner")
 
 
-def left_join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]],
-                      max_map_rows: int = 10_000) -> DataFrame:
-    """Attach the ``value`` column of each (lookup, key, value) by key, like a left
-    join: unmatched or null keys give NULL.
-
-    All lookups are read in one small job, capped at ``max_map_rows + 1`` rows each.
-    A lookup within the cap becomes a literal map evaluated inside the scan of
-    ``df`` (no join, no shuffle); a larger one is joined, which Spark broadcasts only
-    while its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``."""
-    lookups = list(lookups)
-    if not lookups:
-        return df
-    parts = [lk.select(F.lit(i).alias("_i"), col(key).cast("string").alias("_k"), col(value).cast("string")
-                       .alias("_v")).limit(max_map_rows + 1) for i, (lk, key, value) in enumerate(lookups)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found: dict[int, list] = {}
-    for r in union.collect():
-        found.setdefault(r["_i"], []).append((r["_k"], r["_v"]))
-    for i, (lk, key, value) in enumerate(lookups):
-        entries = found.get(i, [])
-        if len(entries) > max_map_rows:
-            df = df.join(lk.select(col(key), col(value)), key, "left")
-            continue
-        mapping = dict(entries)
-        if len(mapping) < len(entries):
-            raise ValueError(f"lookup on {key!r} repeats a key")
-        dtype = lk.schema[value].dataType
-        if not mapping:
-            df = df.withColumn(value, F.lit(None).cast(dtype))
-            continue
-        table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-        df = df.withColumn(value, F.try_element_at(table, col(key).cast("string")).cast(dtype))
+def left_join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Attach the ``value`` column of each (lookup, key, value) by key, as a left join:
+    unmatched or null keys give NULL.  Spark broadcasts a lookup when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
+    re-checks the actual size), and otherwise shuffles both sides."""
+    for lookup, key, value in lookups:
+        df = df.join(lookup.select(col(key), col(value)), key, "left")
     return df
 
 

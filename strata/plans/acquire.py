@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.property import latest_transactions, property_star
+from strata.plans.property import LOOKUPS, latest_transactions, property_star
+from strata.plans.sqltext import clean_select, columns
 from strata.session import run_folder, storage_root
 from strata.sources.cache import cache_refresh, cached_source
 from strata.sources.files import csv_sink, csv_source
@@ -14,6 +15,21 @@ from strata.sources.files import csv_sink, csv_source
 STAR_QUERY = "transactions joined to properties with coordinates and seven type lookups, v1"
 
 
+def _star_sql() -> str:
+    prop_cols = [n for n, _ in columns("properties_2017") if n not in ("id", "parcelid")]
+    joins = "\n".join(f"LEFT JOIN {t} USING ({k})" for t, k, _ in LOOKUPS)
+    select = ", ".join(["t.id", "t.parcelid", "t.logerror", "t.transactiondate"]
+                       + [f"p.{c}" for c in prop_cols] + [d for _, _, d in LOOKUPS])
+    return (f"WITH t AS (SELECT {clean_select('predictions_2017')} FROM predictions_2017),\n"
+            f"p AS (SELECT {clean_select('properties_2017', ('id',))} FROM properties_2017)\n"
+            f"SELECT {select}\nFROM t JOIN p USING (parcelid)\n{joins}\n"
+            "WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL")
+
+
+# Reference SQL: every transaction joined to its property and the type descriptions.
+JOINED_TRANSACTIONS_SQL = _star_sql()
+
+
 def _source_name(tables_dir: str) -> str:
     return f"property-tables:{tables_dir.rstrip('/')}"
 

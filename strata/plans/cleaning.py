@@ -14,12 +14,49 @@ from strata.operators.profile import shape
 from strata.operators.split import feature_target_split, three_way_split
 from strata.plans.property import (CLEAN_SEED, clean_impute_splits, exploration_splits, latest_transactions,
                                    prepared_features, properties)
+from strata.plans.sqltext import clean_select, columns, no_nan
 
 # Property measures whose interquartile fences are reported.
 FENCE_COLUMNS = ("calculatedfinishedsquarefeet", "bedroomcnt", "bathroomcnt", "lotsizesquarefeet",
                  "taxvaluedollarcnt")
 
 
+_MEASURES_LONG = " UNION ALL ".join(f"SELECT id, parcelid, '{c}' AS feature, {c} AS value FROM p" for c in FENCE_COLUMNS)
+_FENCES_BODY = (
+    f"p AS (SELECT {clean_select('properties_2017')} FROM properties_2017),\n"
+    f"v AS ({_MEASURES_LONG}),\n"
+    "q AS (SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,\n"
+    "      quantile_cont(value, 0.75) AS q3 FROM v WHERE value IS NOT NULL GROUP BY feature),\n"
+    "names AS (SELECT * FROM (VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(FENCE_COLUMNS))
+    + ") AS names(feature, pos)),\n"
+    "f AS (SELECT names.feature, names.pos, q1, median, q3, q1 - 1.5 * (q3 - q1) AS lower,\n"
+    "      q3 + 1.5 * (q3 - q1) AS upper FROM names LEFT JOIN q USING (feature))\n"
+)
+
+# Reference SQL: exact interquartile fences of the five property measures.
+PROPERTY_FENCES_SQL = "WITH " + _FENCES_BODY + "SELECT feature, q1, median, q3, lower, upper FROM f ORDER BY pos"
+
+# Reference SQL: property values strictly outside their fences, once per column.
+PROPERTY_OUTLIERS_SQL = ("WITH " + _FENCES_BODY + "SELECT v.id, v.parcelid, v.feature, v.value, f.lower, f.upper\n"
+                         "FROM v JOIN f USING (feature) WHERE v.value < f.lower OR v.value > f.upper")
+
+_FILLED = " + ".join(f"(CASE WHEN {n} IS NULL THEN 0 ELSE 1 END)" for n, _ in columns("properties_2017"))
+
+# Reference SQL: property records with at least round(0.5 * 59) = 30 filled columns.
+SPARSE_ROWS_SQL = (f"WITH p AS (SELECT {clean_select('properties_2017')} FROM properties_2017)\n"
+                   f"SELECT * FROM p WHERE {_FILLED} >= 30")
+
+# Reference SQL: lot sizes with gaps filled by the median lot size.
+LOT_SIZE_MEDIAN_SQL = (
+    f"WITH p AS (SELECT parcelid, {no_nan('lotsizesquarefeet')} AS lotsizesquarefeet FROM properties_2017)\n"
+    "SELECT parcelid, coalesce(lotsizesquarefeet, (SELECT quantile_cont(lotsizesquarefeet, 0.5) FROM p))\n"
+    "       AS lotsizesquarefeet FROM p")
+
+# Reference SQL: unit counts of 2 and 3 recoded to 1.
+UNIT_COUNT_SQL = (f"SELECT parcelid, CASE WHEN {no_nan('unitcnt')} IN (2, 3) THEN 1.0\n"
+                  f"       ELSE {no_nan('unitcnt')} END AS unitcnt FROM properties_2017")
+
+
 def property_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interquartile fences (k = 1.5) of five property measures."""
     return iqr_fences(properties(spark, tables_dir), FENCE_COLUMNS, k=1.5).to_frame(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cluster import cluster_vs_label, kmeans_elbow, kmeans_fit
 from strata.operators.features import minmax_scale
+from strata.plans.sqltext import no_nan
 from strata.session import storage_root
 from strata.sources.cache import cached_source
 from strata.sources.tables import read_table, register_tables
@@ -22,6 +23,19 @@ FROM measurements m JOIN species s ON m.species_id = s.species_id
 """
 
 
+# Reference SQL: measurements with their species name.
+MEASUREMENTS_WITH_SPECIES_SQL = MEASUREMENTS_WITH_SPECIES
+
+# Reference SQL: the four measures min-max scaled over the whole table.
+SCALED_MEASUREMENTS_SQL = (
+    "WITH m AS (SELECT measurement_id, species_id, " + ", ".join(
+        f"{no_nan(c)} AS {c}" for c in MEASURES) + " FROM measurements),\n"
+    "r AS (SELECT " + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in MEASURES) + " FROM m)\n"
+    "SELECT measurement_id, species_id, " + ", ".join(
+        f"({c} - lo_{c}) / CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE hi_{c} - lo_{c} END AS {c}" for c in MEASURES)
+    + "\nFROM m, r")
+
+
 def cached_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements with their species name (unknown or missing species dropped),
     through a saved copy of the joined rows."""

@@ -24,6 +24,34 @@ SEED = 0
 ALL_CUSTOMERS = "SELECT customer_id, gender, age, annual_income, spending_score FROM mall_customers"
 
 
+# Reference SQL: every mall customer, unchanged.
+ALL_CUSTOMERS_SQL = ALL_CUSTOMERS
+
+_MALL_LONG = " UNION ALL ".join(f"SELECT customer_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM mall_customers"
+                                for c in MEASURES)
+# Reference SQL: customers strictly outside a measure's fences, once per measure.
+MALL_OUTLIERS_SQL = (
+    f"WITH v AS ({_MALL_LONG}),\n"
+    "q AS (SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM v\n"
+    "      WHERE value IS NOT NULL GROUP BY feature),\n"
+    "f AS (SELECT feature, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)\n"
+    "SELECT v.customer_id, v.feature, v.value, f.lower, f.upper FROM v JOIN f USING (feature)\n"
+    "WHERE v.value < f.lower OR v.value > f.upper")
+
+
+def _trim_step(prev: str, name: str, column: str) -> str:
+    return (f"f_{name} AS (SELECT quantile_cont({column}, 0.25) AS a, quantile_cont({column}, 0.75) AS b FROM {prev}),\n"
+            f"s_{name} AS (SELECT {prev}.* FROM {prev}, f_{name}\n"
+            f"      WHERE {column} > a - 1.5 * (b - a) AND {column} < b + 1.5 * (b - a))")
+
+
+# Reference SQL: customers trimmed by age, then income, then score, refitting each time.
+MALL_TRIMMED_SQL = ("WITH " + ",\n".join([_trim_step("mall_customers", "age", "age"),
+                                          _trim_step("s_age", "income", "annual_income"),
+                                          _trim_step("s_income", "score", "spending_score")])
+                    + "\nSELECT * FROM s_score")
+
+
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mall_customers")
 

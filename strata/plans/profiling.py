@@ -16,6 +16,57 @@ from strata.plans.property import (home_type_trimmed, latest_transactions, prepa
 SPARSE_THRESHOLDS = (0.30, 0.50, 0.60, 0.98)
 
 
+def _star_with(select: str) -> str:
+    from strata.plans.acquire import JOINED_TRANSACTIONS_SQL
+
+    return f"WITH star AS ({JOINED_TRANSACTIONS_SQL})\n{select}"
+
+
+def _column_nulls_sql() -> str:
+    from strata.plans.property import star_columns
+
+    parts = [f"SELECT '{c}' AS feature, {i} AS pos, count(*) - count({c}) AS null_count, count(*) AS n FROM star"
+             for i, c in enumerate(star_columns())]
+    return _star_with("SELECT feature, CAST(null_count AS BIGINT) AS null_count, null_count / n AS null_fraction\n"
+                      "FROM (" + " UNION ALL ".join(parts) + ") ORDER BY pos")
+
+
+def _row_nulls_sql() -> str:
+    from strata.plans.property import star_columns
+
+    cols = star_columns()
+    count = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in cols)
+    return _star_with(f"SELECT id, parcelid, CAST({count} AS INTEGER) AS null_count,\n"
+                      f"       ({count}) / {float(len(cols))} AS null_fraction FROM star")
+
+
+def _quantitative_sql() -> str:
+    from strata.plans.acquire import JOINED_TRANSACTIONS_SQL
+    from strata.plans.property import FLAGS, REDUNDANT, prepared_sql, star_columns
+    from strata.sources.schemas import SCHEMAS
+
+    numeric = set()
+    for table in ("predictions_2017", "properties_2017"):
+        numeric |= {p.strip().split(" ")[0] for p in SCHEMAS[table].split(",")
+                    if p.strip().split(" ")[1] in ("bigint", "double", "int")}
+    kept = [c for c in star_columns() if c != "parcelid" and "typeid" not in c and c not in REDUNDANT]
+    candidates = [c for c in kept + list(FLAGS) if (c in numeric or c in FLAGS) and c != "id"
+                  and "regionid" not in c and "census" not in c]
+    parts = [f"SELECT '{c}' AS feature, count(DISTINCT {c}) + max(CAST({c} IS NULL AS INTEGER)) AS d FROM prepared"
+             for c in candidates]
+    return (f"WITH prepared AS ({prepared_sql(JOINED_TRANSACTIONS_SQL)})\n"
+            "SELECT feature, CAST(d AS BIGINT) AS distinct_values FROM (" + " UNION ALL ".join(parts)
+            + ") WHERE d > 10")
+
+
+# Reference SQL: missing values per joined column.
+COLUMN_NULLS_SQL = _column_nulls_sql()
+# Reference SQL: missing columns per joined transaction.
+ROW_NULLS_SQL = _row_nulls_sql()
+# Reference SQL: quantitative prepared-feature columns.
+QUANTITATIVE_SQL = _quantitative_sql()
+
+
 def column_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing count and fraction per column of the joined transactions."""
     return profile.column_nulls(property_star(spark, tables_dir))

@@ -56,6 +56,31 @@ ZERO_FILLED = ("fireplacecnt", "garagecarcnt", "garagetotalsqft", "hashottuborsp
                "threequarterbathnbr", "taxdelinquencyflag")
 FLAGS = {"has_garage": "garagecarcnt", "has_pool": "poolcnt", "has_fireplace": "fireplacecnt"}
 
+def star_columns() -> list[str]:
+    """Column names of the joined transactions, in order."""
+    from strata.plans.sqltext import columns
+
+    pred = [n for n, _ in columns("predictions_2017")]
+    props = [n for n, _ in columns("properties_2017") if n not in ("id", "parcelid")]
+    return pred + props + [d for _, _, d in LOOKUPS]
+
+
+def prepared_sql(star_sql: str) -> str:
+    """Reference SQL for the prepared features, over the joined transactions."""
+    kept = [c for c in star_columns() if c != "parcelid" and "typeid" not in c and c not in REDUNDANT]
+    items = []
+    for c in kept:
+        if c == "taxdelinquencyflag":
+            items.append(f"coalesce({c}, '0') AS {c}")
+        elif c in ZERO_FILLED:
+            items.append(f"coalesce({c}, 0) AS {c}")
+        else:
+            items.append(c)
+    items += [f"CAST(CASE WHEN {src} > 0 THEN 1 ELSE 0 END AS INTEGER) AS {new}" for new, src in FLAGS.items()]
+    return (f"WITH star AS ({star_sql})\nSELECT {', '.join(items)}\nFROM star\n"
+            f"WHERE propertylandusedesc = '{SINGLE_FAMILY}'")
+
+
 CLEAN_SEED = 123
 EXPLORATION_SEED = 42
 
@@ -112,7 +137,7 @@ def sparse_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_impute_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned latest transactions labelled train / validate / test (seed 123), with
     gaps filled from train: modes for codes and counts, means for measures."""
-    df = three_way_split(sparse_removed(spark, tables_dir), ["parcelid"], seed=CLEAN_SEED)
+    df = materialize(three_way_split(sparse_removed(spark, tables_dir), ["parcelid"], seed=CLEAN_SEED))
     train = df.where(col("split") == "train")
     modes = fit_mode(train, [c for c in MODE_FILLED if c in df.columns])
     means = fit_mean(train, [c for c in MEAN_FILLED if c in df.columns])

@@ -17,6 +17,33 @@ ALPHA = 0.05
 AMENITIES = ("has_garage", "has_pool", "hashottuborspa", "has_fireplace")
 
 
+def _county_sql(select: str, tail: str = "") -> str:
+    from strata.plans.acquire import JOINED_TRANSACTIONS_SQL
+    from strata.plans.property import prepared_sql
+
+    return (f"WITH prepared AS ({prepared_sql(JOINED_TRANSACTIONS_SQL)}),\n"
+            "r AS (SELECT fips, logerror FROM prepared WHERE fips IS NOT NULL AND logerror IS NOT NULL)\n"
+            + select + tail)
+
+
+# Reference SQL: log-error summary per county.
+COUNTY_SUMMARY_SQL = _county_sql(
+    "SELECT fips, count(*) AS n, avg(logerror) AS mean, stddev_samp(logerror) AS std, min(logerror) AS min,\n"
+    "       quantile_cont(logerror, 0.25) AS q25, quantile_cont(logerror, 0.5) AS median,\n"
+    "       quantile_cont(logerror, 0.75) AS q75, max(logerror) AS max FROM r GROUP BY fips")
+
+# Reference SQL: box-plot figures of log error per county.
+COUNTY_BOX_SQL = _county_sql(
+    ", q AS (SELECT fips, quantile_cont(logerror, 0.25) AS q1, quantile_cont(logerror, 0.5) AS median,\n"
+    "       quantile_cont(logerror, 0.75) AS q3 FROM r GROUP BY fips)\n"
+    "SELECT fips, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,\n"
+    "       min(logerror) FILTER (WHERE logerror >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,\n"
+    "       max(logerror) FILTER (WHERE logerror <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,\n"
+    "       CAST(count(*) FILTER (WHERE logerror < q1 - 1.5 * (q3 - q1) OR logerror > q3 + 1.5 * (q3 - q1))\n"
+    "            AS BIGINT) AS outliers\n"
+    "FROM r JOIN q USING (fips) GROUP BY fips")
+
+
 def _county_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_features(spark, tables_dir).where(col("fips").isNotNull() & col("logerror").isNotNull())
 

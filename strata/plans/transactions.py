@@ -19,6 +19,31 @@ YEAR_START = "2017-01-01"
 YEAR_END = "2017-12-31"
 
 
+_PROBS = ", ".join(str(p) for p in QUANTILE_PROBS)
+# Reference SQL: exact log-error quantiles.
+LOGERROR_QUANTILES_SQL = (f"WITH q AS (SELECT quantile_cont(logerror, [{_PROBS}]) AS v FROM predictions_2017)\n"
+                          f"SELECT CAST(unnest([{_PROBS}]) AS DOUBLE) AS p, unnest(v) AS value FROM q")
+
+# Reference SQL: the five earliest transactions.
+EARLIEST_SQL = ("SELECT CAST(row_number() OVER (ORDER BY transactiondate ASC NULLS LAST, id ASC) AS INTEGER) AS rank,\n"
+                "       id, parcelid, logerror, transactiondate FROM predictions_2017\n"
+                "ORDER BY transactiondate ASC NULLS LAST, id ASC LIMIT 5")
+
+# Reference SQL: rows flagged by each quality check.
+QUALITY_SQL = """WITH c AS (SELECT id, parcelid, logerror, transactiondate, count(*) AS n
+           FROM predictions_2017 GROUP BY ALL),
+checks AS (
+  SELECT 'repeated_row' AS "check", 0 AS pos, coalesce(sum(n - 1), 0) AS n FROM c WHERE n > 1
+  UNION ALL SELECT 'conflicting_id', 1, coalesce(sum(n), 0) FROM c
+    WHERE id IN (SELECT id FROM c GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'null_date', 2, count(*) FROM predictions_2017 WHERE transactiondate IS NULL
+  UNION ALL SELECT 'outside_2017', 3, count(*) FROM predictions_2017
+    WHERE transactiondate < DATE '2017-01-01' OR transactiondate > DATE '2017-12-31'
+  UNION ALL SELECT 'unknown_parcel', 4, count(*) FROM predictions_2017
+    WHERE parcelid NOT IN (SELECT parcelid FROM properties_2017))
+SELECT "check", CAST(n AS BIGINT) AS rows FROM checks ORDER BY pos"""
+
+
 def logerror_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quantiles of log error over every transaction, repeats counted."""
     return exact_quantiles(transactions(spark, tables_dir), "logerror", QUANTILE_PROBS)

@@ -64,8 +64,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of a frame that several jobs scan, with a reliable checkpoint
-    in the shared storage folder: later jobs read it back instead of recomputing it,
-    and losing an executor afterwards costs no recomputation."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of a frame that several jobs read: write it as Parquet to a new
+    folder under the shared storage root and read it back.  Later jobs then prune
+    columns and push filters into the scan instead of recomputing the frame, and
+    losing an executor afterwards costs no recomputation."""
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

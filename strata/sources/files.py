@@ -20,6 +20,9 @@ def _options(extra: dict | None) -> dict:
         "emptyValue": '""',
         "escape": '"',
         "multiLine": "true",
+        # The writer trims white space by default; values must come back as they were.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
     opts.update(extra or {})
     return opts
