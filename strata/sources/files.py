@@ -16,8 +16,8 @@ def _options(extra: dict | None) -> dict:
         "timestampFormat": TIMESTAMP_FORMAT + "XXX",
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "dateFormat": DATE_FORMAT,
-        "nullValue": "",
-        "emptyValue": '""',
+        # NULL is written as \N, the usual marker, so it stays apart from an empty string.
+        "nullValue": "\\N",
         "escape": '"',
         "multiLine": "true",
         # The writer trims white space by default; values must come back as they were.
@@ -28,11 +28,11 @@ def _options(extra: dict | None) -> dict:
     return opts
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", options: dict | None = None) -> None:
-    """Write ``df`` as header CSV files.  NULL is written as an empty field and an
-    empty string as a quoted empty field, so the two stay distinct on read."""
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", options: dict | None = None) -> None:
+    """Write ``df`` as header CSV files.  NULL is written as ``\\N`` and an empty
+    string as a quoted empty field, so the two stay distinct on read."""
     writer = df.write.mode(mode)
-    for key, value in _options(options).items():
+    for key, value in {**_options(options), "emptyValue": '""'}.items():
         writer = writer.option(key, value)
     writer.csv(path)
 
