@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.columns import col
+from strata.operators.relational import join_null_safe
 
 DEFAULT_BUCKETS = 256
 _SKETCH_ACCURACY = 10_000
@@ -49,7 +50,7 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     probs = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx("_value", probs, _SKETCH_ACCURACY).alias("_bounds")
     if groups:
-        located = counted.join(counted.groupBy(*g).agg(sketch), groups).select(
+        located = join_null_safe(counted, counted.groupBy(*g).agg(sketch), groups).select(
             *g, "_value", "_count",
             F.size(F.filter("_bounds", lambda b: b < F.col("_value"))).alias("_bucket"))
     else:
@@ -66,7 +67,7 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
                    F.lit(0)).alias("_offset"),
         F.sum("_bucket_count").over(Window.partitionBy(*g)).alias("_n"))
     within = Window.partitionBy(*g, "_bucket").orderBy("_value")
-    ranked = located.join(offsets, groups + ["_bucket"]).select(
+    ranked = join_null_safe(located, offsets, groups + ["_bucket"]).select(
         *g, F.col("_value").alias(value), "_count",
         (F.col("_offset") + F.coalesce(
             F.sum("_count").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -140,9 +141,10 @@ def _bucketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], group
 
 
 def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                   groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                   buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
-    q = exact_quantiles(df, value, probs, groups, buckets)
+    q = exact_quantiles(df, value, probs, groups, buckets, buffer_limit)
     g = _group_cols(groups)
     return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n)
                                for p, n in zip(probs, names)])

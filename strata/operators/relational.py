@@ -57,6 +57,23 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     return hot_part.unionByName(cold_part)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, so that a NULL group (such as
+    undated rows) meets its own per-group figures.  Each key appears once."""
+    keys = list(keys)
+    if not keys:
+        raise ValueError("join_null_safe needs at least one key")
+    renamed = right.select(*[col(c).alias(f"_r{i}") if c in keys else col(c)
+                             for i, c in enumerate(right.columns)])
+    pos = {c: i for i, c in enumerate(right.columns)}
+    cond = None
+    for k in keys:
+        term = col(k).eqNullSafe(F.col(f"_r{pos[k]}"))
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r{pos[k]}" for k in keys])
+
+
 def inner_join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join where each key column appears once."""
     return left.join(right, list(keys), "inner")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col
-from strata.operators.ranking import approx_quantile_table, exact_quantiles
-from strata.operators.relational import broadcast_if_small, head, latest_per_key
+from strata.operators.ranking import approx_quantile_table, exact_quantiles, quantile_table
+from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key
 from strata.plans.property import properties, transactions
 from strata.session import run_folder
 from strata.sources.versioned import complete_versions, current_version, read_version, write_version
@@ -64,6 +64,16 @@ def earliest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head(df, [col("transactiondate").asc_nulls_last(), col("id").asc_nulls_last()], n=5)
 
 
+def logerror_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month (NULL for undated sales): count, mean and exact quartiles of
+    log error, to see valuation drift through the year."""
+    df = transactions(spark, tables_dir).select(
+        F.date_trunc("month", col("transactiondate")).cast("date").alias("month"), "logerror")
+    moments = df.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"))
+    q = quantile_table(df, "logerror", [0.25, 0.5, 0.75], ["q25", "median", "q75"], ["month"])
+    return join_null_safe(moments, q, ["month"], "left").select("month", "n", "mean", "q25", "median", "q75")
+
+
 def flag_transactions(pred: DataFrame, props: DataFrame) -> DataFrame:
     """Every transaction row failing a check, with the check's name; a row failing
     several checks appears once per check.

@@ -64,3 +64,11 @@ def test_global_rank_is_a_permutation(spark):
     assert ranks == list(range(500))
     by_hash = [r.id for r in ranked.orderBy("_rank").collect()]
     assert by_hash == [r.id for r in df.orderBy("h", "id").collect()]
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_null_group_gets_its_quantiles(spark, limit):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 5.0)], "g int, x double")
+    kwargs = {} if limit is None else {"buffer_limit": limit, "buckets": 4}
+    got = {r.g: r.m for r in quantile_table(df, "x", [0.5], ["m"], ["g"], **kwargs).collect()}
+    assert got == {None: 2.0, 1: 5.0}
