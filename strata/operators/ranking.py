@@ -91,6 +91,20 @@ def _widest_group(df: DataFrame, value: str, groups: Sequence[str]) -> int:
     return int((widest or 0) * 1.1)
 
 
+def _weighted_percentiles(base: DataFrame, groups: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Per group, the array of exact quantiles (column ``_q``) from Spark's weighted
+    ``percentile`` over (value, count) rows; each buffer holds one group's
+    distinct values."""
+    g = _group_cols(groups)
+    counted = base.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    return counted.groupBy(*g).agg(F.percentile("_x", [float(p) for p in probs], F.col("_c")).alias("_q"))
+
+
+def _prepared(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
+    g = _group_cols(groups)
+    return df.select(*g, col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                     buckets: int = DEFAULT_BUCKETS, buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
     """Quantiles linearly interpolated at position (n - 1)·p over the n non-null values
@@ -103,13 +117,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     """
     groups = list(groups)
     g = _group_cols(groups)
-    base = df.select(*g, col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    base = _prepared(df, value, groups)
     if _widest_group(base, "_x", groups) <= buffer_limit:
-        counted = base.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
-        pct = F.percentile("_x", [float(p) for p in probs], F.col("_c")).alias("_q")
-        out = counted.groupBy(*g).agg(pct)
         ps = F.array(*[F.lit(float(p)) for p in probs])
-        return out.select(*g, F.posexplode("_q").alias("_i", "value")).select(
+        return _weighted_percentiles(base, groups, probs).select(
+            *g, F.posexplode("_q").alias("_i", "value")).select(
             *g, F.element_at(ps, F.col("_i") + 1).alias("p"), "value")
     return _bucketed_quantiles(base, "_x", probs, groups, buckets)
 
@@ -144,8 +156,13 @@ def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Seq
                    groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
                    buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
-    q = exact_quantiles(df, value, probs, groups, buckets, buffer_limit)
+    groups = list(groups)
     g = _group_cols(groups)
+    base = _prepared(df, value, groups)
+    if _widest_group(base, "_x", groups) <= buffer_limit:
+        out = _weighted_percentiles(base, groups, probs)
+        return out.select(*g, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    q = _bucketed_quantiles(base, "_x", probs, groups, buckets)
     return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n)
                                for p, n in zip(probs, names)])
 

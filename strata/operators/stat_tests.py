@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from strata.functions.columns import col
 from strata.functions.distributions import f_upper_p, normal_two_sided_p, t_two_sided_p
 from strata.operators.ranking import quantile_table, ranked_values
+from strata.operators.relational import join_null_safe
 
 ALPHA = 0.05
 
@@ -28,54 +29,72 @@ def group_moments(df: DataFrame, value: str, group: str, extra: dict | None = No
                  F.var_samp(col(value)).alias("var"), *[a.alias(n) for n, a in (extra or {}).items()]))
 
 
-def anova_oneway(df: DataFrame, value: str, group: str) -> DataFrame:
-    """One-way ANOVA F test: one row (statistic, df1, df2, p_value).
-
-    F = [Σ n_i (m_i - m)² / (k - 1)] / [Σ (n_i - 1) v_i / (N - k)].  The group
-    table has one row per group, so the weighted grand mean is taken over it."""
-    m = group_moments(df, value, group)
-    whole = Window.partitionBy()
-    with_grand = m.select("n", "mean", "var",
-                          (F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole)).alias("_grand"))
-    one = with_grand.agg(
+def anova_by(df: DataFrame, value: str, key: str | None, group: str) -> DataFrame:
+    """One-way ANOVA F test for every ``key`` at once (None for a single test): per key,
+    statistic, df1, df2 and p_value.
+
+    F = [Σ n_i (m_i - m)² / (k - 1)] / [Σ (n_i - 1) v_i / (N - k)].  The per-group
+    moments are combined map-side; the weighted grand mean comes from a window over
+    the (key, group) table, which has one row per group."""
+    keys = [key] if key else []
+    rows = df.where(col(value).isNotNull() & col(group).isNotNull())
+    m = rows.groupBy(*[col(k) for k in keys], col(group).alias("_g")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(col(value)).alias("mean"), F.var_samp(col(value)).alias("var"))
+    per_key = Window.partitionBy(*[col(k) for k in keys])
+    with_grand = m.select(*[col(k) for k in keys], "n", "mean", "var",
+                          (F.sum(F.col("n") * F.col("mean")).over(per_key) / F.sum("n").over(per_key))
+                          .alias("_grand"))
+    one = with_grand.groupBy(*[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
         F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"),
         F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ssw"))
     df1 = F.col("k") - 1
     df2 = F.col("N") - F.col("k")
-    stat = F.try_divide(F.col("ssb") / df1, F.col("ssw") / df2)
-    stat = F.when((df1 > 0) & (df2 > 0) & (F.col("ssw") > 0), stat)
-    out = one.select(stat.alias("statistic"), df1.cast("long").alias("df1"), df2.cast("long").alias("df2"))
-    return out.select("statistic", "df1", "df2",
-                      f_upper_p(F.col("statistic"), F.col("df1"), F.col("df2")).alias("p_value"))
+    stat = F.when((df1 > 0) & (df2 > 0) & (F.col("ssw") > 0), F.try_divide(F.col("ssb") / df1, F.col("ssw") / df2))
+    out = one.select(*[col(k) for k in keys], stat.alias("statistic"), df1.cast("long").alias("df1"),
+                     df2.cast("long").alias("df2"))
+    return out.withColumn("p_value", f_upper_p(F.col("statistic"), F.col("df1"), F.col("df2")))
+
 
+def anova_oneway(df: DataFrame, value: str, group: str) -> DataFrame:
+    """One-way ANOVA F test: one row (statistic, df1, df2, p_value)."""
+    return anova_by(df, value, None, group)
 
-def median_deviations(df: DataFrame, value: str, group: str) -> DataFrame:
-    """|x - median of its group| per row, the input of the median-centred Levene test.
-    Group medians are exact and the per-group table is small, so it is joined back
-    without moving the rows more than once."""
+
+def median_deviations(df: DataFrame, value: str, group: str, key: str | None = None) -> DataFrame:
+    """|x - median of its group| per row (``_dev``, grouped by ``_g`` within ``key``),
+    the input of the median-centred Levene test.  Group medians are exact; the
+    per-group table is small and joined back null-safely."""
+    keys = [key] if key else []
     clean = df.where(col(value).isNotNull() & col(group).isNotNull()).select(
-        col(group).alias("_g"), col(value).cast("double").alias("_x"))
-    med = quantile_table(clean, "_x", [0.5], ["_median"], ["_g"])
-    return clean.join(med, "_g").select("_g", F.abs(F.col("_x") - F.col("_median")).alias("_dev"))
+        *[col(k) for k in keys], col(group).alias("_g"), col(value).cast("double").alias("_x"))
+    med = quantile_table(clean, "_x", [0.5], ["_median"], keys + ["_g"])
+    return join_null_safe(clean, med, keys + ["_g"]).select(
+        *[col(k) for k in keys], "_g", F.abs(F.col("_x") - F.col("_median")).alias("_dev"))
+
+
+def levene_by(df: DataFrame, value: str, key: str | None, group: str) -> DataFrame:
+    """Median-centred Levene (Brown-Forsythe) test per ``key``: ANOVA on absolute
+    deviations from each group's median."""
+    return anova_by(median_deviations(df, value, group, key), "_dev", key, "_g")
 
 
 def levene(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Median-centred Levene (Brown-Forsythe) test: ANOVA on absolute deviations from
-    each group's median."""
-    return anova_oneway(median_deviations(df, value, group), "_dev", "_g")
+    return levene_by(df, value, None, group)
 
 
-def _two_groups(df: DataFrame, value: str, flag: Column) -> DataFrame:
-    return df.select(col(value).cast("double").alias("_x"), flag.alias("_in")).where(
+def _two_groups(df: DataFrame, value: str, flag: Column, key: str | None = None) -> DataFrame:
+    keys = [col(key)] if key else []
+    return df.select(*keys, col(value).cast("double").alias("_x"), flag.alias("_in")).where(
         F.col("_x").isNotNull() & F.col("_in").isNotNull())
 
 
-def ttest_pooled(df: DataFrame, value: str, flag: Column) -> DataFrame:
-    """Two-sided Student t test with pooled variance; ``flag`` True marks group 1,
-    False group 0.  One row: n_1, n_0, mean_1, mean_0, t, df, p_value."""
-    d = _two_groups(df, value, flag)
-    one = d.agg(
+def ttest_pooled_by(df: DataFrame, value: str, flag: Column, key: str | None = None) -> DataFrame:
+    """Two-sided Student t test with pooled variance, per ``key``; ``flag`` True marks
+    group 1, False group 0.  Columns n_1, n_0, mean_1, mean_0, t, df, p_value."""
+    keys = [key] if key else []
+    d = _two_groups(df, value, flag, key)
+    one = d.groupBy(*[col(k) for k in keys]).agg(
         F.count_if(F.col("_in")).alias("n_1"), F.count_if(~F.col("_in")).alias("n_0"),
         F.avg(F.when(F.col("_in"), F.col("_x"))).alias("mean_1"),
         F.avg(F.when(~F.col("_in"), F.col("_x"))).alias("mean_0"),
@@ -86,23 +105,30 @@ def ttest_pooled(df: DataFrame, value: str, flag: Column) -> DataFrame:
     se = F.sqrt(s2 * (1.0 / F.col("n_1") + 1.0 / F.col("n_0")))
     t = F.when((F.col("n_1") >= 1) & (F.col("n_0") >= 1) & (dof > 0) & (se > 0),
                (F.col("mean_1") - F.col("mean_0")) / se)
-    out = one.select(F.col("n_1").cast("long"), F.col("n_0").cast("long"), "mean_1", "mean_0", t.alias("t"),
-                     F.when(dof > 0, dof).cast("long").alias("df"))
+    out = one.select(*[col(k) for k in keys], F.col("n_1").cast("long"), F.col("n_0").cast("long"),
+                     "mean_1", "mean_0", t.alias("t"), F.when(dof > 0, dof).cast("long").alias("df"))
     return out.withColumn("p_value", t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def mann_whitney(df: DataFrame, value: str, flag: Column) -> DataFrame:
-    """Two-sided Mann-Whitney U test of group 1 (``flag`` True) against group 0, with
-    mid-ranks for ties, tie correction, continuity correction and the normal
-    approximation.  One row: n_1, n_0, u, z, p_value.
+def ttest_pooled(df: DataFrame, value: str, flag: Column) -> DataFrame:
+    """Two-sided pooled t test of group 1 (``flag`` True) against group 0: one row."""
+    return ttest_pooled_by(df, value, flag)
+
+
+def mann_whitney_by(df: DataFrame, value: str, flag: Column, key: str | None = None) -> DataFrame:
+    """Two-sided Mann-Whitney U test of group 1 (``flag`` True) against group 0 per
+    ``key``, with mid-ranks for ties, tie correction, continuity correction and the
+    normal approximation.  Columns n_1, n_0, u, z, p_value.
 
     Equal values are collapsed to one row with per-group counts before ranking, so
-    the ranking moves distinct values only."""
-    d = _two_groups(df, value, flag).groupBy("_x").agg(
+    the ranking moves distinct values only, and ranks are built without sorting a
+    whole key in one task."""
+    keys = [key] if key else []
+    d = _two_groups(df, value, flag, key).groupBy(*[col(k) for k in keys], "_x").agg(
         F.count_if(F.col("_in")).alias("_c1"), F.count(F.lit(1)).alias("_c"))
-    ranked = ranked_values(d, "_x", weight="_c").join(d.select("_x", "_c1"), "_x")
+    ranked = join_null_safe(ranked_values(d, "_x", keys, weight="_c"), d.drop("_c"), keys + ["_x"])
     mid = F.col("_start") + (F.col("_count") + 1) / 2.0
-    one = ranked.agg(
+    one = ranked.groupBy(*[col(k) for k in keys]).agg(
         F.sum("_c1").alias("n_1"), (F.sum("_count") - F.sum("_c1")).alias("n_0"),
         F.sum(F.col("_c1") * mid).alias("r_1"),
         F.sum(F.col("_count").cast("double") ** 3 - F.col("_count").cast("double")).alias("ties"))
@@ -112,10 +138,16 @@ def mann_whitney(df: DataFrame, value: str, flag: Column) -> DataFrame:
     u = F.when((n1 > 0) & (n0 > 0), F.col("r_1") - n1 * (n1 + 1) / 2.0)
     var = n1 * n0 / 12.0 * (big_n + 1 - F.try_divide(F.col("ties"), big_n * (big_n - 1)))
     z = F.when(var > 0, (F.abs(u - n1 * n0 / 2.0) - 0.5) / F.sqrt(var))
-    out = one.select(n1.cast("long").alias("n_1"), n0.cast("long").alias("n_0"), u.alias("u"), z.alias("z"))
+    out = one.select(*[col(k) for k in keys], n1.cast("long").alias("n_1"), n0.cast("long").alias("n_0"),
+                     u.alias("u"), z.alias("z"))
     return out.withColumn("p_value", normal_two_sided_p(F.col("z")))
 
 
+def mann_whitney(df: DataFrame, value: str, flag: Column) -> DataFrame:
+    """Two-sided Mann-Whitney U test of group 1 (``flag`` True) against group 0: one row."""
+    return mann_whitney_by(df, value, flag)
+
+
 def ttest_one_sample_by_group(df: DataFrame, value: str, group: str, mu: Column | float,
                               only_if: Column | None = None) -> DataFrame:
     """One-sample t test of each group's values against ``mu``: per group n, mean, t,
@@ -134,20 +166,41 @@ def ttest_one_sample_by_group(df: DataFrame, value: str, group: str, mu: Column
     return out.withColumn("p_value", t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def compare_groups(df: DataFrame, value: str, flag: Column, alpha: float = ALPHA) -> DataFrame:
-    """Choose the two-group test by a variance check: median-centred Levene first;
-    equal variances (p ≥ alpha) give the pooled t test, else Mann-Whitney.
-    One row: levene_p, equal_variance, test, statistic, p_value, reject."""
-    labelled = _two_groups(df, value, flag).select("_x", F.col("_in").cast("int").alias("_grp"))
-    lev = levene(labelled, "_x", "_grp").first()
-    levene_p = lev.p_value
-    spark = df.sparkSession
-    if levene_p is not None and levene_p >= alpha:
-        r = ttest_pooled(labelled, "_x", F.col("_grp") == 1).first()
-        test, stat, p = "t", r.t, r.p_value
+def compare_groups_by(df: DataFrame, value: str, flag: Column, key: str | None = None,
+                      alpha: float = ALPHA) -> DataFrame:
+    """Choose the two-group test by a variance check, per ``key``: the median-centred
+    Levene test first; equal variances (p ≥ alpha) give the pooled t test, else
+    Mann-Whitney.  Columns: key, levene_p, equal_variance, test, statistic,
+    p_value, reject.  All keys go through each test in the same passes, and the
+    choice is a column expression, so there is no loop on the driver."""
+    keys = [key] if key else []
+    labelled = _two_groups(df, value, flag, key).select(*[col(k) for k in keys], "_x",
+                                                        F.col("_in").cast("int").alias("_grp"))
+    lev = levene_by(labelled, "_x", key, "_grp").select(*[col(k) for k in keys], F.col("p_value").alias("levene_p"))
+    t = ttest_pooled_by(labelled, "_x", F.col("_grp") == 1, key).select(
+        *[col(k) for k in keys], F.col("t").alias("_t"), F.col("p_value").alias("_tp"))
+    mw = mann_whitney_by(labelled, "_x", F.col("_grp") == 1, key).select(
+        *[col(k) for k in keys], F.col("u").alias("_u"), F.col("p_value").alias("_up"))
+    if keys:
+        both = join_null_safe(join_null_safe(lev, t, keys, "full"), mw, keys, "full")
     else:
-        r = mann_whitney(labelled, "_x", F.col("_grp") == 1).first()
-        test, stat, p = "mann_whitney", r.u, r.p_value
-    row = (levene_p, levene_p is not None and levene_p >= alpha, test, stat, p, p is not None and p < alpha)
-    return spark.createDataFrame([row], "levene_p double, equal_variance boolean, test string, "
-                                        "statistic double, p_value double, reject boolean")
+        both = _one_row_join(lev, t, mw)
+    equal = F.coalesce(F.col("levene_p") >= alpha, F.lit(False))
+    p = F.when(equal, F.col("_tp")).otherwise(F.col("_up"))
+    return both.select(*[col(k) for k in keys], "levene_p", equal.alias("equal_variance"),
+                       F.when(equal, F.lit("t")).otherwise(F.lit("mann_whitney")).alias("test"),
+                       F.when(equal, F.col("_t")).otherwise(F.col("_u")).alias("statistic"),
+                       p.alias("p_value"), F.coalesce(p < alpha, F.lit(False)).alias("reject"))
+
+
+def _one_row_join(*frames: DataFrame) -> DataFrame:
+    """Side by side, frames that each hold exactly one row (ungrouped aggregates)."""
+    out = frames[0].withColumn("_one", F.lit(1))
+    for f in frames[1:]:
+        out = out.join(f.withColumn("_one", F.lit(1)), "_one")
+    return out.drop("_one")
+
+
+def compare_groups(df: DataFrame, value: str, flag: Column, alpha: float = ALPHA) -> DataFrame:
+    """The test choice of ``compare_groups_by`` for a single pair of groups: one row."""
+    return compare_groups_by(df, value, flag, None, alpha)

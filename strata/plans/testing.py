@@ -78,16 +78,15 @@ def county_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amenity_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each amenity flag: Levene first, then the pooled t test when variances look
-    equal, else Mann-Whitney; on the train split of the exploration data."""
-    train = exploration_splits(spark, tables_dir).where(col("split") == "train").select(
-        "logerror", *AMENITIES)
-    train = materialize(train)
-    out = None
-    for feature in AMENITIES:
-        flag = F.when(col(feature) == 1, True).when(col(feature) == 0, False)
-        row = stat_tests.compare_groups(train, "logerror", flag, ALPHA).select(F.lit(feature).alias("feature"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+    equal, else Mann-Whitney; on the train split of the exploration data.  The four
+    flags are stacked into (feature, logerror, flag) rows and tested together."""
+    train = exploration_splits(spark, tables_dir).where(col("split") == "train")
+    stacked = train.select("logerror", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.when(col(f) == 1, True).when(col(f) == 0, False).alias("flag"))
+        for f in AMENITIES])))
+    out = stat_tests.compare_groups_by(materialize(stacked), "logerror", F.col("flag"), "feature", ALPHA)
+    order = spark.createDataFrame([(f, i) for i, f in enumerate(AMENITIES)], "feature string, _pos int")
+    return order.join(out, "feature", "left").orderBy("_pos").drop("_pos")
 
 
 def garage_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:

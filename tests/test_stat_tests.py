@@ -63,3 +63,23 @@ def test_compare_groups_picks_a_test(samples):
     r = S.compare_groups(ab, "x", F.col("g") == "a").first()
     assert r.test in ("t", "mann_whitney") and r.equal_variance == (r.levene_p >= 0.05)
     assert r.reject == (r.p_value < 0.05)
+
+
+def test_batched_comparisons_equal_single_ones(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(12)
+    rows = []
+    for key, scale in (("k1", 1.0), ("k2", 3.0), ("k3", 1.0)):
+        for i in range(120):
+            flag = i % 3 == 0
+            spread = scale if flag else 1.0
+            rows.append((key, float(np.round(rng.normal() * spread + (0.5 if key == "k3" and flag else 0), 2)), flag))
+    df = spark.createDataFrame(rows, "key string, x double, flag boolean")
+    batched = {r.key: r for r in S.compare_groups_by(df, "x", F.col("flag"), "key").collect()}
+    for key in ("k1", "k2", "k3"):
+        single = S.compare_groups(df.where(F.col("key") == key), "x", F.col("flag")).first()
+        got = batched[key]
+        assert (got.test, got.equal_variance, got.reject) == (single.test, single.equal_variance, single.reject)
+        assert got.statistic == pytest.approx(single.statistic) and got.p_value == pytest.approx(single.p_value)
+        assert got.levene_p == pytest.approx(single.levene_p)
