@@ -73,11 +73,15 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 1
     return _binned(long, ["feature"], ranges)
 
 
-def histogram_auto(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Per group, a histogram whose bin count follows the data: Sturges' width
-    s = r / (log2 n + 1) and the Freedman-Diaconis width f = max(2·IQR / n^(1/3),
-    r / (2·sqrt n)); the width is min(f, s), or s when the IQR is 0, and the bin count
-    is ceil(r / width), at least 1."""
+def histogram_auto(df: DataFrame, value: str, group: str | None = None) -> DataFrame:
+    """A histogram whose bin count follows the data, per group (or overall when
+    ``group`` is None): Sturges' width s = r / (log2 n + 1) and the
+    Freedman-Diaconis width f = max(2·IQR / n^(1/3), r / (2·sqrt n)); the width is
+    min(f, s), or s when the IQR is 0, and the bin count is ceil(r / width), at
+    least 1."""
+    if group is None:
+        out = histogram_auto(df.withColumn("_all", F.lit(1)), value, "_all")
+        return out.drop("_all")
     clean = df.where(col(value).isNotNull() & col(group).isNotNull()).select(
         col(group).alias(group), col(value).cast("double").alias("value"))
     q = quantile_table(clean, "value", [0.25, 0.75], ["_q1", "_q3"], [group])

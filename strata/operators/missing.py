@@ -129,5 +129,21 @@ def impute(df: DataFrame, strategy: str, columns: Sequence[str], fit_on: DataFra
     return fit_imputer(fit_on if fit_on is not None else df, strategy, columns).transform(df)
 
 
+def impute_splits(df: DataFrame, strategy: str, columns: Sequence[str], split_col: str = "split",
+                  fit_split: str = "train", per_split: bool = False) -> DataFrame:
+    """Fill gaps in a split-labelled frame.  By default the fill values are learned
+    from the ``fit_split`` rows only and applied to every split, so nothing is
+    learned from held-out rows; ``per_split`` learns each split's own values."""
+    if not per_split:
+        return fit_imputer(df.where(col(split_col) == fit_split), strategy, columns).transform(df)
+    labels = [r[0] for r in df.select(split_col).distinct().collect()]
+    out = None
+    for label in labels:
+        part = df.where(col(split_col).eqNullSafe(label))
+        part = fit_imputer(part, strategy, columns).transform(part)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def has_float(df: DataFrame) -> bool:
     return any(is_float(f.dataType) for f in df.schema.fields)

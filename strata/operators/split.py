@@ -52,6 +52,20 @@ def three_way_split(df: DataFrame, keys: Sequence[str], seed: int = 123, test_si
     return ranked.select(*[col(c) for c in df.columns], label.alias(split_col))
 
 
+def hash_split(df: DataFrame, keys: Sequence[str], seed: int = 123, test_size: float = 0.2,
+               validate_size: float = 0.3, split_col: str = "split") -> DataFrame:
+    """The same seeded assignment without exact sizes: each row's hash, read as a
+    fraction of 2^32, is compared with the cut-offs.  A projection only (no count,
+    no shuffle), for tables too large to rank; sizes match the proportions up to
+    sampling noise."""
+    unit = F.conv(F.substring(_hash(seed, list(keys)), 1, 8), 16, 10).cast("double") / float(16 ** 8)
+    cut_test = float(test_size)
+    cut_validate = cut_test + float(validate_size) * (1.0 - cut_test)
+    label = (F.when(unit < cut_test, F.lit("test")).when(unit < cut_validate, F.lit("validate"))
+             .otherwise(F.lit("train")))
+    return df.withColumn(split_col, label)
+
+
 def split_views(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(train, validate, test) as filtered views of one split-labelled frame."""
     return tuple(df.where(col(split_col) == s) for s in SPLITS)

@@ -65,3 +65,9 @@ def test_scatter_grid_counts_every_row(spark):
     assert all(1 <= c.x_bin <= 20 and 1 <= c.y_bin <= 20 for c in cells)
     flat = scatter_grid(spark.createDataFrame([(1.0, 2.0)] * 3, "x double, y double"), "x", "y").collect()
     assert [(c.x_bin, c.y_bin, c.rows) for c in flat] == [(1, 1, 3)]
+
+
+def test_histogram_auto_without_groups(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(100)], "x double")
+    out = histogram_auto(df, "x").collect()
+    assert sum(r["count"] for r in out) == 100 and "bin" in out[0].asDict()

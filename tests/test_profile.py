@@ -102,3 +102,14 @@ def test_approx_distinct_counts_within_five_percent(spark):
     got = {r.feature: r.approx_distinct for r in profile.approx_distinct_counts(df).collect()}
     assert math.isclose(got["a"], 5000, rel_tol=0.05) and math.isclose(got["b"], 700, rel_tol=0.05)
     assert got["c"] == 0
+
+
+def test_impute_splits_learns_from_train_only(spark):
+    from strata.operators.missing import impute_splits
+
+    rows = [(1.0, "train"), (3.0, "train"), (None, "train"), (100.0, "test"), (None, "test")]
+    df = spark.createDataFrame(rows, "x double, split string")
+    got = sorted((r.split, r.x) for r in impute_splits(df, "mean", ["x"]).collect())
+    assert got == [("test", 2.0), ("test", 100.0), ("train", 1.0), ("train", 2.0), ("train", 3.0)]
+    own = sorted((r.split, r.x) for r in impute_splits(df, "mean", ["x"], per_split=True).collect())
+    assert ("test", 100.0) in own and own.count(("test", 100.0)) == 2

@@ -34,3 +34,14 @@ def test_feature_target_parts_rebuild_input(spark):
     assert "logerror" not in features.columns and target.columns == ["parcelid", "split", "logerror"]
     rebuilt = features.join(target.drop("split"), "parcelid").select(*df.columns)
     assert rebuilt.exceptAll(df).count() == 0 and df.exceptAll(rebuilt).count() == 0
+
+
+def test_hash_split_is_stable_and_near_proportions(spark):
+    from strata.operators.split import hash_split
+
+    df = spark.range(20000).withColumnRenamed("id", "key")
+    a = {r.key: r.split for r in hash_split(df, ["key"]).collect()}
+    b = {r.key: r.split for r in hash_split(df.repartition(5), ["key"]).collect()}
+    assert a == b
+    share = {s: sum(1 for v in a.values() if v == s) / 20000 for s in ("train", "validate", "test")}
+    assert abs(share["test"] - 0.2) < 0.02 and abs(share["validate"] - 0.24) < 0.02
