@@ -26,6 +26,11 @@ from strata.functions.columns import col
 from strata.operators.relational import join_null_safe
 
 DEFAULT_BUCKETS = 256
+# Most distinct values of one group that a single aggregation buffer or window
+# partition may hold.  Below it, quantiles come from Spark's weighted
+# ``percentile`` and ranks from one window over (value, count) rows; above it,
+# from bucketed ranks, which never hold a group in one place.
+EXACT_BUFFER_LIMIT = 1_000_000
 _SKETCH_ACCURACY = 10_000
 
 
@@ -34,7 +39,7 @@ def _group_cols(groups: Sequence[str]) -> list[Column]:
 
 
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS, buffer_limit: int | None = None) -> DataFrame:
     """Distinct non-null values per group with their ranks.
 
     Returns the group columns, ``value``, ``_count`` (rows holding the value, or the
@@ -47,6 +52,15 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     w = F.count(F.lit(1)) if weight is None else F.sum(col(weight))
     counted = (df.where(col(value).isNotNull()).groupBy(*g, col(value).alias("_value"))
                .agg(w.cast("long").alias("_count")))
+    limit = EXACT_BUFFER_LIMIT if buffer_limit is None else buffer_limit
+    if _widest_group(df.where(col(value).isNotNull()), value, groups) <= limit:
+        # Every group's distinct values fit one window partition: rank them directly.
+        by_value = Window.partitionBy(*g).orderBy("_value")
+        return counted.select(
+            *g, F.col("_value").alias(value), "_count",
+            F.coalesce(F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_start"),
+            F.sum("_count").over(Window.partitionBy(*g)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx("_value", probs, _SKETCH_ACCURACY).alias("_bounds")
     if groups:
@@ -76,12 +90,6 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     return ranked
 
 
-# Most distinct values per group that one aggregation buffer may hold.  Below it,
-# quantiles come from Spark's weighted ``percentile`` over (value, count) rows;
-# above it, from the bucketed ranks, which never hold a group in one place.
-EXACT_BUFFER_LIMIT = 1_000_000
-
-
 def _widest_group(df: DataFrame, value: str, groups: Sequence[str]) -> int:
     """An upper estimate of the most distinct values in any group (HyperLogLog
     sketches, with a margin for their error).  Ungrouped, it needs no shuffle."""

@@ -9,10 +9,12 @@ to one row before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import col
+from strata.functions.columns import col, nan_to_null
 from strata.operators.columns import dedupe_columns, drop_by_pattern, drop_columns, filter_equals, filter_in
 from strata.operators.features import fill_constant, indicator_flags
 from strata.operators.missing import drop_sparse_columns, drop_sparse_rows, fit_mean, fit_mode
@@ -82,6 +84,7 @@ def prepared_sql(star_sql: str) -> str:
 
 
 CLEAN_SEED = 123
+LOOKUP_LIMIT = 10_000
 EXPLORATION_SEED = 42
 
 
@@ -89,15 +92,36 @@ def _lookups(spark: SparkSession, tables_dir: str):
     return [(read_table(spark, tables_dir, t), key, desc) for t, key, desc in LOOKUPS]
 
 
-def property_star(spark: SparkSession, tables_dir: str, latest: bool = False) -> DataFrame:
+def _land_use_ids(spark: SparkSession, tables_dir: str, descriptions: Sequence[str]) -> list:
+    """Type ids whose description is one of ``descriptions``; read from the lookup,
+    whose size is bounded (at most LOOKUP_LIMIT rows are read)."""
+    lookup = read_table(spark, tables_dir, "propertylandusetype")
+    rows = (lookup.where(col("propertylandusedesc").isin(list(descriptions)))
+            .select("propertylandusetypeid").limit(LOOKUP_LIMIT + 1).collect())
+    if len(rows) > LOOKUP_LIMIT:
+        raise ValueError("the land-use lookup is larger than expected")
+    return [r[0] for r in rows]
+
+
+def property_star(spark: SparkSession, tables_dir: str, latest: bool = False,
+                  land_uses: Sequence[str] | None = None) -> DataFrame:
     """Transactions joined to their property record (which must have both
     coordinates) and to the seven type descriptions.  Columns: the transaction's,
     then the property's (its own ``id`` left out), then the descriptions.
+
     With ``latest`` only each parcel's latest transaction is kept (a missing date
-    counts as latest)."""
+    counts as latest).  With ``land_uses`` only properties of those land-use
+    descriptions are kept; the descriptions are turned into type ids first, so the
+    filter reaches the property scan instead of following the join."""
     pred = read_table(spark, tables_dir, "predictions_2017")
-    props = read_table(spark, tables_dir, "properties_2017").drop("id")
-    props = props.where(col("latitude").isNotNull() & col("longitude").isNotNull())
+    # The coordinate filter goes on the raw columns, so the scan can push it down;
+    # NaN becomes NULL afterwards.
+    raw = read_table(spark, tables_dir, "properties_2017", clean_nan=False).drop("id")
+    keep = (col("latitude").isNotNull() & ~F.isnan("latitude")
+            & col("longitude").isNotNull() & ~F.isnan("longitude"))
+    if land_uses is not None:
+        keep = keep & col("propertylandusetypeid").isin(_land_use_ids(spark, tables_dir, land_uses))
+    props = nan_to_null(raw.where(keep))
     if latest:
         # Every transaction of a parcel shares its property row, so reducing first
         # gives the same rows as reducing after the join, on far fewer rows.
@@ -122,7 +146,8 @@ def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def home_type_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning steps 1-2: keep three home types, then trim the size columns one
     after another with fences refitted on the survivors."""
-    df = materialize(filter_in(latest_transactions(spark, tables_dir), "propertylandusedesc", HOME_TYPES))
+    latest = dedupe_columns(property_star(spark, tables_dir, latest=True, land_uses=HOME_TYPES))
+    df = materialize(filter_in(latest, "propertylandusedesc", HOME_TYPES))
     return materialize(remove_outliers_sequential(df, TRIM_COLUMNS, k=1.5))
 
 
@@ -148,7 +173,8 @@ def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-family transactions ready for testing: id-like and redundant columns
     dropped (the transaction id stays as row key), amenity gaps read as 0, and
     garage, pool and fireplace flags added.  Repeated transactions stay."""
-    df = filter_equals(property_star(spark, tables_dir), "propertylandusedesc", SINGLE_FAMILY)
+    df = filter_equals(property_star(spark, tables_dir, land_uses=[SINGLE_FAMILY]), "propertylandusedesc",
+                       SINGLE_FAMILY)
     df = drop_by_pattern(df, contains=["typeid"], exact=["parcelid"])
     df = drop_columns(df, REDUNDANT)
     df = fill_constant(df, ZERO_FILLED, 0)

@@ -35,10 +35,12 @@ def test_quartiles_known_answer(spark):
     assert (row.q1, row.q2, row.q3) == (1.75, 2.5, 3.25)
 
 
-def test_ranked_values_cover_every_rank(spark):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_ranked_values_cover_every_rank(spark, limit):
     rows = [(None if v is None else float(v),) for v in [5, 1, 1, 3, 3, 3, 9, None]]
     out = sorted((r.x, r._count, r._start, r._n) for r in
-                 ranked_values(spark.createDataFrame(rows, "x double"), "x", buckets=4).collect())
+                 ranked_values(spark.createDataFrame(rows, "x double"), "x", buckets=4,
+                               buffer_limit=limit).collect())
     assert out == [(1.0, 2, 0, 7), (3.0, 3, 2, 7), (5.0, 1, 5, 7), (9.0, 1, 6, 7)]
 
 
