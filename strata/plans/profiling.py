@@ -10,6 +10,7 @@ from strata.operators import profile
 from strata.operators.columns import columns_by_type
 from strata.operators.distributions import histogram
 from strata.operators.ranking import approx_quantile_table
+from strata.session import materialize
 from strata.plans.property import (home_type_trimmed, latest_transactions, prepared_features, property_star,
                                    sparse_removed, with_zip_and_logerror)
 
@@ -104,7 +105,9 @@ def quantitative_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.describe_numeric(latest_transactions(spark, tables_dir))
+    """Summary of every numeric column; the latest transactions are staged once,
+    since the moments and the quartiles each read them."""
+    return profile.describe_numeric(materialize(latest_transactions(spark, tables_dir)))
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:

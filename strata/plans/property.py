@@ -185,8 +185,8 @@ def exploration_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete feature columns of the prepared rows, split (seed 42), then rows
     outside interquartile fences fitted on the untrimmed train split removed from
     every split."""
-    df = materialize(drop_sparse_columns(prepared_features(spark, tables_dir), 1.0))
-    df = three_way_split(df, ["id"], seed=EXPLORATION_SEED)
+    df = drop_sparse_columns(materialize(prepared_features(spark, tables_dir)), 1.0)
+    df = materialize(three_way_split(df, ["id"], seed=EXPLORATION_SEED))
     quantitative = [r.feature for r in quantitative_columns(df.drop("split"), exclude=["id"]).collect()]
     quantitative = [c for c in df.columns if c in set(quantitative)]
     fences = iqr_fences(df.where(col("split") == "train"), quantitative, k=1.5)
