@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 
 MAX_LLOYD_STEPS = 300
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 100_000
 
 
 def _centroid_table(centroids: Sequence[Sequence[float]]) -> Column:
@@ -176,9 +176,15 @@ def _seed_centroids(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
         centres.append(sample[idx])
         d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
     c = np.array(centres, dtype=float)
-    for _ in range(100):
-        labels = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        moved = np.array([sample[labels == j].mean(axis=0) if (labels == j).any() else c[j] for j in range(k)])
+    norms = (sample ** 2).sum(axis=1)[:, None]
+    for _ in range(300):
+        # Expanded squared distances: fast, and exact enough for a starting point;
+        # the whole-table steps then settle every assignment exactly.
+        labels = (norms - 2.0 * sample @ c.T + (c ** 2).sum(axis=1)[None, :]).argmin(axis=1)
+        counts = np.bincount(labels, minlength=k)
+        sums = np.stack([np.bincount(labels, weights=sample[:, i], minlength=k) for i in range(sample.shape[1])],
+                        axis=1)
+        moved = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], c)
         if np.array_equal(moved, c):
             break
         c = moved
