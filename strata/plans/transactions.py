@@ -10,7 +10,8 @@ from strata.operators.ranking import approx_quantile_table, exact_quantiles, qua
 from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key
 from strata.plans.property import properties, transactions
 from strata.session import run_folder
-from strata.sources.versioned import complete_versions, current_version, read_version, write_version
+from strata.sources.versioned import (complete_versions, current_version, read_version, touched_buckets,
+                                      write_version)
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # The quality checks, in report order.
@@ -118,20 +119,26 @@ def quality_report(spark: SparkSession, tables_dir: str, quarantine: str | None
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys=("parcelid",),
                  order_col: str = "transactiondate", version: int | None = None) -> int:
-    """Upsert ``batch`` into the latest-row-per-key ``table``: the new version holds,
-    per key, the latest row over the table and the batch (a missing date counting as
-    latest; ties broken by the whole row).  Applying the same batch again yields
-    the same rows.  With ``version`` given, the merge reads the newest version below
-    it and is skipped when that version is already complete, so a replayed
-    micro-batch is applied once.  Returns the version now current."""
+    """Upsert ``batch`` into the latest-row-per-key ``table``: afterwards the table
+    holds, per key, the latest row over its old contents and the batch (a missing
+    date counting as latest; ties broken by the whole row).  Applying the same batch
+    again yields the same rows.
+
+    Only the key buckets the batch falls into are read and rewritten; the others
+    carry over from the previous version.  With ``version`` given, the merge builds
+    on the newest version below it and is skipped when that version is already
+    committed, so a replayed micro-batch is applied once.  Returns the version now
+    current."""
+    keys = list(keys)
     if version is not None and version in complete_versions(spark, table):
         return version
     current = current_version(spark, table, before=version)
-    if current is None:
-        merged = latest_per_key(batch, list(keys), order_col)
-    else:
-        old = read_version(spark, table, current)
-        merged = latest_per_key(old.unionByName(batch.select(*old.columns)), list(keys), order_col)
     target = version if version is not None else (0 if current is None else current + 1)
-    write_version(merged, table, target)
+    if current is None:
+        write_version(latest_per_key(batch, keys, order_col), table, target, keys)
+        return target
+    touched = touched_buckets(batch, keys)
+    old = read_version(spark, table, current, buckets=touched)
+    merged = latest_per_key(old.unionByName(batch.select(*old.columns)), keys, order_col)
+    write_version(merged, table, target, keys, base=current, replace=touched)
     return target

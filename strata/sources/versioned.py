@@ -1,21 +1,54 @@
-"""A table kept as numbered versions in one folder, for upserts without rewriting in place.
+"""A key-bucketed table kept in numbered versions, for upserts that touch few keys.
 
-Each write of version ``n`` goes to a fresh data folder and counts once its commit
-record exists (see ``strata.sources.commits``).  Readers take the highest
-committed version, so a failed write is never seen; a retried write of a version
-that already committed is skipped.  Nothing is deleted: superseded versions and
-failed attempts stay where they are.
+Rows live in buckets (a hash of the key columns).  Version ``n`` is described by
+a commit record listing, for every non-empty bucket, the folder holding that
+bucket's rows.  Writing a version writes only the buckets it changes, to a fresh
+folder, and points every other bucket at the folder of the version it builds on;
+so an upsert reads and rewrites only the buckets its new rows fall into.
+
+The commit record is written by a Spark job after the data, so a version is seen
+only once all of it exists; a retried write of a committed version is skipped.
+Nothing is deleted: superseded folders and failed attempts stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.functions.columns import col
+
+DEFAULT_BUCKETS = 64
+_RECORD = "version long, bucket int, path string, schema string"
+_WIDTH = 15
+
 
-from strata.sources.commits import committed, new_data_path, record_commit
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _records(spark: SparkSession, table: str) -> dict[int, tuple[dict[int, str], str]]:
+    """Committed versions: version -> ({bucket: folder}, schema json)."""
+    try:
+        rows = spark.read.schema(_RECORD).json(f"{table.rstrip('/')}/commits/*").collect()
+    except AnalysisException:
+        return {}
+    out: dict[int, tuple[dict[int, str], str]] = {}
+    for r in rows:
+        paths, schema = out.setdefault(r.version, ({}, r.schema))
+        if r.bucket is not None:
+            paths[r.bucket] = r.path
+    return out
 
 
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    return sorted(committed(spark, table))
+    return sorted(_records(spark, table))
 
 
 def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
@@ -23,22 +56,56 @@ def current_version(spark: SparkSession, table: str, before: int | None = None)
     return found[-1] if found else None
 
 
-def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    done = committed(spark, table)
-    if version is None and done:
-        version = max(done)
-    if version is None or version not in done:
+def read_version(spark: SparkSession, table: str, version: int | None = None,
+                 buckets: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a committed version (the newest by default), optionally only of
+    some buckets."""
+    records = _records(spark, table)
+    if version is None and records:
+        version = max(records)
+    if version is None or version not in records:
         raise FileNotFoundError(f"no committed version {version} of {table}")
-    return spark.read.parquet(done[version])
+    paths, schema_json = records[version]
+    schema = T.StructType.fromJson(json.loads(schema_json))
+    wanted = sorted(paths) if buckets is None else sorted(b for b in set(buckets) if b in paths)
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[paths[b] for b in wanted])
 
 
-def write_version(df: DataFrame, table: str, version: int) -> bool:
-    """Write ``df`` as ``version`` unless that version is already committed.
-    Returns whether anything was written."""
+def write_version(df: DataFrame, table: str, version: int, keys: Sequence[str],
+                  base: int | None = None, replace: Sequence[int] | None = None,
+                  buckets: int = DEFAULT_BUCKETS) -> bool:
+    """Commit ``version``.  Without ``base``, ``df`` is the whole table.  With
+    ``base``, ``df`` holds the new contents of the buckets listed in ``replace``
+    and every other bucket is taken over from version ``base``.  Returns whether
+    anything was written (False when ``version`` is already committed)."""
     spark = df.sparkSession
-    if version in committed(spark, table):
+    records = _records(spark, table)
+    if version in records:
         return False
-    path = new_data_path(table, version)
-    df.write.mode("errorifexists").parquet(path)
-    record_commit(spark, table, version, path)
+    folder = f"{table.rstrip('/')}/data/v={version:0{_WIDTH}d}-{uuid.uuid4().hex[:12]}"
+    (df.withColumn("bucket", bucket_of(keys, buckets)).write.mode("errorifexists")
+     .partitionBy("bucket").parquet(folder))
+    if base is not None:
+        # Every replaced bucket receives rows: the new rows of the upsert fall in them.
+        written = set(replace or [])
+    else:
+        with_bucket = T.StructType(df.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        written = {r.bucket for r in spark.read.schema(with_bucket).parquet(folder)
+                   .select("bucket").distinct().collect()}
+    paths = {}
+    if base is not None:
+        kept = set(replace or [])
+        paths = {b: p for b, p in records[base][0].items() if b not in kept}
+    paths.update({b: f"{folder}/bucket={b}" for b in written})
+    rows = [(version, b, p, df.schema.json()) for b, p in sorted(paths.items())] or \
+        [(version, None, None, df.schema.json())]
+    target = f"{table.rstrip('/')}/commits/{version:0{_WIDTH}d}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(rows, _RECORD).coalesce(1).write.mode("errorifexists").json(target)
     return True
+
+
+def touched_buckets(df: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Buckets holding at least one row of ``df``: at most ``buckets`` numbers."""
+    return [r.b for r in df.select(bucket_of(keys, buckets).alias("b")).distinct().collect()]

@@ -49,14 +49,28 @@ def test_incomplete_copy_is_not_read(spark):
     assert cached_source(spark, location, "db", "q", lambda: spark.createDataFrame([(1,)], "v int")).first().v == 1
 
 
-def test_versioned_table(spark):
+def test_versioned_table_rewrites_only_touched_buckets(spark):
+    from strata.sources.versioned import bucket_of, touched_buckets
+
     table = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/t"
     assert complete_versions(spark, table) == []
-    assert write_version(spark.createDataFrame([(1,)], "v int"), table, 0)
-    assert not write_version(spark.createDataFrame([(2,)], "v int"), table, 0)
-    write_version(spark.createDataFrame([(3,)], "v int"), table, 1)
+    base = spark.createDataFrame([(k, f"v{k}") for k in range(40)], "k long, v string")
+    assert write_version(base, table, 0, ["k"], buckets=8)
+    assert not write_version(base, table, 0, ["k"], buckets=8)
+    change = spark.createDataFrame([(3, "new")], "k long, v string")
+    touched = touched_buckets(change, ["k"], buckets=8)
+    assert len(touched) == 1
+    old = read_version(spark, table, 0, buckets=touched)
+    assert {r.k for r in old.collect()} == {r.k for r in base.where(bucket_of(["k"], 8) == touched[0]).collect()}
+    updated = old.where("k != 3").unionByName(change)
+    write_version(updated, table, 1, ["k"], base=0, replace=touched, buckets=8)
     assert complete_versions(spark, table) == [0, 1]
-    assert read_version(spark, table).first().v == 3 and read_version(spark, table, 0).first().v == 1
+    now = {r.k: r.v for r in read_version(spark, table).collect()}
+    assert len(now) == 40 and now[3] == "new" and now[4] == "v4"
+    assert {r.k: r.v for r in read_version(spark, table, 0).collect()}[3] == "v3"
+    empty = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/e"
+    write_version(base.limit(0), empty, 0, ["k"])
+    assert read_version(spark, empty).count() == 0 and read_version(spark, empty).columns == ["k", "v"]
 
 
 def test_sql_source_reads_catalog_tables(spark, sf0001):
