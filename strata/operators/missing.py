@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import clean_value, col, is_float, is_numeric, missing
+from strata.functions.columns import clean_value, col, is_numeric, missing
 from strata.operators.ranking import exact_quantiles
 
 
@@ -144,6 +144,3 @@ def impute_splits(df: DataFrame, strategy: str, columns: Sequence[str], split_co
         out = part if out is None else out.unionByName(part)
     return out
 
-
-def has_float(df: DataFrame) -> bool:
-    return any(is_float(f.dataType) for f in df.schema.fields)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import (clean_value, col, is_numeric, is_string, missing,
-                                      numeric_columns, string_columns, type_name)
+from strata.functions.columns import (clean_value, col, is_numeric, missing, numeric_columns,
+                                      string_columns, type_name)
 from strata.operators.ranking import quantile_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -200,6 +200,3 @@ def group_vs_overall_mean(df: DataFrame, value: str, group: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(col(value)).alias("group_mean")).withColumn(
         "overall_mean", F.lit(overall).cast("double"))
 
-
-def is_string_column(df: DataFrame, name: str) -> bool:
-    return is_string(df.schema[name].dataType)

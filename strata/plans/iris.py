@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators.cluster import cluster_vs_label, kmeans_elbow, kmeans_fit
 from strata.operators.features import minmax_scale

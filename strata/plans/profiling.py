@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.functions.columns import col
 from strata.operators import profile
 from strata.operators.columns import columns_by_type
 from strata.operators.distributions import histogram
