@@ -29,9 +29,11 @@ def group_moments(df: DataFrame, value: str, group: str, extra: dict | None = No
                  F.var_samp(col(value)).alias("var"), *[a.alias(n) for n, a in (extra or {}).items()]))
 
 
-def anova_by(df: DataFrame, value: str, key: str | None, group: str) -> DataFrame:
+def anova_by(df: DataFrame, value: str, key: str | None, group: str,
+             min_group_size: int | None = None) -> DataFrame:
     """One-way ANOVA F test for every ``key`` at once (None for a single test): per key,
-    statistic, df1, df2 and p_value.
+    statistic, df1, df2 and p_value.  With ``min_group_size``, groups with fewer
+    non-null values are left out of the test.
 
     F = [Σ n_i (m_i - m)² / (k - 1)] / [Σ (n_i - 1) v_i / (N - k)].  The per-group
     moments are combined map-side; the weighted grand mean comes from a window over
@@ -40,6 +42,8 @@ def anova_by(df: DataFrame, value: str, key: str | None, group: str) -> DataFram
     rows = df.where(col(value).isNotNull() & col(group).isNotNull())
     m = rows.groupBy(*[col(k) for k in keys], col(group).alias("_g")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(col(value)).alias("mean"), F.var_samp(col(value)).alias("var"))
+    if min_group_size is not None:
+        m = m.where(F.col("n") >= min_group_size)
     per_key = Window.partitionBy(*[col(k) for k in keys])
     with_grand = m.select(*[col(k) for k in keys], "n", "mean", "var",
                           (F.sum(F.col("n") * F.col("mean")).over(per_key) / F.sum("n").over(per_key))
@@ -73,14 +77,17 @@ def median_deviations(df: DataFrame, value: str, group: str, key: str | None = N
         *[col(k) for k in keys], "_g", F.abs(F.col("_x") - F.col("_median")).alias("_dev"))
 
 
-def levene_by(df: DataFrame, value: str, key: str | None, group: str) -> DataFrame:
+def levene_by(df: DataFrame, value: str, key: str | None, group: str,
+              min_group_size: int | None = None) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test per ``key``: ANOVA on absolute
-    deviations from each group's median."""
-    return anova_by(median_deviations(df, value, group, key), "_dev", key, "_g")
+    deviations from each group's median.  Groups smaller than ``min_group_size``
+    are dropped after their deviations are formed (a group's median depends only
+    on its own rows), so the screen needs no extra pass or join."""
+    return anova_by(median_deviations(df, value, group, key), "_dev", key, "_g", min_group_size)
 
 
-def levene(df: DataFrame, value: str, group: str) -> DataFrame:
-    return levene_by(df, value, None, group)
+def levene(df: DataFrame, value: str, group: str, min_group_size: int | None = None) -> DataFrame:
+    return levene_by(df, value, None, group, min_group_size)
 
 
 def _two_groups(df: DataFrame, value: str, flag: Column, key: str | None = None) -> DataFrame:

@@ -113,6 +113,23 @@ def zip_vs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "t", "df", "p_value", F.coalesce(F.col("p_value") < ALPHA, F.lit(False)).alias("significant"))
 
 
+ZIP_MIN_SALES = 30
+
+
+def zip_levene_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the spread of the log error differ between zips?  One median-centred
+    Levene test over every zip with at least 30 sales: zips, sales, F statistic,
+    degrees of freedom, p-value and whether p < 0.05.  Each zip's exact median is
+    taken with the bounded-buffer quantiles, so a zip holding a large share of the
+    sales is ranked in buckets rather than in one task."""
+    df = with_zip_and_logerror(spark, tables_dir)
+    lev = stat_tests.levene(df, "logerror", "regionidzip", min_group_size=ZIP_MIN_SALES)
+    return lev.select(
+        (F.col("df1") + 1).alias("zips"), (F.col("df2") + F.col("df1") + 1).alias("sales"),
+        "statistic", "df1", "df2", "p_value",
+        F.coalesce(F.col("p_value") < ALPHA, F.lit(False)).alias("significant"))
+
+
 def zip_ttests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zips (seen in train) whose log error differs from the train mean at p < 0.05."""
     df = three_way_split(with_zip_and_logerror(spark, tables_dir), ["id"], seed=EXPLORATION_SEED)

@@ -133,6 +133,22 @@ def test_hypothesis_jobs_are_well_formed(spark, sf001):
     assert zips.where("significant and p_value >= 0.05").count() == 0
 
 
+def test_zip_levene_screen_matches_direct_computation(spark, sf001):
+    from tests.test_stat_tests import _brown_forsythe
+    rows = testing.with_zip_and_logerror(spark, sf001).select("regionidzip", "logerror").toPandas()
+    groups = [g.logerror.to_numpy() for _, g in rows.groupby("regionidzip") if len(g) >= testing.ZIP_MIN_SALES]
+    got = testing.zip_levene_screen(spark, sf001).collect()
+    assert len(got) == 1
+    r = got[0]
+    if len(groups) < 2:
+        assert r.statistic is None
+        return
+    stat, df1, df2 = _brown_forsythe(groups)
+    assert (r.zips, r.sales, r.df1, r.df2) == (len(groups), sum(map(len, groups)), df1, df2)
+    assert r.statistic == pytest.approx(stat, rel=1e-9)
+    assert 0 <= r.p_value <= 1 and r.significant == (r.p_value < 0.05)
+
+
 def test_approximate_jobs_meet_their_bounds(spark, sf001):
     vals = np.sort(np.array([r.logerror for r in read_table(spark, sf001, "predictions_2017").collect()]))
     n = len(vals)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,27 @@ def test_batched_comparisons_equal_single_ones(spark):
         assert (got.test, got.equal_variance, got.reject) == (single.test, single.equal_variance, single.reject)
         assert got.statistic == pytest.approx(single.statistic) and got.p_value == pytest.approx(single.p_value)
         assert got.levene_p == pytest.approx(single.levene_p)
+
+
+def _brown_forsythe(groups):
+    """F statistic of the median-centred Levene test, computed directly."""
+    devs = [np.abs(np.asarray(g, float) - np.median(g)) for g in groups]
+    grand = np.concatenate(devs).mean()
+    n_total, k = sum(len(d) for d in devs), len(devs)
+    ssb = sum(len(d) * (d.mean() - grand) ** 2 for d in devs)
+    ssw = sum(((d - d.mean()) ** 2).sum() for d in devs)
+    return (ssb / (k - 1)) / (ssw / (n_total - k)), k - 1, n_total - k
+
+
+def test_levene_leaves_out_small_groups(spark):
+    kept = {"a": [1.0, 3.0, 3.0, 8.0, 2.5, 7.0], "b": [0.5, 0.5, 9.0, 4.0, -2.0], "c": [2.0, 2.0, 2.0, 6.0, 1.0, 1.0, 3.0]}
+    small = {"d": [100.0, -100.0, 50.0], "e": [7.0]}
+    rows = [(g, x) for g, xs in {**kept, **small}.items() for x in xs]
+    rows += [("a", None), (None, 4.0), ("d", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = S.levene(df, "x", "g", min_group_size=5).first()
+    stat, df1, df2 = _brown_forsythe(list(kept.values()))
+    assert (got.df1, got.df2) == (df1, df2)
+    assert got.statistic == pytest.approx(stat, rel=1e-9)
+    same = S.levene(df.where(F.col("g").isin(list(kept))), "x", "g").first()
+    assert same.p_value == pytest.approx(got.p_value, rel=1e-12)
