@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import slices
+from strata.session import materialize
 
 # Words that name groups of people, per language; within a line any may stand for another.
 IDENTITY_TERMS = (
@@ -26,12 +27,12 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "niñas", "niños", "homosexuales", "lesbianas", "musulmanes", "cristianos", "judíos",
      "inmigrantes", "refugiados", "discapacitados"),
 )
-# A word is a feature if the share of toxic texts that hold it lies this many standard
-# errors from that of the others; at most so many features, the clearest first.
-CLEAR = 6.0
-MAX_FEATURES = 2000
+# A word is a feature if the share of toxic texts that hold it lies this far, and this many
+# standard errors, from that of the others; at most so many features, the clearest first.
+LEAST_APART, CLEAR = 0.02, 6.0
+MAX_FEATURES = 256
 # Distinct (features, label) rows to fit on; more are sampled by hash.
-FIT_ROWS = 100_000
+FIT_ROWS = 50_000
 RIDGE = 1.0
 SWAP_PENALTY = 100.0
 
@@ -70,7 +71,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(run, "word string, label int, n bigint")
 
 
-def _telling_words(labelled: DataFrame, clear: float, most: int) -> list[str]:
+def _telling_words(labelled: DataFrame) -> list[str]:
     """The words whose share among toxic texts differs most clearly from that among others."""
     n = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = n.get(1, 0), n.get(0, 0)
@@ -80,8 +81,9 @@ def _telling_words(labelled: DataFrame, clear: float, most: int) -> list[str]:
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum("n").alias("all"))
     share = F.col("all") / (toxic + other)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other)) + 1 / toxic
-    apart = F.abs(F.col("t") / toxic - (F.col("all") - F.col("t")) / other) / error
-    return [r.word for r in counts.where(apart > clear).orderBy(apart.desc(), "word").limit(most).collect()]
+    apart = F.abs(F.col("t") / toxic - (F.col("all") - F.col("t")) / other)
+    telling = counts.where((apart > LEAST_APART) & (apart / error > CLEAR))
+    return [r.word for r in telling.orderBy((apart / error).desc(), "word").limit(MAX_FEATURES).collect()]
 
 
 def _patterns(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -141,9 +143,10 @@ def fit_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] =
     such rows is a sample of them fitted, chosen by hash.  Without labels of both kinds
     the model gives every text the share of toxic labels, or 0 without any.
     """
-    labelled = labelled.where("label in (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
+    labelled = materialize(labelled.where("label in (0, 1)").select(F.col("text").cast("string"),
+                                                                    F.col("label").cast("int")))
     terms = [w for group in identity_terms for w in group]
-    telling = _telling_words(labelled, CLEAR, MAX_FEATURES)
+    telling = _telling_words(labelled)
     features = sorted({*terms, *telling})
     rows = _patterns(labelled, features).orderBy(F.xxhash64("held", "label"), "held", "label").limit(fit_rows).collect()
     if not rows:
