@@ -23,28 +23,32 @@ def stratified_shards(rows: DataFrame, key: str, source: str, shards: int, seed:
     are equal; an empty table gives an empty result.  Where ``rows`` has columns named
     shard or slot, the new ones take an underscore in front.
     """
-    shard, slot = free_name(rows, "shard"), free_name(rows, "slot")
-    names = rows.columns
-    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(key).alias("key"),
-                         F.col(source).alias("source"))
-    ranked = spread_rank(packed.withColumn("unit", unit_hash(seed, "key")), "unit", ["key"], group="source")
-    per_source = packed.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("n"))
-    placed = ranked.join(per_source, F.col("source").eqNullSafe(F.col("of"))).select(
-        "row", "source", "rank", "key", ((F.col("rank") + 0.5) / F.col("n")).alias("place"))
-    ordered = spread_rank(placed.withColumnRenamed("rank", "within"), "place", ["source", "within"])
-    total = rows.count()
-    return ordered.withColumn("at", F.expr(f"rank * {shards} div {max(total, 1)}")).select(
-        *[F.col("row").getField(c).alias(c) for c in names], F.col("at").cast("int").alias(shard),
-        F.expr(f"rank - (at * {total} + {shards - 1}) div {shards}").alias(slot))
+    shard, slot, row = (free_name(rows, name) for name in ("shard", "slot", "row"))
+    # Numbered once and written, so that places found by row number fit the rows for good.
+    rows = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
+    ids = rows.select(F.col(row).alias("row"), F.col(key).alias("key"), F.col(source).alias("source"))
+    ranked = spread_rank(ids.withColumn("unit", unit_hash(seed, "key")), "unit", ["key", "row"], group="source")
+    per_source = ids.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("n"))
+    placed = materialize(ranked.join(per_source, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "source", F.col("rank").alias("within"), ((F.col("rank") + 0.5) / F.col("n")).alias("place")))
+    total = placed.count()
+    cut = spread_rank(placed, "place", ["source", "within"]).withColumn(
+        "at", F.expr(f"rank * {shards} div {max(total, 1)}"))
+    places = cut.select(F.col("row").alias("of"), F.struct(
+        F.col("at").cast("int").alias("shard"),
+        F.expr(f"rank - (at * {total} + {shards - 1}) div {shards}").alias("slot")).alias("found"))
+    return rows.join(places, rows[row] == places["of"]).select(
+        *[rows[f"`{c}`"] for c in rows.columns if c != row], places["found.shard"].alias(shard),
+        places["found.slot"].alias(slot))
 
 
 def shard_table(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
     """Where each document goes, with its size (bytes of UTF-8 plus one) and checksum."""
     body = F.coalesce(F.col(text), F.lit(""))
-    sized = materialize(docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"),
+    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"),
                                     (F.octet_length(body) + 1).cast("bigint").alias("size"),
-                                    F.crc32(F.encode(body, "UTF-8")).alias("text_crc32")))
+                                    F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"))
     return stratified_shards(sized, "doc_id", "source", shards).select(
         "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
