@@ -20,6 +20,8 @@ from strata.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 from strata.sources.tables import read_table
 
 SHARDS = 8
+# Labels that the toxicity classifier learns from, at most.
+LABELLED_ROWS = 20_000
 SHINGLE_WORDS, MAX_BITS = 4, 4
 
 
@@ -29,9 +31,12 @@ def fold(key: str, folds: int) -> Column:
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
-    """Learnt from the labelled documents among ``docs`` that are not in fold 0 of 5."""
-    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("of"), F.col("toxic").alias("label"))
-    learnt = docs.where(fold("doc_id", 5) != 0).join(labels.where("label is not null"), F.col("doc_id") == F.col("of"))
+    """Learnt from the labelled documents among ``docs`` that are not in fold 0 of 5: from all
+    of them up to ``LABELLED_ROWS``, beyond that from so many labels, drawn by hash."""
+    labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
+    drawn = labels.select(F.col("doc_id").alias("of"), F.col("toxic").alias("label")).orderBy(
+        F.xxhash64("of"), "of", "label").limit(LABELLED_ROWS)
+    learnt = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
     return fit_toxicity(learnt.select("text", "label"))
 
 
