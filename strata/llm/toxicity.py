@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -52,7 +53,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         total = self.bias + sum(self.weights[w] for w in self.weights.keys() & text_words(text))
-        return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+        return (1 + math.tanh(total / 2)) / 2
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def fit_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] =
     features = sorted({*terms, *telling})
     rows = _patterns(labelled, features).orderBy(F.xxhash64("held", "label"), "held", "label").limit(fit_rows).collect()
     if not rows:
-        return ToxicityModel({}, -500.0)
+        return ToxicityModel({}, -math.inf)
     place = {w: i for i, w in enumerate(features)}
     weights, bias = fit_weights([r.held for r in rows], np.array([r.label for r in rows], float),
                                 np.array([r.n for r in rows], float), len(features),
