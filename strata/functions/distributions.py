@@ -46,5 +46,5 @@ def f_upper_p(f: Column, d1: Column, d2: Column) -> Column:
 
 
 def normal_two_sided_p(z: Column) -> Column:
-    """Two-sided normal p-value of |z|, capped at 1."""
-    return F.least(F.lit(1.0), erfc(F.abs(z) / F.sqrt(F.lit(2.0))))
+    """Two-sided normal p-value of |z|, capped at 1; null where z is."""
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(F.abs(z) / F.sqrt(F.lit(2.0)))))

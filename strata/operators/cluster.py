@@ -1,18 +1,20 @@
 """Euclidean k-means: fitting, labelling, elbow sweeps and fixed-start Lloyd steps.
 
-Fitting has two stages.  Starting centroids come from k-means++ seeding refined
-by Lloyd steps on a bounded random sample (at most ``SAMPLE_ROWS`` rows reach
-the driver, whatever the table size).  Then exact Lloyd steps run on the whole
-table as DataFrame aggregates until no row changes cluster, so the result is a
-true local optimum: every row is at its nearest centroid and every centroid is
-the mean of its rows.  Several models (the k's of an elbow sweep, or seeded
-restarts) advance together, one Spark job per step for all of them, and only
-their centroids come back.  Clusters are numbered by ascending centroid,
+Fitting has two stages.  First the whole table is summed up on a grid: row count
+and feature means per cell, at most about ``GRID_CELLS`` cells however many rows.
+Starting centroids come from k-means++ seeding and Lloyd steps on those weighted
+cells.  Then exact Lloyd steps run on the whole table as DataFrame aggregates
+until no row changes cluster, so the result is a true local optimum: every row is
+at its nearest centroid and every centroid is the mean of its rows.  Several
+models (the k's of an elbow sweep, or seeded restarts) advance together, one
+Spark job per step for all of them, and only their centroids come back.  No draw
+depends on how rows are partitioned.  Clusters are numbered by ascending centroid,
 comparing the features in the order given.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,8 +25,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import col
 
-MAX_LLOYD_STEPS = 300
-SAMPLE_ROWS = 100_000
+GRID_CELLS = 60_000
+# Centroids keep so many significant digits: sums that Spark adds up in another order
+# then give the same centroid, and rounding can't keep rows moving to and fro.
+CENTROID_DIGITS = 13
+
+
+def _rounded(value: float) -> float:
+    return float(f"{value:.{CENTROID_DIGITS}g}")
 
 
 def _centroid_table(centroids: Sequence[Sequence[float]]) -> Column:
@@ -137,8 +145,7 @@ def _multi_step(points: DataFrame, features: Sequence[str], current: list, previ
     return out
 
 
-def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
-                       max_steps: int = MAX_LLOYD_STEPS) -> list[KMeansResult]:
+def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]]) -> list[KMeansResult]:
     """Exact Lloyd steps on the whole table for each start, all models in one job per
     step.  A model stops at the first step whose assignment equals the previous one;
     its centroids are then the means of their own rows (a local optimum)."""
@@ -146,7 +153,7 @@ def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Seque
     current = [tuple(tuple(float(v) for v in c) for c in s) for s in starts]
     previous: list = [None] * len(current)
     done: dict[int, KMeansResult] = {}
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         active = [m for m in range(len(current)) if m not in done]
         if not active:
             break
@@ -156,50 +163,46 @@ def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Seque
             if previous[m] is not None and sum(r["_changed"] for r in rows) == 0:
                 done[m] = KMeansResult(features, current[m], float(sum(r["_sse"] for r in rows)), step)
                 continue
-            moved = {r["_c"]: tuple(r[f"_a{j}"] for j in range(len(features))) for r in rows}
+            moved = {r["_c"]: tuple(_rounded(r[f"_a{j}"]) for j in range(len(features))) for r in rows}
             previous[m] = current[m]
             current[m] = tuple(moved.get(j, current[m][j]) for j in range(len(current[m])))
-    for m in range(len(current)):
-        done.setdefault(m, KMeansResult(features, current[m], None, max_steps))
     return [done[m] for m in range(len(current))]
 
 
-def _seed_centroids(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ seeding on the sample, refined by Lloyd steps on the sample."""
+def _seed_centroids(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeding on weighted cells, refined by Lloyd steps on them."""
     rng = np.random.default_rng(seed)
-    n = len(sample)
-    centres = [sample[rng.integers(n)]]
-    d2 = ((sample - centres[0]) ** 2).sum(axis=1)
+    n = len(cells)
+    centres = [cells[rng.choice(n, p=weights / weights.sum())]]
+    d2 = ((cells - centres[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.choice(n, p=d2 / total) if total > 0 else rng.integers(n)
-        centres.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
+        chance = d2 * weights
+        centres.append(cells[rng.choice(n, p=chance / chance.sum()) if chance.sum() > 0 else rng.integers(n)])
+        d2 = np.minimum(d2, ((cells - centres[-1]) ** 2).sum(axis=1))
     c = np.array(centres, dtype=float)
-    norms = (sample ** 2).sum(axis=1)[:, None]
-    for _ in range(300):
-        # Expanded squared distances: fast, and exact enough for a starting point;
-        # the whole-table steps then settle every assignment exactly.
-        labels = (norms - 2.0 * sample @ c.T + (c ** 2).sum(axis=1)[None, :]).argmin(axis=1)
-        counts = np.bincount(labels, minlength=k)
-        sums = np.stack([np.bincount(labels, weights=sample[:, i], minlength=k) for i in range(sample.shape[1])],
-                        axis=1)
-        moved = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], c)
-        if np.array_equal(moved, c):
-            break
-        c = moved
-    return c
-
-
-def _sample(points: DataFrame, features: Sequence[str], seed: int) -> np.ndarray:
-    """At most about ``SAMPLE_ROWS`` rows, drawn uniformly with a seed."""
-    n = points.count()
-    if n == 0:
-        return np.empty((0, len(features)))
-    fraction = min(1.0, 1.2 * SAMPLE_ROWS / n)
-    rows = points.sample(fraction=fraction, seed=seed).limit(SAMPLE_ROWS).collect() if fraction < 1.0 \
-        else points.collect()
-    return np.array([[r[f] for f in features] for r in rows], dtype=float)
+    labels = None
+    while True:
+        before, labels = labels, np.stack([((cells - centre) ** 2).sum(axis=1) for centre in c]).argmin(axis=0)
+        if before is not None and np.array_equal(before, labels):
+            return c
+        counts = np.bincount(labels, weights, k)
+        sums = np.stack([np.bincount(labels, weights * x, k) for x in cells.T], axis=1)
+        c = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], c)
+
+
+def _grid(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The whole table as weighted cells: the feature means and the row count of each."""
+    ends = points.agg(*[end(f) for f in features for end in (F.min, F.max)]).first()
+    bins = max(2, int(GRID_CELLS ** (1 / len(features))))
+    cells = []
+    for i, f in enumerate(features):
+        low, high = ends[2 * i], ends[2 * i + 1]
+        width = (high - low) / bins if low is not None and high > low else 1.0
+        cells.append(F.floor((F.col(f) - F.lit(low)) / F.lit(width)).alias(f"_b{i}"))
+    rows = points.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"), *[
+        F.avg(f).alias(f"_a{i}") for i, f in enumerate(features)]).orderBy(*[f"_b{i}" for i in range(len(features))]).collect()
+    means = [[_rounded(r[f"_a{i}"]) for i in range(len(features))] for r in rows]
+    return np.array(means, dtype=float).reshape(-1, len(features)), np.array([r["_n"] for r in rows], dtype=float)
 
 
 def fit_many(df: DataFrame, features: Sequence[str], specs: Sequence[tuple[int, int]]) -> list[KMeansResult]:
@@ -207,10 +210,10 @@ def fit_many(df: DataFrame, features: Sequence[str], specs: Sequence[tuple[int,
     features = tuple(features)
     points = complete_rows(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sample = _sample(points, features, specs[0][1] if specs else 0)
-        if len(sample) == 0:
+        cells, weights = _grid(points, features)
+        if len(cells) == 0:
             return [KMeansResult(features, (), None, 0) for _ in specs]
-        starts = [_seed_centroids(sample, k, seed) for k, seed in specs]
+        starts = [_seed_centroids(cells, weights, k, seed) for k, seed in specs]
         results = lloyd_until_stable(points, features, starts)
     finally:
         points.unpersist()

@@ -114,17 +114,12 @@ class OneHotModel:
         return df.withColumns(exprs)
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, normalize: bool = False,
-                max_categories: int = 1000) -> OneHotModel:
+def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, normalize: bool = False) -> OneHotModel:
     """Learn the sorted distinct non-null values of each column.  Encoding makes one
-    column per value, so a column with more than ``max_categories`` is refused
-    rather than widening the table without bound."""
+    column per value, so what reaches the driver is as wide as the encoded table."""
     cats = {}
     for c in columns:
         value = normalized_category(c) if normalize else col(c)
-        found = (df.select(value.alias("v")).where(F.col("v").isNotNull()).distinct()
-                 .limit(max_categories + 1).collect())
-        if len(found) > max_categories:
-            raise ValueError(f"column {c!r} has more than {max_categories} categories")
+        found = df.select(value.alias("v")).where(F.col("v").isNotNull()).distinct().collect()
         cats[c] = sorted(r.v for r in found)
     return OneHotModel(cats, drop_first, normalize)

@@ -26,11 +26,6 @@ from strata.functions.columns import col
 from strata.operators.relational import join_null_safe
 
 DEFAULT_BUCKETS = 256
-# Most distinct values of one group that a single aggregation buffer or window
-# partition may hold.  Below it, quantiles come from Spark's weighted
-# ``percentile`` and ranks from one window over (value, count) rows; above it,
-# from bucketed ranks, which never hold a group in one place.
-EXACT_BUFFER_LIMIT = 1_000_000
 _SKETCH_ACCURACY = 10_000
 
 
@@ -39,7 +34,7 @@ def _group_cols(groups: Sequence[str]) -> list[Column]:
 
 
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None,
-                  buckets: int = DEFAULT_BUCKETS, buffer_limit: int | None = None) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct non-null values per group with their ranks.
 
     Returns the group columns, ``value``, ``_count`` (rows holding the value, or the
@@ -52,15 +47,6 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     w = F.count(F.lit(1)) if weight is None else F.sum(col(weight))
     counted = (df.where(col(value).isNotNull()).groupBy(*g, col(value).alias("_value"))
                .agg(w.cast("long").alias("_count")))
-    limit = EXACT_BUFFER_LIMIT if buffer_limit is None else buffer_limit
-    if _widest_group(df.where(col(value).isNotNull()), value, groups) <= limit:
-        # Every group's distinct values fit one window partition: rank them directly.
-        by_value = Window.partitionBy(*g).orderBy("_value")
-        return counted.select(
-            *g, F.col("_value").alias(value), "_count",
-            F.coalesce(F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_start"),
-            F.sum("_count").over(Window.partitionBy(*g)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx("_value", probs, _SKETCH_ACCURACY).alias("_bounds")
     if groups:
@@ -90,47 +76,21 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     return ranked
 
 
-def _widest_group(df: DataFrame, value: str, groups: Sequence[str]) -> int:
-    """An upper estimate of the most distinct values in any group (HyperLogLog
-    sketches, with a margin for their error).  Ungrouped, it needs no shuffle."""
-    g = _group_cols(groups)
-    d = F.approx_count_distinct(col(value), 0.02).alias("_d")
-    widest = (df.groupBy(*g).agg(d).agg(F.max("_d")) if groups else df.agg(d)).first()[0]
-    return int((widest or 0) * 1.1)
-
-
-def _weighted_percentiles(base: DataFrame, groups: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Per group, the array of exact quantiles (column ``_q``) from Spark's weighted
-    ``percentile`` over (value, count) rows; each buffer holds one group's
-    distinct values."""
-    g = _group_cols(groups)
-    counted = base.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    return counted.groupBy(*g).agg(F.percentile("_x", [float(p) for p in probs], F.col("_c")).alias("_q"))
-
-
 def _prepared(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     g = _group_cols(groups)
     return df.select(*g, col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS, buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Quantiles linearly interpolated at position (n - 1)·p over the n non-null values
     of each group, as pandas, NumPy and DuckDB's ``quantile_cont`` compute them.
 
     Returns one row per (group, p): the group columns, ``p`` and ``value`` (double).
-    Groups without values are absent.  Equal values are collapsed to (value, count)
-    rows first; when every group's distinct values fit ``buffer_limit`` they go
-    through one weighted ``percentile`` per group, else through bucketed ranks.
+    Groups without values are absent.
     """
     groups = list(groups)
-    g = _group_cols(groups)
     base = _prepared(df, value, groups)
-    if _widest_group(base, "_x", groups) <= buffer_limit:
-        ps = F.array(*[F.lit(float(p)) for p in probs])
-        return _weighted_percentiles(base, groups, probs).select(
-            *g, F.posexplode("_q").alias("_i", "value")).select(
-            *g, F.element_at(ps, F.col("_i") + 1).alias("p"), "value")
     return _bucketed_quantiles(base, "_x", probs, groups, buckets)
 
 
@@ -161,15 +121,11 @@ def _bucketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], group
 
 
 def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                   groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                   buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
+                   groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
     groups = list(groups)
     g = _group_cols(groups)
     base = _prepared(df, value, groups)
-    if _widest_group(base, "_x", groups) <= buffer_limit:
-        out = _weighted_percentiles(base, groups, probs)
-        return out.select(*g, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     q = _bucketed_quantiles(base, "_x", probs, groups, buckets)
     return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n)
                                for p, n in zip(probs, names)])

@@ -179,7 +179,8 @@ def compare_groups_by(df: DataFrame, value: str, flag: Column, key: str | None =
     Levene test first; equal variances (p ≥ alpha) give the pooled t test, else
     Mann-Whitney.  Columns: key, levene_p, equal_variance, test, statistic,
     p_value, reject.  All keys go through each test in the same passes, and the
-    choice is a column expression, so there is no loop on the driver."""
+    choice is a column expression, so there is no loop on the driver.  Where a group
+    is too small for the variance check, equal_variance is null."""
     keys = [key] if key else []
     labelled = _two_groups(df, value, flag, key).select(*[col(k) for k in keys], "_x",
                                                         F.col("_in").cast("int").alias("_grp"))
@@ -192,7 +193,7 @@ def compare_groups_by(df: DataFrame, value: str, flag: Column, key: str | None =
         both = join_null_safe(join_null_safe(lev, t, keys, "full"), mw, keys, "full")
     else:
         both = _one_row_join(lev, t, mw)
-    equal = F.coalesce(F.col("levene_p") >= alpha, F.lit(False))
+    equal = F.col("levene_p") >= alpha
     p = F.when(equal, F.col("_tp")).otherwise(F.col("_up"))
     return both.select(*[col(k) for k in keys], "levene_p", equal.alias("equal_variance"),
                        F.when(equal, F.lit("t")).otherwise(F.lit("mann_whitney")).alias("test"),

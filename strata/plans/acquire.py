@@ -59,7 +59,7 @@ def star_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = property_star(spark, tables_dir)
     folder = run_folder(spark, "csv_export")
     csv_sink(df, folder)
-    return csv_source(spark, folder, schema=df.schema)
+    return csv_source(spark, folder, schema=df.schema, from_sink=True)
 
 
 def latest_per_parcel(spark: SparkSession, tables_dir: str) -> DataFrame:

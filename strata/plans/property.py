@@ -47,8 +47,6 @@ HAND_DROPPED = ("heatingorsystemtypeid", "buildingqualitytypeid", "propertyzonin
                 "heatingorsystemdesc")
 MODE_FILLED = ("calculatedbathnbr", "fullbathcnt", "regionidcity", "regionidzip", "yearbuilt",
                "censustractandblock")
-MEAN_FILLED = ("calculatedfinishedsquarefeet", "finishedsquarefeet12", "lotsizesquarefeet",
-               "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "landtaxvaluedollarcnt", "taxamount")
 
 # Feature preparation for testing: redundant columns, amenity counts read as
 # "none recorded" when missing, and the 0/1 flags derived from them.
@@ -84,7 +82,6 @@ def prepared_sql(star_sql: str) -> str:
 
 
 CLEAN_SEED = 123
-LOOKUP_LIMIT = 10_000
 EXPLORATION_SEED = 42
 
 
@@ -92,17 +89,6 @@ def _lookups(spark: SparkSession, tables_dir: str):
     return [(read_table(spark, tables_dir, t), key, desc) for t, key, desc in LOOKUPS]
 
 
-def _land_use_ids(spark: SparkSession, tables_dir: str, descriptions: Sequence[str]) -> list:
-    """Type ids whose description is one of ``descriptions``; read from the lookup,
-    whose size is bounded (at most LOOKUP_LIMIT rows are read)."""
-    lookup = read_table(spark, tables_dir, "propertylandusetype")
-    rows = (lookup.where(col("propertylandusedesc").isin(list(descriptions)))
-            .select("propertylandusetypeid").limit(LOOKUP_LIMIT + 1).collect())
-    if len(rows) > LOOKUP_LIMIT:
-        raise ValueError("the land-use lookup is larger than expected")
-    return [r[0] for r in rows]
-
-
 def property_star(spark: SparkSession, tables_dir: str, latest: bool = False,
                   land_uses: Sequence[str] | None = None) -> DataFrame:
     """Transactions joined to their property record (which must have both
@@ -111,8 +97,8 @@ def property_star(spark: SparkSession, tables_dir: str, latest: bool = False,
 
     With ``latest`` only each parcel's latest transaction is kept (a missing date
     counts as latest).  With ``land_uses`` only properties of those land-use
-    descriptions are kept; the descriptions are turned into type ids first, so the
-    filter reaches the property scan instead of following the join."""
+    descriptions are kept: their type ids are joined to the properties before the
+    transactions are."""
     pred = read_table(spark, tables_dir, "predictions_2017")
     # The coordinate filter goes on the raw columns, so the scan can push it down;
     # NaN becomes NULL afterwards.
@@ -120,7 +106,8 @@ def property_star(spark: SparkSession, tables_dir: str, latest: bool = False,
     keep = (col("latitude").isNotNull() & ~F.isnan("latitude")
             & col("longitude").isNotNull() & ~F.isnan("longitude"))
     if land_uses is not None:
-        keep = keep & col("propertylandusetypeid").isin(_land_use_ids(spark, tables_dir, land_uses))
+        kept = filter_in(read_table(spark, tables_dir, "propertylandusetype"), "propertylandusedesc", land_uses)
+        raw = raw.join(kept.select("propertylandusetypeid"), "propertylandusetypeid", "left_semi").select(*raw.columns)
     props = nan_to_null(raw.where(keep))
     if latest:
         # Every transaction of a parcel shares its property row, so reducing first
@@ -161,11 +148,11 @@ def sparse_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_impute_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned latest transactions labelled train / validate / test (seed 123), with
-    gaps filled from train: modes for codes and counts, means for measures."""
+    gaps filled from train: modes for codes and counts, means for all other measures."""
     df = materialize(three_way_split(sparse_removed(spark, tables_dir), ["parcelid"], seed=CLEAN_SEED))
     train = df.where(col("split") == "train")
     modes = fit_mode(train, [c for c in MODE_FILLED if c in df.columns])
-    means = fit_mean(train, [c for c in MEAN_FILLED if c in df.columns])
+    means = fit_mean(train, [c for c, kind in df.dtypes if kind == "double" and c not in MODE_FILLED])
     return means.transform(modes.transform(df))
 
 

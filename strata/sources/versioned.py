@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from strata.functions.columns import col
 
 DEFAULT_BUCKETS = 64
-_RECORD = "version long, bucket int, path string, schema string"
+_RECORD = "version long, buckets int, bucket int, path string, schema string"
 _WIDTH = 15
 
 
@@ -33,39 +33,51 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _records(spark: SparkSession, table: str) -> dict[int, tuple[dict[int, str], str]]:
-    """Committed versions: version -> ({bucket: folder}, schema json)."""
+def _commits(spark: SparkSession, table: str) -> DataFrame:
+    """All commit records; none if the table doesn't exist yet."""
     try:
-        rows = spark.read.schema(_RECORD).json(f"{table.rstrip('/')}/commits/*").collect()
+        return spark.read.schema(_RECORD).json(f"{table.rstrip('/')}/commits/*")
     except AnalysisException:
-        return {}
-    out: dict[int, tuple[dict[int, str], str]] = {}
-    for r in rows:
-        paths, schema = out.setdefault(r.version, ({}, r.schema))
-        if r.bucket is not None:
-            paths[r.bucket] = r.path
-    return out
+        return spark.createDataFrame([], _RECORD)
+
+
+def _record(spark: SparkSession, table: str, version: int) -> tuple[dict[int, str], str, int]:
+    """({bucket: folder}, schema json, buckets) of one version: at most a row per bucket."""
+    rows = _commits(spark, table).where(F.col("version") == version).collect()
+    if not rows:
+        raise FileNotFoundError(f"no committed version {version} of {table}")
+    return {r.bucket: r.path for r in rows if r.bucket is not None}, rows[0].schema, rows[0].buckets
 
 
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    return sorted(_records(spark, table))
+    return sorted(r.version for r in _commits(spark, table).select("version").distinct().collect())
+
+
+def is_complete(spark: SparkSession, table: str, version: int) -> bool:
+    return bool(_commits(spark, table).where(F.col("version") == version).head(1))
 
 
 def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    found = [v for v in complete_versions(spark, table) if before is None or v < before]
-    return found[-1] if found else None
+    commits = _commits(spark, table)
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    return commits.agg(F.max("version")).first()[0]
+
+
+def bucket_count(spark: SparkSession, table: str, version: int) -> int:
+    """How many buckets a version's keys are hashed into."""
+    return _record(spark, table, version)[2]
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None,
                  buckets: Sequence[int] | None = None) -> DataFrame:
     """The rows of a committed version (the newest by default), optionally only of
     some buckets."""
-    records = _records(spark, table)
-    if version is None and records:
-        version = max(records)
-    if version is None or version not in records:
-        raise FileNotFoundError(f"no committed version {version} of {table}")
-    paths, schema_json = records[version]
+    if version is None:
+        version = current_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"no committed version of {table}")
+    paths, schema_json, _ = _record(spark, table, version)
     schema = T.StructType.fromJson(json.loads(schema_json))
     wanted = sorted(paths) if buckets is None else sorted(b for b in set(buckets) if b in paths)
     if not wanted:
@@ -78,12 +90,15 @@ def write_version(df: DataFrame, table: str, version: int, keys: Sequence[str],
                   buckets: int = DEFAULT_BUCKETS) -> bool:
     """Commit ``version``.  Without ``base``, ``df`` is the whole table.  With
     ``base``, ``df`` holds the new contents of the buckets listed in ``replace``
-    and every other bucket is taken over from version ``base``.  Returns whether
-    anything was written (False when ``version`` is already committed)."""
+    and every other bucket is taken over from version ``base``, as is the number of
+    buckets.  Returns whether anything was written (False when ``version`` is already
+    committed)."""
     spark = df.sparkSession
-    records = _records(spark, table)
-    if version in records:
+    if is_complete(spark, table, version):
         return False
+    base_paths = {}
+    if base is not None:
+        base_paths, _, buckets = _record(spark, table, base)
     folder = f"{table.rstrip('/')}/data/v={version:0{_WIDTH}d}-{uuid.uuid4().hex[:12]}"
     (df.withColumn("bucket", bucket_of(keys, buckets)).write.mode("errorifexists")
      .partitionBy("bucket").parquet(folder))
@@ -97,10 +112,10 @@ def write_version(df: DataFrame, table: str, version: int, keys: Sequence[str],
     paths = {}
     if base is not None:
         kept = set(replace or [])
-        paths = {b: p for b, p in records[base][0].items() if b not in kept}
+        paths = {b: p for b, p in base_paths.items() if b not in kept}
     paths.update({b: f"{folder}/bucket={b}" for b in written})
-    rows = [(version, b, p, df.schema.json()) for b, p in sorted(paths.items())] or \
-        [(version, None, None, df.schema.json())]
+    rows = [(version, buckets, b, p, df.schema.json()) for b, p in sorted(paths.items())] or \
+        [(version, buckets, None, None, df.schema.json())]
     target = f"{table.rstrip('/')}/commits/{version:0{_WIDTH}d}-{uuid.uuid4().hex[:12]}"
     spark.createDataFrame(rows, _RECORD).coalesce(1).write.mode("errorifexists").json(target)
     return True

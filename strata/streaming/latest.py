@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.plans.transactions import merge_latest
-from strata.sources.versioned import read_version
+from strata.sources.versioned import DEFAULT_BUCKETS, read_version
 
 TRANSACTION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -26,20 +26,18 @@ TRANSACTION_SCHEMA = T.StructType([
 
 
 def run_latest_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                      file_pattern: str | None = None, schema: T.StructType = TRANSACTION_SCHEMA,
+                      schema: T.StructType = TRANSACTION_SCHEMA,
                       keys=("parcelid",), order_col: str = "transactiondate",
-                      max_files_per_trigger: int | None = None) -> None:
-    """Process every file now in ``source_dir`` (optionally those matching
-    ``file_pattern``) and stop; run again later to pick up new files."""
+                      max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Process every file now in ``source_dir`` (a folder, or a pattern for several) and
+    stop; run again later to pick up new files.  A new target gets ``buckets`` buckets."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, batch, keys, order_col, version=batch_id)
+        merge_latest(batch.sparkSession, target, batch, keys, order_col, version=batch_id, buckets=buckets)
 
     query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

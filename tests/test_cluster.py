@@ -63,3 +63,17 @@ def test_fixed_start_matches_brute_force(spark):
 def test_nearest_centroid_ties_go_to_lowest(spark):
     df = spark.createDataFrame([(5.0,)], "x double")
     assert df.select(nearest_centroid(["x"], [[0.0], [10.0]]).alias("c")).first().c == 0
+
+
+def test_large_fit_is_a_local_optimum_whatever_the_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.cluster import kmeans_fit
+
+    df = spark.range(150_000).select(
+        ((F.xxhash64("id") % 1000) / 1000 + F.col("id") % 5).alias("x"), ((F.xxhash64("id", "id") % 1000) / 700).alias("y"))
+    model = kmeans_fit(df, ["x", "y"], 6, seed=1)
+    means = model.assign(df).groupBy("cluster").agg(F.avg("x"), F.avg("y")).orderBy("cluster").collect()
+    assert [c for m in means for c in m[1:]] == pytest.approx([v for c in model.centroids for v in c], rel=1e-9)
+    again = kmeans_fit(df.repartition(13, "y"), ["x", "y"], 6, seed=1)
+    assert [v for c in again.centroids for v in c] == pytest.approx([v for c in model.centroids for v in c], rel=1e-9)

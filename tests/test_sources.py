@@ -1,6 +1,8 @@
 import datetime
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.sources.cache import cached_source, cache_refresh
@@ -19,7 +21,7 @@ def test_csv_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, schema)
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     csv_sink(df, f"{folder}/out")
-    back = csv_source(spark, f"{folder}/out", schema=df.schema)
+    back = csv_source(spark, f"{folder}/out", schema=df.schema, from_sink=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
@@ -78,3 +80,26 @@ def test_sql_source_reads_catalog_tables(spark, sf0001):
     assert sql_source(spark, "species").count() == 3
     out = sql_source(spark, "SELECT species_id FROM species WHERE species_id > 1")
     assert out.agg(F.min("species_id")).first()[0] == 2
+
+
+def test_csv_keeps_texts_that_look_like_null(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    df = spark.createDataFrame([(1, "\\N"), (2, None), (3, ""), (4, "\\\\x"), (5, "a\\N")], "k int, v string")
+    csv_sink(df, f"{folder}/out")
+    back = csv_source(spark, f"{folder}/out", schema=df.schema, from_sink=True)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("buckets", [8, 64, 256])
+def test_upserts_equal_the_latest_of_all_rows(spark, sf0001, buckets):
+    from strata.operators.relational import latest_per_key
+    from strata.plans.transactions import merge_latest
+    from strata.sources.tables import read_table
+
+    sales = read_table(spark, sf0001, "predictions_2017")
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp") + "/target"
+    for part in range(3):
+        merge_latest(spark, table, sales.where(sales["id"] % 3 == part), buckets=buckets)
+    want = latest_per_key(sales, ["parcelid"], "transactiondate")
+    got = read_version(spark, table).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

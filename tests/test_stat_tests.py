@@ -108,3 +108,12 @@ def test_levene_leaves_out_small_groups(spark):
     assert got.statistic == pytest.approx(stat, rel=1e-9)
     same = S.levene(df.where(F.col("g").isin(list(kept))), "x", "g").first()
     assert same.p_value == pytest.approx(got.p_value, rel=1e-12)
+
+
+def test_an_empty_group_leaves_tests_undefined(spark):
+    from strata.operators.stat_tests import compare_groups, mann_whitney
+
+    df = spark.createDataFrame([(float(i), True) for i in range(9)], "x double, f boolean")
+    assert mann_whitney(df, "x", F.col("f")).first().p_value is None
+    row = compare_groups(df, "x", F.col("f")).first()
+    assert row.p_value is None and row.equal_variance is None and row.reject is False

@@ -47,3 +47,18 @@ def test_stream_keeps_latest_and_resumes(spark):
     # Running again with nothing new changes nothing.
     run_latest_stream(spark, source, f"{base}/target", f"{base}/checkpoint")
     assert sorted(tuple(r) for r in latest_table(spark, f"{base}/target").collect()) == want
+
+
+def test_stream_reads_a_table_file_or_folder(spark, sf0001):
+    import pathlib
+
+    from strata.plans.streams import stream_latest_transactions
+    from strata.sources.tables import read_table
+
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    sales = read_table(spark, sf0001, "predictions_2017")
+    sales.repartition(3).write.parquet(f"{base}/predictions_2017.parquet")
+    assert len(list(pathlib.Path(base).glob("*/*.parquet"))) == 3
+    parcels = sales.select("parcelid").distinct().count()
+    assert stream_latest_transactions(spark, base).count() == parcels
+    assert stream_latest_transactions(spark, sf0001).count() == parcels
