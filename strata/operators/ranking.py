@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from strata.functions.columns import col
 from strata.operators.relational import join_null_safe
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 32
 _SKETCH_ACCURACY = 10_000
 
 
