@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import col
 
-GRID_CELLS = 60_000
+GRID_CELLS = 250_000
 # Centroids keep so many significant digits: sums that Spark adds up in another order
 # then give the same centroid, and rounding can't keep rows moving to and fro.
 CENTROID_DIGITS = 13
