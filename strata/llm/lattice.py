@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from strata.session import materialize
 # Probability of a character that no piece covers.
 OTHER_CHARACTER = 1e-7
 # Passes that refit piece probabilities, and the pieces' worth of trust in the existing ones.
-REFITS = 1
+REFITS = 2
 PRIOR_PIECES = 1000.0
-# Absolute discount of word counts; what it frees goes to the next wider distribution.
+# Absolute discount of word counts; this part of what it frees goes to the words of all
+# languages, the rest to the lattice.
 DISCOUNT = 0.75
+WIDER = 0.05
 # Words above this share of all tokens are scored in place; there are fewer than a million.
 FREQUENT = 1e-6
 # A language with at least this share of the tokens has its own word distribution.
@@ -33,11 +35,14 @@ class PieceLattice:
     """Marginal probability of words over all their cuts into vocabulary pieces.
 
     Words of one length are taken together: at each character position, the pieces that
-    end there add up, in log space, the ways to reach it.
+    end there add up, in log space, the ways to reach it.  The same pieces can have
+    several distributions, one for each row of ``logs``, each with its own chance that a
+    word ends after a piece.
     """
 
-    def __init__(self, pieces: list[str], logs: np.ndarray, word_end: float = 0.3):
-        self.pieces, self.logs, self.word_end = pieces, np.asarray(logs, float), word_end
+    def __init__(self, pieces: list[str], logs: np.ndarray, word_end: float | np.ndarray = 0.3):
+        self.pieces, self.logs = pieces, np.atleast_2d(np.asarray(logs, float))
+        self.word_end = np.broadcast_to(np.asarray(word_end, float), len(self.logs))
         codes = [self._codes(np.frombuffer(p.encode("utf-32-le"), np.uint32)[None], len(p))[0, 0] for p in pieces]
         self.order = np.argsort(np.array(codes, np.uint64))
         self.codes = np.array(codes, np.uint64)[self.order]
@@ -89,10 +94,11 @@ class PieceLattice:
                     edges[start, start + length] = rows, number
         return edges
 
-    def _passes(self, letters: np.ndarray, edges: dict, refit: np.ndarray | None) -> np.ndarray:
+    def _passes(self, letters: np.ndarray, edges: dict, model: int, refit: np.ndarray | None) -> np.ndarray:
         """Forward pass; with ``refit``, a backward pass that adds expected piece counts to it."""
         m, n = letters.shape
-        logs = np.append(self.logs, math.log(OTHER_CHARACTER)) + math.log(1 - self.word_end)
+        word_end = self.word_end[model]
+        logs = np.append(self.logs[model], math.log(OTHER_CHARACTER)) + math.log(1 - word_end)
         reached = np.full((n + 1, m), -np.inf)
         reached[0] = 0
         for (start, end), (rows, number) in sorted(edges.items(), key=lambda edge: edge[0][1]):
@@ -105,11 +111,13 @@ class PieceLattice:
                 left[start, rows] = np.logaddexp(left[start, rows], onward)
                 used = np.exp(reached[start, rows] + onward - reached[n, rows])
                 refit += np.bincount(number + 1, used, len(refit))
-        return reached[n] + math.log(self.word_end / (1 - self.word_end))
+        return reached[n] + math.log(word_end / (1 - word_end))
 
-    def log_probabilities(self, words: pa.Array, refit: np.ndarray | None = None) -> np.ndarray:
-        """Natural log of the summed probability of all cuts of each word."""
-        result = np.zeros(len(words))
+    def log_probabilities(self, words: pa.Array, models: Sequence[int] = (0,),
+                          refit: np.ndarray | None = None) -> np.ndarray:
+        """Natural log of the summed probability of all cuts of each word: a row for each
+        of the distributions ``models``."""
+        result = np.zeros((len(models), len(words)))
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
         letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le", "replace"), np.uint32)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
@@ -120,31 +128,41 @@ class PieceLattice:
             step = max(1, 200_000 // max(length, 1))
             for part in (rows[i:i + step] for i in range(0, len(rows) if length else 0, step)):
                 square = letters[starts[part, None] + np.arange(length)]
-                result[part] = self._passes(square, self._edges(square), refit)
+                edges = self._edges(square)
+                for row, model in enumerate(models):
+                    result[row, part] = self._passes(square, edges, model, refit)
         return result
 
-    def refitted(self, words: DataFrame) -> PieceLattice:
-        """The same pieces with the probabilities that explain ``words`` (word) better: how
-        often each piece is expected over all cuts, weighted as they are now."""
-        shared, width = words.sparkSession.sparkContext.broadcast(self), len(self.pieces)
+    def refitted(self, words: DataFrame, models: Sequence[str]) -> PieceLattice:
+        """The same pieces with a distribution for each of the columns ``models``, one that
+        explains the words with a count there better: how often each piece is expected over
+        all cuts, weighted as they are now."""
+        count, width = len(models), len(self.pieces)
+        now = PieceLattice(self.pieces, np.broadcast_to(self.logs, (count, width)), self.word_end)
+        shared = words.sparkSession.sparkContext.broadcast(now)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            expected, n = np.zeros(width + 1), 0
+            expected, n = np.zeros((count, width + 1)), np.zeros(count)
             for batch in batches:
-                shared.value.log_probabilities(batch.column("word"), expected)
-                n += len(batch)
-            expected[0] = n
-            used = np.flatnonzero(expected)
-            yield pa.RecordBatch.from_arrays([pa.array(used - 1), pa.array(expected[used])], ["piece", "n"])
-
-        sums = words.select("word").mapInArrow(run, "piece bigint, n double").groupBy("piece").agg(F.sum("n")).collect()
-        expected = np.zeros(width + 1)
-        for piece, n in sums:
-            expected[piece + 1] = n
-        pieces, n_words = expected[1:], expected[0]
-        logs = np.log((pieces + PRIOR_PIECES * np.exp(self.logs)) / (pieces.sum() + PRIOR_PIECES))
-        word_end = (n_words + PRIOR_PIECES * self.word_end) / (pieces.sum() + PRIOR_PIECES)
-        return PieceLattice(self.pieces, logs, min(word_end, 0.9))
+                for i, name in enumerate(models):
+                    own = batch.column("word").filter(pc.greater(batch.column(name), 0))
+                    shared.value.log_probabilities(own, [i], expected[i])
+                    n[i] += len(own)
+            expected[:, 0] = n
+            model, used = np.nonzero(expected)
+            yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(used - 1), pa.array(expected[model, used])],
+                                             ["model", "piece", "n"])
+
+        sums = words.select("word", *models).mapInArrow(run, "model bigint, piece bigint, n double").groupBy(
+            "model", "piece").agg(F.sum("n")).collect()
+        expected = np.zeros((count, width + 1))
+        for model, piece, n in sums:
+            expected[model, piece + 1] = n
+        pieces, n_words = expected[:, 1:], expected[:, :1]
+        total = pieces.sum(axis=1, keepdims=True) + PRIOR_PIECES
+        logs = np.log((pieces + PRIOR_PIECES * np.exp(now.logs)) / total)
+        word_end = (n_words + PRIOR_PIECES * now.word_end[:, None]) / total
+        return PieceLattice(self.pieces, logs, np.minimum(word_end[:, 0], 0.9))
 
 
 def _count_words(docs: DataFrame, domains: int) -> DataFrame:
@@ -171,15 +189,16 @@ def _with_lattice(words: DataFrame, lattice: PieceLattice) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = shared.value.log_probabilities(batch.column("word"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs)], [*batch.schema.names, "lattice"])
+            logs = shared.value.log_probabilities(batch.column("word"), range(len(names)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, logs)], [*batch.schema.names, *names])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in words.dtypes)
-    return words.mapInArrow(run, f"{schema}, lattice double")
+    names = [f"lattice{i}" for i in range(len(lattice.logs))]
+    schema = ", ".join([f"{name} {kind}" for name, kind in words.dtypes] + [f"{name} double" for name in names])
+    return words.mapInArrow(run, schema)
 
 
 class WordScores:
-    """Column expressions over the word table (word, n0, n1, ..., lattice)."""
+    """Column expressions over the word table (word, n0, n1, ..., lattice0, lattice1, ...)."""
 
     def __init__(self, words: DataFrame, domains: int):
         self.counts = [F.col(f"n{i}") for i in range(domains)]
@@ -193,17 +212,14 @@ class WordScores:
         return F.log10((self.all + 1) / F.lit(float(self.tokens + self.types + 1)))
 
     def smoothed(self, domain: int) -> Column:
-        """log10 probability in one domain: its discounted counts, then those of all
-        domains, then the lattice.  In log space where only the lattice knows the word."""
-        free = math.log(DISCOUNT * self.types / self.tokens) if self.tokens else 0.0
-        counted = F.greatest(self.all - DISCOUNT, F.lit(0.0)) / max(self.tokens, 1)
-        wide = F.when(self.all > 0, F.log(counted + F.exp(F.col("lattice") + free))).otherwise(F.col("lattice") + free)
-        tokens, types = self.domain_tokens[domain], self.domain_types[domain]
-        if not tokens:
-            return wide / math.log(10)
-        own_free, count = math.log(DISCOUNT * types / tokens), self.counts[domain]
-        own = F.log((count - DISCOUNT) / tokens + F.exp(wide + own_free))
-        return F.when(count > 0, own).otherwise(wide + own_free) / math.log(10)
+        """log10 probability in one domain: its discounted counts, backed by those of all
+        domains and by its lattice.  In log space where only the lattice knows the word."""
+        tokens, count = self.domain_tokens[domain], self.counts[domain]
+        free = DISCOUNT * self.domain_types[domain] / tokens if tokens else 1.0
+        wider = WIDER if self.tokens else 0.0
+        counted = F.greatest(count - DISCOUNT, F.lit(0.0)) / max(tokens, 1) + self.all * (free * wider / max(self.tokens, 1))
+        cuts = F.col(f"lattice{domain}") + math.log(free * (1 - wider))
+        return F.when(self.all > 0, F.log(counted + F.exp(cuts))).otherwise(cuts) / math.log(10)
 
 
 def _domains(docs: DataFrame) -> list[str]:
@@ -218,7 +234,8 @@ def text_likelihood(docs: DataFrame, lattice: PieceLattice, learn: Column, key:
     """log10 probability of every text, with word counts learnt from the rows in ``learn``.
 
     A word's probability is its discounted count in texts of one language, backed by its
-    count in all texts, backed by the sum over all its cuts into pieces of ``lattice``.
+    count in all texts and by the sum over all its cuts into pieces of ``lattice``, whose
+    probabilities are refitted to the words of each language.
     The language is the one that gives a text's frequent words the highest probability;
     ``lang`` is read only to learn, and each text pays for the choice with the language's
     share.  Returns (``key``, n_tokens, n_known, train_tokens, base_score, score); the
@@ -238,7 +255,7 @@ def text_likelihood(docs: DataFrame, lattice: PieceLattice, learn: Column, key:
     counted = materialize(counted)
     learnt = counted.where(" + ".join(f"n{i}" for i in range(domains)) + " > 0 and word <> ''")
     for _ in range(REFITS):
-        lattice = lattice.refitted(learnt)
+        lattice = lattice.refitted(learnt, [f"n{i}" for i in range(domains)])
     words = materialize(_with_lattice(counted, lattice))
     scores = WordScores(words, domains)
     smoothed = [scores.smoothed(i) for i in range(domains)]

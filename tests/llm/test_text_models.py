@@ -28,7 +28,7 @@ def test_lattice_sums_all_cuts(lattice):
             for cuts in itertools.combinations(range(1, len(word)), n):
                 parts = [word[i:j] for i, j in zip((0, *cuts), (*cuts, len(word)))]
                 total += math.prod(chance.get(p, 0) for p in parts) * (1 - end) ** n * end
-        assert lattice.log_probabilities(pa.array([word, "x"]))[0] == pytest.approx(math.log(total))
+        assert lattice.log_probabilities(pa.array([word, "x"]))[0, 0] == pytest.approx(math.log(total))
 
 
 def test_likelihood_counts_and_prefers_seen_words(make_docs, odd_docs, lattice):
