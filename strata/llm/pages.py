@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.blocklist import url_host
+from strata.session import materialize
 
 # Pages of a host that share one deduction; larger hosts are cut into parts of this size.
 PAGES_PER_TEMPLATE = 64
@@ -187,8 +188,13 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     """
     rows = pages.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), url_host(url).alias("host"),
                         F.col(source).alias("source"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_TEMPLATE).alias("parts"))
-    parted = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("key", "url"), F.col("parts")))
+    # Written first, so that Spark knows its size and need not move pages to join it.
+    large = materialize(rows.groupBy(F.col("host").alias("of")).agg(
+        F.ceil(F.count("*") / PAGES_PER_TEMPLATE).alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("key", "url"), F.coalesce("parts", F.lit(1)))
+    # One key of both, since pages spread by host alone would leave a large host in one task.
+    parted = rows.join(large, F.col("host") == F.col("of"), "left").select(
+        "key", "url", "source", F.concat_ws("/", part, "host").alias("group"))
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:
         read = [read_page(source) for source in group["source"]]
@@ -196,5 +202,5 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source:
         texts = [main_text(page, template) for page in read]
         return pd.DataFrame({"key": group["key"], "url": group["url"], "text": texts, "n_chars": list(map(len, texts))})
 
-    return parted.groupBy("host", "part").applyInPandas(
+    return parted.groupBy("group").applyInPandas(
         extract, "key bigint, url string, text string, n_chars bigint").withColumnRenamed("key", key)
