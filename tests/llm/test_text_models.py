@@ -21,7 +21,7 @@ def lattice():
 
 
 def test_lattice_sums_all_cuts(lattice):
-    chance, end = dict(zip(lattice.pieces, np.exp(lattice.logs))), lattice.word_end
+    chance, end = dict(zip(lattice.pieces, np.exp(lattice.logs[0]))), lattice.word_end[0]
     for word in ("a", "aba", "abab", "bbaab"):
         total = 0.0
         for n in range(len(word)):
