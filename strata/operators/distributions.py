@@ -70,7 +70,8 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 1
     mm = long.groupBy("feature").agg(F.min("value").alias("_a"), F.max("value").alias("_b"))
     lo, hi = _spread(F.col("_a"), F.col("_b"))
     ranges = mm.select("feature", lo.alias("_lo"), hi.alias("_hi"), F.lit(bins).alias("_bins"))
-    return _binned(long, ["feature"], ranges)
+    # One range per column: small enough to broadcast, and no value moves before it is counted.
+    return _binned(long, ["feature"], F.broadcast(ranges))
 
 
 def histogram_auto(df: DataFrame, value: str, group: str | None = None) -> DataFrame:

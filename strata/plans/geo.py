@@ -60,3 +60,15 @@ def geo_best_of_restarts(spark: SparkSession, tables_dir: str, restarts: int = 5
 def geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned properties counted on a 20 × 20 longitude-latitude grid."""
     return scatter_grid(clean_impute_splits(spark, tables_dir), "longitude", "latitude", bins=20)
+
+
+def geo_grid_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same grid counted per geographic cluster, with each cluster's centroid: the
+    table behind a map coloured by cluster."""
+    df = _cleaned(spark, tables_dir)
+    model = kmeans_fit(df, GEO_FEATURES, GEO_K, seed=SEED)
+    cells = scatter_grid(model.assign(df, "cluster"), "longitude", "latitude", bins=20, hue="cluster")
+    centroids = spark.createDataFrame([(j, float(x), float(y)) for j, (x, y) in enumerate(model.centroids)],
+                                      "cluster int, centroid_longitude double, centroid_latitude double")
+    return cells.withColumn("cluster", F.col("cluster").cast("int")).join(F.broadcast(centroids), "cluster").select(
+        "x_bin", "y_bin", "cluster", "rows", "centroid_longitude", "centroid_latitude")

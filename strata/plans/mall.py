@@ -93,6 +93,18 @@ def income_spending_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.assign(df.select("customer_id", *SEGMENT_FEATURES))
 
 
+def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, mean income, spending score and age, and share of women of each of the five
+    segments, so that marketing can address them."""
+    df = customers(spark, tables_dir).where(col("annual_income").isNotNull() & col("spending_score").isNotNull())
+    model = kmeans_fit(df, SEGMENT_FEATURES, 5, seed=SEED)
+    gender = F.lower(F.regexp_replace("gender", r"^\s+|\s+$", ""))
+    return model.assign(df, "cluster").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("annual_income").alias("mean_income"),
+        F.avg("spending_score").alias("mean_score"), F.avg("age").alias("mean_age"),
+        F.avg((gender == "female").cast("int")).alias("female_share"))
+
+
 def fixed_start_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten Lloyd steps from fixed centroids: final centroids, rows and SSE per cluster."""
     result, per_cluster = kmeans_fixed_start(customers(spark, tables_dir), SEGMENT_FEATURES, FIXED_START,

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "logerror_quantiles": transactions.LOGERROR_QUANTILES_SQL,
         "transactions_sorted_head": transactions.EARLIEST_SQL,
         "transactions_quality_report": transactions.QUALITY_SQL,
+        "parcel_resale_logerror": transactions.RESALES_SQL,
         "county_logerror_summary": testing.COUNTY_SUMMARY_SQL,
         "county_logerror_box_stats": testing.COUNTY_BOX_SQL,
     }

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col
 from strata.operators.ranking import approx_quantile_table, exact_quantiles, quantile_table
-from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key
+from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key, skew_join
 from strata.plans.property import properties, transactions
-from strata.session import run_folder
+from strata.session import materialize, run_folder
 from strata.sources.versioned import (DEFAULT_BUCKETS, bucket_count, current_version, is_complete, read_version,
                                       touched_buckets, write_version)
 
+log = logging.getLogger(__name__)
+
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # The quality checks, in report order.
 CHECKS = ("repeated_row", "conflicting_id", "null_date", "outside_2017", "unknown_parcel")
@@ -45,6 +49,15 @@ checks AS (
 SELECT "check", CAST(n AS BIGINT) AS rows FROM checks ORDER BY pos"""
 
 
+# Reference SQL: every repeat sale of a parcel beside the parcel's first sale.
+RESALES_SQL = """WITH sales AS (SELECT DISTINCT id, parcelid, transactiondate, logerror FROM predictions_2017),
+ordered AS (SELECT *, row_number() OVER w AS n, first_value(id) OVER w AS first_id,
+                   first_value(logerror) OVER w AS first_logerror
+            FROM sales WINDOW w AS (PARTITION BY parcelid ORDER BY transactiondate ASC NULLS LAST, id))
+SELECT id, parcelid, transactiondate, logerror, first_id, first_logerror, logerror - first_logerror AS difference
+FROM ordered WHERE n > 1"""
+
+
 def logerror_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quantiles of log error over every transaction, repeats counted."""
     return exact_quantiles(transactions(spark, tables_dir), "logerror", QUANTILE_PROBS)
@@ -75,6 +88,36 @@ def logerror_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_null_safe(moments, q, ["month"], "left").select("month", "n", "mean", "q25", "median", "q75")
 
 
+def resales(sales: DataFrame) -> DataFrame:
+    """Every repeat sale of a parcel, with the log error of the parcel's first sale and
+    the difference from it.  The first sale has the earliest date (a missing date counts
+    as latest), then the smallest id; rows with the same id are one sale."""
+    once = sales.select("id", "parcelid", "transactiondate", "logerror").dropDuplicates(["id"])
+    order = F.struct(col("transactiondate").isNull(), "transactiondate", "id", "logerror")
+    first = (once.groupBy("parcelid").agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_sales"))
+             .where(F.col("_sales") > 1)
+             .select("parcelid", F.col("_first.id").alias("first_id"), F.col("_first.logerror").alias("first_logerror")))
+    return skew_join(once, first, "parcelid").where("id <> first_id").select(
+        "id", "parcelid", "transactiondate", "logerror", "first_id", "first_logerror",
+        (F.col("logerror") - F.col("first_logerror")).alias("difference"))
+
+
+def resale_summary(repeats: DataFrame) -> DataFrame:
+    """One row: the number of re-sold homes and their mean difference from the first
+    sale, each home counting equally however often it was sold."""
+    homes = repeats.groupBy("parcelid").agg(F.avg("difference").alias("_mean"))
+    return homes.agg(F.count(F.lit(1)).alias("homes"), F.avg("_mean").alias("mean_difference"))
+
+
+def resale_logerror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log error of repeat sales against the first sale of the same parcel, to see whether
+    re-sold homes are valued differently; the summary over homes is logged."""
+    repeats = materialize(resales(transactions(spark, tables_dir)))
+    homes, difference = resale_summary(repeats).first()
+    log.info("%d re-sold homes, mean difference in log error %s", homes, difference)
+    return repeats
+
+
 def flag_transactions(pred: DataFrame, props: DataFrame) -> DataFrame:
     """Every transaction row failing a check, with the check's name; a row failing
     several checks appears once per check.

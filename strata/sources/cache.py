@@ -43,22 +43,26 @@ def save_version(df: DataFrame, key_path: str) -> str:
 
 def cached_source(spark: SparkSession, location: str, source: str, query: str,
                   compute: Callable[[], DataFrame] | None = None, refresh: bool = False,
-                  url: str | None = None, properties: dict | None = None) -> DataFrame:
+                  url: str | None = None, properties: dict | None = None,
+                  partitioning: dict | None = None) -> DataFrame:
     """Return the rows of ``query`` on ``source``, from the saved copy when a complete
     one exists, else computed (by ``compute``, or by running the query against the
-    SQL source), saved and read back.  ``refresh`` ignores any saved copy."""
+    SQL source), saved and read back.  ``refresh`` ignores any saved copy.
+    ``partitioning`` holds the partition column, bounds and number for ``sql_source``, so
+    that a large database table arrives over several connections."""
     key_path = cache_key_path(location, source, query)
     if not refresh:
         existing = latest_complete_version(spark, key_path)
         if existing is not None:
             return spark.read.parquet(existing)
-    df = compute() if compute is not None else sql_source(spark, query, url=url, properties=properties)
+    df = compute() if compute is not None else sql_source(
+        spark, query, url=url, properties=properties, **(partitioning or {}))
     return spark.read.parquet(save_version(df, key_path))
 
 
 def cache_refresh(spark: SparkSession, location: str, source: str, query: str,
                   compute: Callable[[], DataFrame] | None = None, url: str | None = None,
-                  properties: dict | None = None) -> DataFrame:
+                  properties: dict | None = None, partitioning: dict | None = None) -> DataFrame:
     """Recompute the rows from the source and make them the saved copy."""
     return cached_source(spark, location, source, query, compute=compute, refresh=True,
-                         url=url, properties=properties)
+                         url=url, properties=properties, partitioning=partitioning)

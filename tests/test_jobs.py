@@ -36,6 +36,7 @@ JOBS = {
     "logerror_quantiles": transactions.logerror_quantiles,
     "transactions_sorted_head": transactions.earliest_transactions,
     "transactions_quality_report": transactions.quality_report,
+    "parcel_resale_logerror": transactions.resale_logerror,
     "county_logerror_summary": testing.county_summary,
     "county_logerror_box_stats": testing.county_box_stats,
 }
@@ -160,3 +161,38 @@ def test_approximate_jobs_meet_their_bounds(spark, sf001):
     for c in ("parcelid", "logerror", "propertyzoningdesc", "storydesc"):
         exact = star.select(c).where(F.col(c).isNotNull()).distinct().count()
         assert math.isclose(approx[c], exact, rel_tol=0.05) if exact else approx[c] == 0
+
+
+def test_resale_summary_counts_each_home_once(spark):
+    rows = [(1, 7, "2017-01-01", 0.1), (2, 7, "2017-02-01", 0.3), (3, 7, None, 0.5), (3, 7, None, 0.5),
+            (4, 8, "2017-03-01", 0.2), (5, 8, "2017-03-01", 0.1), (6, 9, "2017-03-01", 0.4)]
+    sales = spark.createDataFrame(rows, "id bigint, parcelid bigint, day string, logerror double").withColumn(
+        "transactiondate", F.to_date("day"))
+    found = transactions.resales(sales)
+    assert sorted((r.id, r.first_id) for r in found.collect()) == [(2, 1), (3, 1), (5, 4)]
+    homes, difference = transactions.resale_summary(found).first()
+    assert homes == 2 and difference == pytest.approx((0.3 - 0.1) / 2)
+
+
+def test_grid_by_cluster_follows_nearest_centroids(spark, sf0001):
+    cells = geo.geo_grid_by_cluster(spark, sf0001).collect()
+    centroids = [c[1:] for c in sorted({(r.cluster, r.centroid_longitude, r.centroid_latitude) for r in cells})]
+    points = cleaning.cleaned_splits(spark, sf0001).select("longitude", "latitude").toPandas().to_numpy(float)
+    nearest = ((points[:, None] - np.array(centroids)) ** 2).sum(axis=2).argmin(axis=1)
+    counts = np.zeros(len(centroids), int)
+    for r in cells:
+        counts[r.cluster] += r.rows
+    assert counts.tolist() == np.bincount(nearest, minlength=len(centroids)).tolist()
+    assert np.allclose(centroids, [points[nearest == j].mean(axis=0) for j in range(len(centroids))])
+
+
+def test_segment_profile_describes_all_rows_of_each_segment(spark, sf001):
+    people = mall.customers(spark, sf001).toPandas().dropna(subset=["annual_income", "spending_score"])
+    found = mall.segment_profile(spark, sf001).toPandas().sort_values("cluster")
+    centroids = found[["mean_income", "mean_score"]].to_numpy(float)
+    points = people[["annual_income", "spending_score"]].to_numpy(float)
+    people["cluster"] = ((points[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)
+    people["female"] = people["gender"].str.strip().str.lower().eq("female").where(people["gender"].notna()).astype(float)
+    want = people.groupby("cluster").agg(n=("customer_id", "size"), age=("age", "mean"), female=("female", "mean"))
+    assert found["customers"].tolist() == want["n"].tolist()
+    assert np.allclose(found[["mean_age", "female_share"]].to_numpy(float), want[["age", "female"]].to_numpy(float))

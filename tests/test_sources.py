@@ -103,3 +103,18 @@ def test_upserts_equal_the_latest_of_all_rows(spark, sf0001, buckets):
     want = latest_per_key(sales, ["parcelid"], "transactiondate")
     got = read_version(spark, table).select(*want.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_cached_source_passes_partition_bounds(spark, tmp_path, monkeypatch):
+    from strata.sources import cache
+
+    bounds = {"partition_column": "id", "lower_bound": 0, "upper_bound": 100, "num_partitions": 4}
+    seen = {}
+
+    def read(session, query, **options):
+        seen.update(options)
+        return session.range(3)
+
+    monkeypatch.setattr(cache, "sql_source", read)
+    assert cache.cached_source(spark, str(tmp_path), "db", "sales", url="jdbc:none", partitioning=bounds).count() == 3
+    assert bounds.items() <= seen.items()
