@@ -18,6 +18,8 @@ from strata.session import materialize
 PAGES_PER_TEMPLATE = 64
 # A template needs so many different pages, and each class of tokens this share of them.
 LEAST_PAGES, LEAST_SUPPORT = 4, 0.8
+# Articles that share this part of their text are copies of one.
+COPY = 0.75
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -37,6 +39,7 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
     r"<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([a-z]+)""", re.I)
 
 
 @dataclass
@@ -49,6 +52,10 @@ class Block:
     main: bool
     aside: bool
 
+    @property
+    def token(self) -> str:
+        return f"{self.path} {self.text}"
+
 
 @dataclass
 class Page:
@@ -101,6 +108,8 @@ def read_page(source: str | None) -> Page:
             tag not in ("html", "body") and bool(ASIDE_WORDS.search(names))
         path = f"{path}>{tag}{'.' if names else ''}{re.sub(r'[0-9]+', '0', names)}"
         page.tokens.append(path)
+        if tag == "html":
+            page.tokens += [f"lang={name.lower()}" for name in LANGUAGE.findall(token[4])]
         if tag not in EMPTY:
             open_.append((tag, path, main or tag in MAIN, aside))
     text.append(source[at:])
@@ -108,16 +117,65 @@ def read_page(source: str | None) -> Page:
     return page
 
 
+def layout_templates(pages: list[Page]) -> list[set[str]]:
+    """For each page, the template of all pages with that of its own layout."""
+    story, found = _stories(pages), [set()] * len(pages)
+
+    def deduce(part: list[int]) -> set[str]:
+        return deduce_template([pages[i] for i in {story[i]: i for i in part}.values()])
+
+    shared = deduce(list(range(len(pages))))
+    for layout in _layouts(pages, story):
+        own = shared | deduce(layout)
+        for i in layout:
+            found[i] = own
+    return found
+
+
+def _stories(pages: list[Page]) -> list[int]:
+    """For each page, a number that it shares with copies of its article, equal but for
+    the part ``COPY`` leaves.  Copies would make an article pass for a template."""
+    kept, story = [], [0] * len(pages)
+    for i in sorted(range(len(pages)), key=lambda i: pages[i].tokens):
+        article = {b.text for b in pages[i].blocks if b.main and not b.aside} or {"\n".join(pages[i].tokens)}
+        size = sum(map(len, article))
+        story[i] = next((number for number, (other, other_size) in enumerate(kept)
+                         if sum(map(len, article & other)) >= COPY * max(size, other_size)), len(kept))
+        if story[i] == len(kept):
+            kept.append((article, size))
+    return story
+
+
+def _layouts(pages: list[Page], story: list[int]) -> list[list[int]]:
+    """Numbers of the pages of each layout.  Pages are parted by the largest set of tags that
+    some have and others lack, as long as either side has enough different pages."""
+    markup = [set(page.tokens) - {b.token for b in page.blocks} for page in pages]
+    parts, done = [list(range(len(pages)))], []
+    while parts:
+        part = parts.pop()
+        having = defaultdict(list)
+        for i in part:
+            for token in markup[i]:
+                having[token].append(i)
+        sizes = Counter(tuple(own) for own in having.values() if LEAST_PAGES <= len(own) <= len(part) - LEAST_PAGES)
+        for own in sorted(sizes, key=lambda own: (-sizes[own], -len(own), own)):
+            sides = [list(own), sorted(set(part) - set(own))]
+            if all(len({story[i] for i in side}) >= LEAST_PAGES for side in sides):
+                parts += sides
+                break
+        else:
+            done.append(part)
+    return done
+
+
 def deduce_template(pages: list[Page]) -> set[str]:
-    """Tokens of the template that ``pages`` share.
+    """Tokens of the template that ``pages``, all different, share.
 
     Tokens with the same count on every page form an equivalence class.  A class is valid
     if enough pages have it and its tokens come in the same order on each.  The class of
     tokens that occur once a page frames the template; a class that repeats belongs to it
     if all it repeats lies between the same two tokens of that frame, as a list does.
     """
-    different = {" ".join(page.tokens): page for page in pages}
-    pages = list(different.values())
     if len(pages) < LEAST_PAGES:
         return set()
     counts = defaultdict(lambda: [0] * len(pages))
@@ -169,12 +227,12 @@ def _one_slot(tokens: set[str], frame: set[str], pages: list[Page]) -> bool:
 def main_text(page: Page, template: set[str]) -> str:
     """The blocks that fill the template's slots and aren't marked as surroundings.
 
-    Where a page marks its article, all text in it counts, also what other pages repeat.
-    Elsewhere, template text is left out, and so are blocks that are mostly links.
+    Where a page marks its article, only slots in it count.  Elsewhere, blocks that are
+    mostly links are left out.
     """
-    own = [b for b in page.blocks if not b.aside]
+    own = [b for b in page.blocks if not b.aside and b.token not in template]
     marked = [b for b in own if b.main]
-    free = [b for b in own if f"{b.path} {b.text}" not in template and 2 * b.link_chars <= len(b.text)]
+    free = [b for b in own if 2 * b.link_chars <= len(b.text)]
     return "\n".join(b.text for b in marked or free)
 
 
@@ -182,8 +240,9 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     """(``key``, url, text, n_chars) for every row.
 
     Pages are grouped by host, large hosts in parts of about ``PAGES_PER_TEMPLATE`` pages
-    by a hash, and each group's template is deduced from all its pages.  Groups of fewer
-    than ``LEAST_PAGES`` different pages have no template and rely on markup alone.  Null
+    by a hash, and templates are deduced from all pages of a group and from those of each
+    layout in it.  Groups of fewer than ``LEAST_PAGES`` different pages have no template
+    and rely on markup alone.  Null
     and empty pages have an empty text; URLs without a host form one host.
     """
     rows = pages.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), url_host(url).alias("host"),
@@ -198,8 +257,7 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source:
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:
         read = [read_page(source) for source in group["source"]]
-        template = deduce_template(read)
-        texts = [main_text(page, template) for page in read]
+        texts = [main_text(page, template) for page, template in zip(read, layout_templates(read))]
         return pd.DataFrame({"key": group["key"], "url": group["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     return parted.groupBy("group").applyInPandas(

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from strata.llm.blocklist import FilterCascade, url_verdicts
 from strata.llm.decontamination import benchmark_passages, without_benchmark_passages
-from strata.llm.pages import page_texts
+from strata.llm.pages import layout_templates, main_text, page_texts, read_page
 
 ITEM = " ".join(f"w{i}" for i in range(40))
 
@@ -60,6 +60,23 @@ def test_page_text(spark):
     assert found[11].text == found[12].text == "" and len(found) == 13
 
 
+def extracted(sources):
+    pages = [read_page(source) for source in sources]
+    return [main_text(*both) for both in zip(pages, layout_templates(pages))]
+
+
+def test_template_decides_inside_articles_and_for_each_layout():
+    # Pages made up for the test.
+    article = "<article><p>Story {0} is told.</p><div class=k7>Buy our new lamp today</div></article>"
+    assert extracted(article.format(i) for i in range(6)) == [f"Story {i} is told." for i in range(6)]
+    layouts = ("<div class=x1>We use files on your disk.</div><div class=x2><p>Story {0} is told.</p></div>",
+               "<section><h4>Call us at any time</h4></section><section><p>Story {0} is told.</p></section>")
+    assert extracted(layouts[i % 2].format(i) for i in range(12)) == [f"Story {i} is told." for i in range(12)]
+    # Copies of one article under changing adverts are no template.
+    copies = "<div class=ad>Lamp {0}</div><article><p>The same story.</p></article>"
+    assert extracted(copies.format(i) for i in range(6)) == ["The same story."] * 6
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, kept = docs.columns, docs.count()
