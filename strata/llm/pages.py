@@ -26,11 +26,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 # Elements whose content is no text of the page, and those that hold no article text.
 UNSEEN = "script|style|template|noscript|textarea|select|iframe|object|svg|math|title"
-ASIDE = frozenset("nav header footer aside form menu dialog button head".split())
+ASIDE = frozenset("nav header footer aside menu dialog button head".split())
 MAIN = frozenset(("article", "main"))
 # Words in class, id and role attributes that mark what surrounds an article.
 ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|sidebar|breadcrumbs?|comments?|"
+    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|sidebar|breadcrumbs?|comments?|"
     r"disqus|respond|repl(?:y|ies)|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|sharing|"
     r"social|related|recommended|widget|toolbar|pagination|pager|search|copyright|legal|contentinfo|complementary)"
     r"(?![a-z])", re.I)
@@ -41,6 +41,9 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([a-z]+)""", re.I)
 
+# Tag, path and marks where no element is open.
+OUTSIDE = ("", "", False, 0, 0, 0)
+
 
 @dataclass
 class Block:
@@ -50,7 +53,10 @@ class Block:
     text: str
     link_chars: int
     main: bool
-    aside: bool
+    # Marks of surroundings and forms around it, and such marks outside the article that holds it.
+    aside: int
+    forms: int
+    outer: int
 
     @property
     def token(self) -> str:
@@ -76,8 +82,8 @@ def read_page(source: str | None) -> Page:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            top = open_[-1] if open_ else ("", "", False, False)
-            page.blocks.append(Block(top[1], words, linked, top[2], top[3]))
+            top = open_[-1] if open_ else OUTSIDE
+            page.blocks.append(Block(top[1], words, linked, *top[2:]))
             page.tokens.append(f"{top[1]} {words}")
         text.clear()
         linked = 0
@@ -103,15 +109,21 @@ def read_page(source: str | None) -> Page:
             continue
         if open_ and open_[-1][0] == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
             open_.pop()
-        _, path, main, aside = open_[-1] if open_ else ("", "", False, False)
-        aside = aside or (tag in ASIDE and not (tag == "header" and main)) or \
-            tag not in ("html", "body") and bool(ASIDE_WORDS.search(names))
+        _, path, main, aside, forms, outer = open_[-1] if open_ else OUTSIDE
+        if tag in MAIN:
+            # What lies around an article says nothing against it, nor do its own names.
+            aside, forms, outer = 0, 0, outer + aside + forms
+        elif tag == "form":
+            forms += 1
+        else:
+            aside += (tag in ASIDE and not (tag == "header" and main)) or \
+                tag not in ("html", "body") and bool(ASIDE_WORDS.search(names))
         path = f"{path}>{tag}{'.' if names else ''}{re.sub(r'[0-9]+', '0', names)}"
         page.tokens.append(path)
         if tag == "html":
             page.tokens += [f"lang={name.lower()}" for name in LANGUAGE.findall(token[4])]
         if tag not in EMPTY:
-            open_.append((tag, path, main or tag in MAIN, aside))
+            open_.append((tag, path, main or tag in MAIN, aside, forms, outer))
     text.append(source[at:])
     close_block()
     return page
@@ -228,12 +240,23 @@ def main_text(page: Page, template: set[str]) -> str:
     """The blocks that fill the template's slots and aren't marked as surroundings.
 
     Where a page marks its article, only slots in it count.  Elsewhere, blocks that are
-    mostly links are left out.
+    mostly links are left out.  Comments and teasers can be articles too: those under more
+    marks than the articles with most of the text are left out.  A form is left out
+    unless it holds most of the text.
     """
     own = [b for b in page.blocks if not b.aside and b.token not in template]
-    marked = [b for b in own if b.main]
+    marked = _up_to_most([b for b in own if b.main], "outer")
     free = [b for b in own if 2 * b.link_chars <= len(b.text)]
-    return "\n".join(b.text for b in marked or free)
+    return "\n".join(b.text for b in _up_to_most(marked or free, "forms"))
+
+
+def _up_to_most(blocks: list[Block], mark: str) -> list[Block]:
+    """``blocks`` without those that have more of ``mark`` than where most text lies."""
+    sizes = Counter()
+    for b in blocks:
+        sizes[getattr(b, mark)] += len(b.text)
+    most = max(sizes, key=lambda n: (sizes[n], -n), default=0)
+    return [b for b in blocks if getattr(b, mark) <= most]
 
 
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

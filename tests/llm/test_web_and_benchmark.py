@@ -77,6 +77,20 @@ def test_template_decides_inside_articles_and_for_each_layout():
     assert extracted(copies.format(i) for i in range(6)) == ["The same story."] * 6
 
 
+@pytest.mark.parametrize("source", [
+    "<article class='post category-legal'>{}</article>",
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar>Old</div></div>",
+    "<div class=sidebar-layout><main><p>{}</main></div>",
+    "<body><form action=/><div class=menu>Home</div><article>{}</article></form></body>",
+    "<body><form action=/><div>{}</div></form></body>",
+    "<div class=sidebar-layout><article>{}</article><div class=comments><article>I disagree</article></div></div>",
+    "<article>{}<form>Your name</form></article><div class=comments><article>I disagree</article></div>",
+])
+def test_marks_around_an_article_do_not_empty_it(source):
+    # Pages made up for the test.
+    assert extracted([source.format("The story is told here.")]) == ["The story is told here."]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, kept = docs.columns, docs.count()
