@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +28,9 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "niñas", "niños", "homosexuales", "lesbianas", "musulmanes", "cristianos", "judíos",
      "inmigrantes", "refugiados", "discapacitados"),
 )
-# A word is a feature if the share of toxic texts that hold it lies this far, and this many
-# standard errors, from that of the others; at most so many features, the clearest first.
-LEAST_APART, CLEAR = 0.02, 6.0
-MAX_FEATURES = 256
+# A word is a feature if the share of toxic texts that hold it lies this many standard errors
+# from that of the others.
+CLEAR = 6.0
 # Distinct (features, label) rows to fit on; more are sampled by hash.
 FIT_ROWS = 50_000
 RIDGE = 1.0
@@ -73,7 +72,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_words(labelled: DataFrame) -> list[str]:
-    """The words whose share among toxic texts differs most clearly from that among others."""
+    """The words whose share among toxic texts differs clearly from that among others."""
     n = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = n.get(1, 0), n.get(0, 0)
     if not toxic or not other:
@@ -83,8 +82,7 @@ def _telling_words(labelled: DataFrame) -> list[str]:
     share = F.col("all") / (toxic + other)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other)) + 1 / toxic
     apart = F.abs(F.col("t") / toxic - (F.col("all") - F.col("t")) / other)
-    telling = counts.where((apart > LEAST_APART) & (apart / error > CLEAR))
-    return [r.word for r in telling.orderBy((apart / error).desc(), "word").limit(MAX_FEATURES).collect()]
+    return [r.word for r in counts.where(apart / error > CLEAR).select("word").collect()]
 
 
 def _patterns(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -101,7 +99,26 @@ def _patterns(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         F.count("*").alias("n"))
 
 
-def fit_weights(held: list[list[int]], labels: np.ndarray, n: np.ndarray, width: int,
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray,
+           nearly_solved: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """x with ``times(x)`` = ``target``, by preconditioned conjugate gradients."""
+    x, rest = np.zeros(len(target)), target.copy()
+    ahead = direction = nearly_solved(rest)
+    size = first = rest @ ahead
+    for _ in range(10 * len(target)):
+        if size <= 1e-16 * first or size < 1e-20:
+            break
+        moved = times(direction)
+        length = size / (direction @ moved)
+        x += length * direction
+        rest -= length * moved
+        ahead = nearly_solved(rest)
+        size, last = rest @ ahead, size
+        direction = ahead + size / last * direction
+    return x
+
+
+def fit_weights(held: Sequence[Sequence[int]], labels: np.ndarray, n: np.ndarray, width: int,
                 groups: Sequence[Sequence[int]], ridge: float = RIDGE,
                 swap_penalty: float = SWAP_PENALTY) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton steps, with a price on what identity terms change.
@@ -111,24 +128,45 @@ def fit_weights(held: list[list[int]], labels: np.ndarray, n: np.ndarray, width:
     score (before the logistic curve) and theirs are added to the loss.  They depend only
     on the two terms' weights, so they sum to a quadratic form over those.
     """
-    x = np.zeros((len(held), width + 1))
-    x[:, width] = 1
-    for row, features in enumerate(held):
-        x[row, features] = 1
-    price = np.diag(np.append(np.full(width, ridge), 1e-6))
+    # Only the features held are stored, and each step is solved by conjugate gradients, so
+    # that memory grows with the texts' words and not with rows or features times features.
+    row = np.repeat(np.arange(len(held)), [len(features) for features in held])
+    column = np.concatenate([np.empty(0, np.int64), *held]).astype(np.int64)
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, w[column], len(held)) + w[width]
+
+    def sums(v: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, v[row], width), v.sum())
+
+    terms = np.array(sorted({term for group in groups for term in group}), np.int64)
+    place = {term: i for i, term in enumerate(terms.tolist())}
+    texts, swaps = sums(n), np.zeros((len(terms), len(terms)))
     for group in groups:
-        group = np.array(group)
         for term in group:
-            texts = n @ x[:, term]
-            for other in group[group != term]:
-                squared = np.array([[1, -1], [-1, 1]])
-                price[np.ix_([term, other], [term, other])] += swap_penalty * texts / (len(group) - 1) * squared
+            for other in set(group) - {term}:
+                pair = np.ix_([place[term], place[other]], [place[term], place[other]])
+                swaps[pair] += swap_penalty * texts[term] / (len(group) - 1) * np.array([[1, -1], [-1, 1]])
+    ridges = np.append(np.full(width, ridge), 1e-6)
+
+    def price(w: np.ndarray) -> np.ndarray:
+        result = ridges * w
+        result[terms] += swaps @ w[terms]
+        return result
+
     w = np.zeros(width + 1)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (n * (p - labels)) + price @ w
-        curve = (x * (n * p * (1 - p))[:, None]).T @ x + price + 1e-9 * np.eye(width + 1)
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(scores(w), -30, 30)))
+        weight = n * p * (1 - p)
+        diagonal = sums(weight) + ridges
+        among = np.linalg.inv(swaps + np.diag(diagonal[terms]))
+
+        def nearly_solved(v: np.ndarray) -> np.ndarray:
+            result = v / diagonal
+            result[terms] = among @ v[terms]
+            return result
+
+        step = _solve(lambda v: sums(weight * scores(v)) + price(v), sums(n * (p - labels)) + price(w), nearly_solved)
         w -= step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break
@@ -149,12 +187,12 @@ def fit_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] =
     terms = [w for group in identity_terms for w in group]
     telling = _telling_words(labelled)
     features = sorted({*terms, *telling})
-    rows = _patterns(labelled, features).orderBy(F.xxhash64("held", "label"), "held", "label").limit(fit_rows).collect()
-    if not rows:
+    rows = _patterns(labelled, features).orderBy(F.xxhash64("held", "label"), "held", "label").limit(fit_rows).toArrow()
+    if not len(rows):
         return ToxicityModel({}, -math.inf)
     place = {w: i for i, w in enumerate(features)}
-    weights, bias = fit_weights([r.held for r in rows], np.array([r.label for r in rows], float),
-                                np.array([r.n for r in rows], float), len(features),
+    weights, bias = fit_weights(rows["held"].to_numpy(), rows["label"].to_numpy().astype(float),
+                                rows["n"].to_numpy().astype(float), len(features),
                                 [[place[w] for w in dict.fromkeys(group)] for group in identity_terms])
     return ToxicityModel({w: float(v) for w, v in zip(features, weights) if abs(v) > 1e-9}, bias)
 

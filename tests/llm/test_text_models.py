@@ -99,3 +99,11 @@ def test_toxicity(spark, odd_docs, sf001):
     assert fit_toxicity(spark.createDataFrame([], "text string, label int")).score("moron") == 0
     held = document_toxicity(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     assert np.mean([r.predicted == r.toxic for r in held.collect()]) > 0.85
+
+
+def test_rare_insults_are_learnt(spark):
+    # Insults made up for the test: 300 of them, each in one of 300 toxic texts.
+    insults = ["zz" + "".join(chr(97 + int(digit)) for digit in str(i)) for i in range(300)]
+    texts = [(f"it is {word} now", 1) for word in insults for _ in range(35)] + [("it is now", 0)] * 21_000
+    model = fit_toxicity(spark.createDataFrame(texts, "text string, label int"))
+    assert all(model.score(f"so {word}") > 0.5 for word in insults) and model.score("it is now") < 0.5
