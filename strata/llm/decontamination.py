@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -83,6 +84,18 @@ class PassageIndex:
         values = (fingerprint >> self.shifts) & self.masks
         return [(length, block, value) for block, value in enumerate(values.tolist())]
 
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Word numbers.  Words that no item has are numbered by a hash, from 2^63: runs of them
+        need different codes, since the signs of equal ones add up in a fingerprint."""
+        at = pc.index_in(words, self.vocabulary)
+        numbers = pc.fill_null(at, 0).to_numpy(zero_copy_only=False).astype(np.uint64)
+        other = at.is_null()
+        coded = words.filter(other).dictionary_encode()
+        if len(coded):
+            hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), object), categorize=False)
+            numbers[other.to_numpy(zero_copy_only=False)] = (hashes | np.uint64(1 << 63))[coded.indices.to_numpy()]
+        return numbers
+
     def hits(self, codes: np.ndarray) -> np.ndarray:
         """Which codes are shingles of some item."""
         at = np.searchsorted(self.known, codes)
@@ -91,7 +104,7 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item_id, similarity, first word, words) for each item that a text holds."""
         words, rows = words_of(texts)
-        ids = pc.fill_null(pc.index_in(words, self.vocabulary), -1).to_numpy(zero_copy_only=False)
+        ids = self._numbers(words)
         codes = _shingle_codes(ids)
         inside = rows[:len(codes)] == rows[len(rows) - len(codes):]
         hits = inside & self.hits(codes)

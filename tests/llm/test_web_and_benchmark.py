@@ -1,8 +1,9 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from strata.llm.blocklist import FilterCascade, url_verdicts
-from strata.llm.decontamination import benchmark_passages, without_benchmark_passages
+from strata.llm.decontamination import PassageIndex, benchmark_passages, without_benchmark_passages
 from strata.llm.pages import layout_templates, main_text, page_texts, read_page
 
 ITEM = " ".join(f"w{i}" for i in range(40))
@@ -25,6 +26,14 @@ def test_passages_are_found_and_clean_texts_left(spark, make_docs, odd_docs, mon
     assert benchmark_passages(odd_docs, items).count() == benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_long_items_are_found_amid_unknown_words():
+    items = [[f"w{item}x{i}" for i in range(400)] for item in range(20)]
+    around = " ".join(f"other{i}" for i in range(500))
+    texts = pa.array([f"{around} {' '.join(item[:365])} {around}" for item in items])
+    found = PassageIndex([(i, " ".join(item)) for i, item in enumerate(items)]).search(texts)
+    assert [(row, item) for row, item, *_ in found] == [(i, i) for i in range(20)]
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     keys = spark.range(5000).selectExpr("cast(id as string) as key", "id % 7 = 0 as listed")
     cascade = FilterCascade(keys)
