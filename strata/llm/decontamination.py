@@ -117,8 +117,9 @@ class PassageIndex:
     def _best(self, codes: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """item_id -> (similarity, first word, words) of its best window in one document.
 
-        Windows have the size of an item.  One that is similar enough shares at least
-        that part of its shingles with the item, so windows with fewer hits are passed over.
+        Windows have the size of an item, or that of the document if the item is longer.  One
+        that is similar enough shares at least that part of the item's shingles, so windows
+        with fewer hits are passed over.
         """
         found: dict[int, tuple[float, int, int]] = {}
         hit_sums = np.concatenate(([0], np.cumsum(hits)))
@@ -126,18 +127,19 @@ class PassageIndex:
         first, last = max(0, lit[0] - self.lengths[-1]), lit[-1] + self.lengths[-1]
         sums = np.concatenate((np.zeros((1, BITS), np.int32), np.cumsum(_signs(codes[first:last]), axis=0, dtype=np.int32)))
         for length in self.lengths:
-            starts = np.flatnonzero(hit_sums[length:] - hit_sums[:-length] >= SIMILARITY * length)
+            size = min(length, len(codes))
+            starts = np.flatnonzero(hit_sums[size:] - hit_sums[:-size] >= SIMILARITY * length)
             if not len(starts):
                 continue
-            prints = _fingerprints(sums[starts - first + length] - sums[starts - first])
+            prints = _fingerprints(sums[starts - first + size] - sums[starts - first])
             for start, fingerprint in zip(starts.tolist(), prints):
                 near = {i for key in self._keys(length, fingerprint) for i in self.blocks.get(key, ())}
                 for i in near:
                     item_id, item, item_print = self.items[i]
                     if int(fingerprint ^ item_print).bit_count() <= RADIUS:
-                        alike = weighted_similarity(codes[start:start + length], item)
+                        alike = weighted_similarity(codes[start:start + size], item)
                         if alike >= SIMILARITY and alike > found.get(item_id, (0,))[0]:
-                            found[item_id] = (alike, start, length + SHINGLE_WORDS - 1)
+                            found[item_id] = (alike, start, size + SHINGLE_WORDS - 1)
         return found
 
 
@@ -165,8 +167,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """Every benchmark item that a document holds: (``key``, item_id, similarity, first_word,
     n_words), the place being that of the best window, in words from 0.
 
-    Windows of an item's length are compared with it by SimHash and then exactly: they
-    match at a similarity of 0.8 or more, over runs of five words with A-Z in lower case.
+    Windows of an item's length, or the whole of a shorter document, are compared with it by
+    SimHash and then exactly: they match at a similarity of 0.8 or more, over runs of five words with A-Z in lower case.
     All words of all documents are searched.  An item of fewer than five words has no
     such run and is never found; null and empty texts on either side match nothing; rows
     without an item id are left out; repeated rows are searched and returned each.

@@ -34,6 +34,13 @@ def test_long_items_are_found_amid_unknown_words():
     assert [(row, item) for row, item, *_ in found] == [(i, i) for i in range(20)]
 
 
+def test_documents_shorter_than_an_item_are_compared_whole():
+    words = ITEM.split()
+    texts = pa.array([" ".join(words[:36]), " ".join(words[4:]), " ".join(words[:30])])
+    found = list(PassageIndex([(1, ITEM)]).search(texts))
+    assert found == [(0, 1, pytest.approx(32 / 36), 0, 36), (1, 1, pytest.approx(32 / 36), 0, 36)]
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     keys = spark.range(5000).selectExpr("cast(id as string) as key", "id % 7 = 0 as listed")
     cascade = FilterCascade(keys)
