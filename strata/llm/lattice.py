@@ -116,8 +116,8 @@ class PieceLattice:
     def log_probabilities(self, words: pa.Array, models: Sequence[int] = (0,),
                           refit: np.ndarray | None = None) -> np.ndarray:
         """Natural log of the summed probability of all cuts of each word: a row for each
-        of the distributions ``models``."""
-        result = np.zeros((len(models), len(words)))
+        of the distributions ``models``.  The empty word has no cut, so its probability is 0."""
+        result = np.full((len(models), len(words)), -np.inf)
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
         letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le", "replace"), np.uint32)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
@@ -213,12 +213,14 @@ class WordScores:
 
     def smoothed(self, domain: int) -> Column:
         """log10 probability in one domain: its discounted counts, backed by those of all
-        domains and by its lattice.  In log space where only the lattice knows the word."""
+        domains and by its lattice.  In log space where only the lattice knows the word.  The
+        end of a text is scored by counts alone; without any, it is as likely as a word."""
+        if not self.tokens:
+            return (F.when(F.col("word") == "", 0.0).otherwise(F.col(f"lattice{domain}")) - math.log(2)) / math.log(10)
         tokens, count = self.domain_tokens[domain], self.counts[domain]
         free = DISCOUNT * self.domain_types[domain] / tokens if tokens else 1.0
-        wider = WIDER if self.tokens else 0.0
-        counted = F.greatest(count - DISCOUNT, F.lit(0.0)) / max(tokens, 1) + self.all * (free * wider / max(self.tokens, 1))
-        cuts = F.col(f"lattice{domain}") + math.log(free * (1 - wider))
+        counted = F.greatest(count - DISCOUNT, F.lit(0.0)) / max(tokens, 1) + self.all * (free * WIDER / self.tokens)
+        cuts = F.col(f"lattice{domain}") + math.log(free * (1 - WIDER))
         return F.when(self.all > 0, F.log(counted + F.exp(cuts))).otherwise(cuts) / math.log(10)
 
 

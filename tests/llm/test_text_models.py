@@ -44,6 +44,16 @@ def test_likelihood_counts_and_prefers_seen_words(make_docs, odd_docs, lattice):
     assert text_likelihood(odd_docs.limit(0), lattice, F.lit(True)).count() == 0
 
 
+def test_end_of_text_takes_no_lattice_mass(make_docs, lattice):
+    docs = make_docs(["ab ba ab", "ab ba", None])
+    score = {r.doc_id: r.score for r in text_likelihood(docs, lattice, F.col("doc_id") < 2).collect()}[2]
+    # Two ends among seven tokens of three types; all learnt texts are of one language.
+    end = (2 - 0.75 + 2 * 0.05 * 0.75 * 3 / 7) / 7
+    assert score == pytest.approx(math.log10(end) + math.log10(8 / 9))
+    unlearnt = text_likelihood(docs, lattice, F.lit(False)).where("doc_id = 2").first()
+    assert unlearnt.score == pytest.approx(math.log10(1 / 2) + math.log10(1 / 1))
+
+
 def test_languages(spark, odd_docs, sf0001):
     rows = document_languages(spark, sf0001).join(
         spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
