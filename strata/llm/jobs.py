@@ -14,6 +14,7 @@ from strata.llm.lattice import PieceLattice, text_likelihood
 from strata.llm.mixing import mix_table
 from strata.llm.pages import page_texts
 from strata.llm.quality import quality
+from strata.llm.repeats import without_repeats
 from strata.llm.sharding import shard_table
 from strata.llm.simhash import near_duplicates
 from strata.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
@@ -58,6 +59,15 @@ def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFra
     return benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones: words, removed words and
+    the SHA-256 of the kept text."""
+    kept = without_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda n, r: n + r["words"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"),
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "repeats")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of weighted sources takes of every document."""
     return mix_table(read_table(spark, tables_dir, "documents"))
