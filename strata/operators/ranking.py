@@ -3,14 +3,15 @@
 ``F.percentile`` keeps every value of a group in one aggregation buffer, and a
 ``row_number`` window over a group sorts the whole group in one task; with one
 group holding a third of the rows neither survives at scale.  Here ranks are
-built in three bounded steps instead:
+built in bounded steps instead:
 
 1. equal values are collapsed into (value, count) rows, combined map-side;
-2. each group's distinct values are cut into buckets at approximate quantiles
-   (a bounded sketch), and bucket totals give each bucket its starting rank;
-3. a window within each (group, bucket) adds the running count.
+2. a group with more distinct values than one task should sort is cut into ranges at
+   approximate quantiles; the more values, the more ranges;
+3. a window within each (group, range) adds the running count, and range totals give
+   each range its starting rank.
 
-A hot group is thus spread over many buckets, and a hot value is a single row.
+A hot group is thus spread over many ranges, and a hot value is a single row.
 """
 
 from __future__ import annotations
@@ -24,17 +25,37 @@ from pyspark.sql.window import Window
 
 from strata.functions.columns import col
 from strata.operators.relational import join_null_safe
+from strata.session import materialize
 
-DEFAULT_BUCKETS = 32
-_SKETCH_ACCURACY = 10_000
+# Distinct values that one task sorts, about.
+RANGE_VALUES = 1_000_000
 
 
 def _group_cols(groups: Sequence[str]) -> list[Column]:
     return [col(g) for g in groups]
 
 
+def _in_ranges(counted: DataFrame, groups: Sequence[str], range_values: int) -> DataFrame:
+    """Add ``_range``: 0, 1, 2, ... in the order of ``_value`` within each group, each with about
+    ``range_values`` distinct values."""
+    g = _group_cols(groups)
+    sizes = counted.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.agg(F.max("_size")).first()[0] or 0
+    ranges = math.ceil(largest / range_values)
+    if ranges <= 1:
+        return counted.withColumn("_range", F.lit(0))
+    # Only large groups are cut: at most one for each ``range_values`` rows.
+    keyed, keys = (counted, list(groups)) if groups else (counted.withColumn("_all", F.lit(0)), ["_all"])
+    cuts = F.percentile_approx("_value", [i / ranges for i in range(1, ranges)], max(10_000, 10 * ranges))
+    bounds = (keyed.groupBy(*_group_cols(keys)).agg(F.count(F.lit(1)).alias("_size"), cuts.alias("_cuts"))
+              .where(F.col("_size") > range_values).drop("_size"))
+    located = join_null_safe(keyed, bounds, keys, "left").withColumn(
+        "_range", F.coalesce(F.size(F.filter("_cuts", lambda b: b < F.col("_value"))), F.lit(0)))
+    return located.select(*g, "_value", "_count", F.greatest("_range", F.lit(0)).alias("_range"))
+
+
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  range_values: int | None = None) -> DataFrame:
     """Distinct non-null values per group with their ranks.
 
     Returns the group columns, ``value``, ``_count`` (rows holding the value, or the
@@ -45,35 +66,23 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     groups = list(groups)
     g = _group_cols(groups)
     w = F.count(F.lit(1)) if weight is None else F.sum(col(weight))
-    counted = (df.where(col(value).isNotNull()).groupBy(*g, col(value).alias("_value"))
-               .agg(w.cast("long").alias("_count")))
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx("_value", probs, _SKETCH_ACCURACY).alias("_bounds")
-    if groups:
-        located = join_null_safe(counted, counted.groupBy(*g).agg(sketch), groups).select(
-            *g, "_value", "_count",
-            F.size(F.filter("_bounds", lambda b: b < F.col("_value"))).alias("_bucket"))
-    else:
-        # One group: its bucket bounds (at most ``buckets`` values) become a literal.
-        cut = counted.agg(sketch).first()[0] or []
-        bucket = (F.size(F.filter(F.array(*[F.lit(b) for b in cut]), lambda b: b < F.col("_value")))
-                  if cut else F.lit(0))
-        located = counted.select("_value", "_count", bucket.alias("_bucket"))
-    totals = located.groupBy(*g, "_bucket").agg(F.sum("_count").alias("_bucket_count"))
-    by_group = Window.partitionBy(*g).orderBy("_bucket")
+    counted = materialize(df.where(col(value).isNotNull()).groupBy(*g, col(value).alias("_value"))
+                          .agg(w.cast("long").alias("_count")))
+    located = _in_ranges(counted, groups, range_values or RANGE_VALUES)
+    totals = located.groupBy(*g, "_range").agg(F.sum("_count").alias("_range_count"))
+    by_group = Window.partitionBy(*g).orderBy("_range")
     offsets = totals.select(
-        *g, "_bucket",
-        F.coalesce(F.sum("_bucket_count").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
+        *g, "_range",
+        F.coalesce(F.sum("_range_count").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.sum("_bucket_count").over(Window.partitionBy(*g)).alias("_n"))
-    within = Window.partitionBy(*g, "_bucket").orderBy("_value")
-    ranked = join_null_safe(located, offsets, groups + ["_bucket"]).select(
+        F.sum("_range_count").over(Window.partitionBy(*g)).alias("_n"))
+    within = Window.partitionBy(*g, "_range").orderBy("_value")
+    return join_null_safe(located, offsets, groups + ["_range"]).select(
         *g, F.col("_value").alias(value), "_count",
         (F.col("_offset") + F.coalesce(
             F.sum("_count").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          ).alias("_start"),
         "_n")
-    return ranked
 
 
 def _prepared(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
@@ -82,7 +91,7 @@ def _prepared(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    range_values: int | None = None) -> DataFrame:
     """Quantiles linearly interpolated at position (n - 1)·p over the n non-null values
     of each group, as pandas, NumPy and DuckDB's ``quantile_cont`` compute them.
 
@@ -91,13 +100,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     """
     groups = list(groups)
     base = _prepared(df, value, groups)
-    return _bucketed_quantiles(base, "_x", probs, groups, buckets)
+    return _quantiles_of(ranked_values(base, "_x", groups, range_values=range_values), probs, groups)
 
 
-def _bucketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str],
-                        buckets: int) -> DataFrame:
+def _quantiles_of(ranked: DataFrame, probs: Sequence[float], groups: Sequence[str]) -> DataFrame:
+    """Quantiles from the ranks of the values ``_x``."""
     g = _group_cols(groups)
-    ranked = ranked_values(df, value, groups, buckets=buckets).withColumnRenamed(value, "_x")
     targets = F.array(*[F.struct(F.lit(float(p)).alias("p"),
                                  F.floor((F.col("_n") - 1) * F.lit(float(p))).cast("long").alias("lo"),
                                  F.ceil((F.col("_n") - 1) * F.lit(float(p))).cast("long").alias("hi"),
@@ -121,12 +129,11 @@ def _bucketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], group
 
 
 def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                   groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   groups: Sequence[str] = (), range_values: int | None = None) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
     groups = list(groups)
     g = _group_cols(groups)
-    base = _prepared(df, value, groups)
-    q = _bucketed_quantiles(base, "_x", probs, groups, buckets)
+    q = exact_quantiles(df, value, probs, groups, range_values)
     return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n)
                                for p, n in zip(probs, names)])
 

@@ -201,6 +201,21 @@ def compare_groups_by(df: DataFrame, value: str, flag: Column, key: str | None =
                        p.alias("p_value"), F.coalesce(p < alpha, F.lit(False)).alias("reject"))
 
 
+def false_discovery(tests: DataFrame, p_value: str = "p_value", adjusted: str = "adjusted_p") -> DataFrame:
+    """Add the Benjamini-Hochberg adjustment of the p-values of many tests, one row for each.  Rejecting
+    where it lies below a level keeps the expected share of false finds below that level.  Rows
+    without a p-value are no tests and get null.
+
+    Equal p-values are one row while they are ranked; the ranks are built in bounded ranges."""
+    ranked = ranked_values(tests, p_value)
+    raised = ranked.select(F.col(p_value).alias("_p"), F.least(
+        F.lit(1.0), F.col("_n") * F.col(p_value) / (F.col("_start") + F.col("_count"))).alias("_raised"))
+    # The smallest over all p-values from here on; there are as many rows as distinct p-values.
+    onwards = Window.orderBy("_p").rowsBetween(0, Window.unboundedFollowing)
+    lowest = raised.select("_p", F.greatest("_p", F.min("_raised").over(onwards)).alias(adjusted))
+    return tests.join(lowest, col(p_value) == F.col("_p"), "left").drop("_p")
+
+
 def _one_row_join(*frames: DataFrame) -> DataFrame:
     """Side by side, frames that each hold exactly one row (ungrouped aggregates)."""
     out = frames[0].withColumn("_one", F.lit(1))

@@ -9,7 +9,7 @@ from strata.operators.cluster import kmeans_elbow, kmeans_fit, nearest_centroid
 from strata.operators.distributions import scatter_grid
 from strata.operators.stat_tests import anova_oneway
 from strata.plans.property import clean_impute_splits
-from strata.session import materialize
+from strata.session import keep_table, kept_table, materialize
 
 GEO_FEATURES = ("longitude", "latitude")
 GEO_K = 4
@@ -28,12 +28,21 @@ def geo_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geo_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four geographic clusters, numbered by ascending centroid longitude."""
+    """Four geographic clusters, numbered by ascending centroid longitude.  The centroids are kept as
+    table ``geo_centroids``, so that ``label_places`` can label other rows."""
     df = _cleaned(spark, tables_dir)
     model = kmeans_fit(df, GEO_FEATURES, GEO_K, seed=SEED)
+    keep_table(spark.createDataFrame([(j, float(x), float(y)) for j, (x, y) in enumerate(model.centroids)],
+                                     "cluster int, longitude double, latitude double"), "geo_centroids")
     return model.assign(df.select("parcelid", *GEO_FEATURES))
 
 
+def label_places(df: DataFrame) -> DataFrame:
+    """``df`` (with longitude and latitude) with the cluster of the centroids fitted last."""
+    centroids = kept_table(df.sparkSession, "geo_centroids").orderBy("cluster").collect()
+    return df.withColumn("cluster", nearest_centroid(GEO_FEATURES, [r[1:] for r in centroids]))
+
+
 def geo_cluster_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-way ANOVA of log error across the four geographic clusters."""
     df = _cleaned(spark, tables_dir)

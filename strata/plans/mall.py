@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col
-from strata.operators.cluster import kmeans_fit, kmeans_fixed_start
+from strata.operators.cluster import fit_many, kmeans_fit, kmeans_fixed_start, silhouettes
 from strata.operators.features import fit_minmax, fit_one_hot, minmax_scale_splits
 from strata.operators.outliers import detect_outliers, iqr_fences, remove_outliers_sequential
 from strata.operators.split import three_way_split
-from strata.session import storage_root
+from strata.session import materialize, storage_root
 from strata.sources.cache import cached_source
 from strata.sources.tables import read_table, register_tables
 
@@ -19,6 +19,7 @@ SEGMENT_FEATURES = ("annual_income", "spending_score")
 # Starting centroids (annual_income, spending_score) of the fixed-start run, clusters 0 to 4.
 FIXED_START = ((20.0, 20.0), (20.0, 80.0), (55.0, 50.0), (90.0, 20.0), (90.0, 80.0))
 FIXED_STEPS = 10
+SEGMENT_COUNTS = range(2, 11)
 SPLIT_SEED = 123
 SEED = 0
 ALL_CUSTOMERS = "SELECT customer_id, gender, age, annual_income, spending_score FROM mall_customers"
@@ -105,6 +106,22 @@ def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg((gender == "female").cast("int")).alias("female_share"))
 
 
+def segment_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many income-and-spending segments there really are: two to ten clusters of the trimmed
+    customers compared by mean silhouette, one row per cluster."""
+    df = materialize(trimmed(spark, tables_dir).select(*SEGMENT_FEATURES))
+    distinct = df.dropna().distinct().limit(max(SEGMENT_COUNTS)).count()
+    models = fit_many(df, SEGMENT_FEATURES, [(k, SEED) for k in SEGMENT_COUNTS if k <= distinct])
+    scored = list(zip(models, silhouettes(df, models)))
+    # Silhouettes that differ by rounding only are ties, and the smallest count wins them.
+    highest = max((score for _, (score, _) in scored), default=0.0)
+    best = next((len(model.centroids) for model, (score, _) in scored if score >= highest - 1e-12), None)
+    rows = [(len(model.centroids), j, *map(float, centre), sizes[j], score, len(model.centroids) == best)
+            for model, (score, sizes) in scored for j, centre in enumerate(model.centroids)]
+    return spark.createDataFrame(rows, "k int, cluster int, income_center double, score_center double, rows bigint, "
+                                       "silhouette double, chosen boolean")
+
+
 def fixed_start_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten Lloyd steps from fixed centroids: final centroids, rows and SSE per cluster."""
     result, per_cluster = kmeans_fixed_start(customers(spark, tables_dir), SEGMENT_FEATURES, FIXED_START,

@@ -113,6 +113,14 @@ def zip_vs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "t", "df", "p_value", F.coalesce(F.col("p_value") < ALPHA, F.lit(False)).alias("significant"))
 
 
+def zip_false_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zips whose log error truly differs from the overall mean when all of them are tested at once:
+    the expected share of false finds stays below 5%."""
+    tests = stat_tests.false_discovery(materialize(zip_vs_overall(spark, tables_dir)))
+    return tests.select("regionidzip", "n", "zip_mean", "overall_mean", "p_value", "adjusted_p",
+                        F.coalesce(F.col("adjusted_p") < ALPHA, F.lit(False)).alias("differs"))
+
+
 ZIP_MIN_SALES = 30
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,10 @@ from strata.functions.columns import col
 from strata.operators.ranking import approx_quantile_table, exact_quantiles, quantile_table
 from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key, skew_join
 from strata.plans.property import properties, transactions
-from strata.session import materialize, run_folder
+from strata.session import keep_table, materialize, run_folder
 from strata.sources.versioned import (DEFAULT_BUCKETS, bucket_count, current_version, is_complete, read_version,
                                       touched_buckets, write_version)
 
-log = logging.getLogger(__name__)
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # The quality checks, in report order.
@@ -111,10 +108,10 @@ def resale_summary(repeats: DataFrame) -> DataFrame:
 
 def resale_logerror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log error of repeat sales against the first sale of the same parcel, to see whether
-    re-sold homes are valued differently; the summary over homes is logged."""
+    re-sold homes are valued differently; the summary over homes is kept as table
+    ``resale_summary``."""
     repeats = materialize(resales(transactions(spark, tables_dir)))
-    homes, difference = resale_summary(repeats).first()
-    log.info("%d re-sold homes, mean difference in log error %s", homes, difference)
+    keep_table(resale_summary(repeats), "resale_summary")
     return repeats
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job here relies on: adaptive execution re-plans joins from
 # runtime sizes and splits skewed shuffle partitions; UTC keeps dates stable.
@@ -72,3 +73,18 @@ def materialize(df):
     path = run_folder(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_table(df, name: str) -> str:
+    """Append a small result that outlives the job, such as fitted centroids or error figures, to the
+    table ``kept/<name>`` under the storage root, with the time it was ``saved_at``."""
+    path = f"{storage_root(df.sparkSession)}/kept/{name}"
+    df.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def kept_table(spark: SparkSession, name: str):
+    """The rows that ``keep_table`` saved last under ``name``."""
+    rows = spark.read.parquet(f"{storage_root(spark)}/kept/{name}")
+    latest = rows.agg(F.max("saved_at")).first()[0]
+    return rows.where(F.col("saved_at") == F.lit(latest)).drop("saved_at")

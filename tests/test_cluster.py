@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from strata.operators.cluster import (cluster_vs_label, kmeans_elbow, kmeans_fit, kmeans_fixed_start,
-                                      nearest_centroid)
+                                      nearest_centroid, silhouettes)
 
 
 def _is_local_optimum(points: np.ndarray, centroids: np.ndarray) -> bool:
@@ -77,3 +77,36 @@ def test_large_fit_is_a_local_optimum_whatever_the_partitions(spark):
     assert [c for m in means for c in m[1:]] == pytest.approx([v for c in model.centroids for v in c], rel=1e-9)
     again = kmeans_fit(df.repartition(13, "y"), ["x", "y"], 6, seed=1)
     assert [v for c in again.centroids for v in c] == pytest.approx([v for c in model.centroids for v in c], rel=1e-9)
+
+
+def test_one_extreme_row_does_not_merge_groups(spark):
+    rng = np.random.default_rng(3)
+    groups = [rng.normal(centre, 1, (200, 2)) for centre in ((0, 0), (100, 0), (0, 100), (100, 100))]
+    rows = [tuple(map(float, p)) for p in np.concatenate(groups)] + [(1e11, 1e11)]
+    model = kmeans_fit(spark.createDataFrame(rows, "x double, y double"), ["x", "y"], 5)
+    want = sorted(tuple(g.mean(axis=0)) for g in groups) + [(1e11, 1e11)]
+    assert np.allclose(model.centroids, want)
+
+
+def test_no_cluster_is_empty(spark):
+    df = spark.createDataFrame([(float(i % 6),) for i in range(60)], "x double")
+    for k in range(2, 7):
+        model = kmeans_fit(df, ["x"], k, seed=k)
+        assert model.assign(df).select("cluster").distinct().count() == k
+
+
+def test_silhouettes_equal_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.integers(0, 9, (40, 2)), rng.integers(20, 29, (30, 2)), [[90, 90]]]).astype(float)
+    df = spark.createDataFrame([tuple(map(float, p)) for p in x], "x double, y double")
+    models = [kmeans_fit(df, ["x", "y"], k) for k in (2, 3, 5)]
+    for model, (score, sizes) in zip(models, silhouettes(df, models)):
+        apart = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+        own = ((x[:, None] - np.array(model.centroids)[None]) ** 2).sum(axis=2).argmin(axis=1)
+        assert sizes == np.bincount(own).tolist()
+        each = []
+        for i, c in enumerate(own):
+            a = apart[i, own == c].sum() / max(1, sizes[c] - 1)
+            b = min(apart[i, own == o].mean() for o in set(own) - {c})
+            each.append((b - a) / max(a, b) if sizes[c] > 1 else 0)
+        assert score == pytest.approx(np.mean(each), rel=1e-9)

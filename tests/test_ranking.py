@@ -13,17 +13,17 @@ def _rows(seed=1, n=3000):
     return [(int(i % 4) if i % 9 else 7, float(v) if i % 13 else None) for i, v in enumerate(vals)]
 
 
-@pytest.mark.parametrize("buckets", [256, 16, 1])
-def test_exact_quantiles_match_pandas(spark, buckets):
+@pytest.mark.parametrize("range_values", [3, 100, None])
+def test_exact_quantiles_match_pandas(spark, range_values):
     rows = _rows()
     df = spark.createDataFrame(rows, "g int, x double")
     pdf = pd.DataFrame(rows, columns=["g", "x"])
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, r.p): r.value for r in exact_quantiles(df, "x", probs, ["g"], buckets=buckets).collect()}
+    got = {(r.g, r.p): r.value for r in exact_quantiles(df, "x", probs, ["g"], range_values=range_values).collect()}
     for (g, p), v in got.items():
         assert v == pytest.approx(pdf[pdf.g == g].x.quantile(p), abs=1e-12)
     assert len(got) == pdf.g.nunique() * len(probs)
-    whole = {r.p: r.value for r in exact_quantiles(df, "x", probs, buckets=buckets).collect()}
+    whole = {r.p: r.value for r in exact_quantiles(df, "x", probs, range_values=range_values).collect()}
     for p, v in whole.items():
         assert v == pytest.approx(pdf.x.quantile(p), abs=1e-12)
 
@@ -34,11 +34,11 @@ def test_quartiles_known_answer(spark):
     assert (row.q1, row.q2, row.q3) == (1.75, 2.5, 3.25)
 
 
-@pytest.mark.parametrize("buckets", [256, 16, 1])
-def test_ranked_values_cover_every_rank(spark, buckets):
+@pytest.mark.parametrize("range_values", [3, 100, None])
+def test_ranked_values_cover_every_rank(spark, range_values):
     rows = [(None if v is None else float(v),) for v in [5, 1, 1, 3, 3, 3, 9, None]]
     out = sorted((r.x, r._count, r._start, r._n) for r in
-                 ranked_values(spark.createDataFrame(rows, "x double"), "x", buckets=buckets).collect())
+                 ranked_values(spark.createDataFrame(rows, "x double"), "x", range_values=range_values).collect())
     assert out == [(1.0, 2, 0, 7), (3.0, 3, 2, 7), (5.0, 1, 5, 7), (9.0, 1, 6, 7)]
 
 
@@ -66,8 +66,8 @@ def test_global_rank_is_a_permutation(spark):
     assert by_hash == [r.id for r in df.orderBy("h", "id").collect()]
 
 
-@pytest.mark.parametrize("buckets", [256, 16, 1])
-def test_null_group_gets_its_quantiles(spark, buckets):
+@pytest.mark.parametrize("range_values", [3, 100, None])
+def test_null_group_gets_its_quantiles(spark, range_values):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 5.0)], "g int, x double")
-    got = {r.g: r.m for r in quantile_table(df, "x", [0.5], ["m"], ["g"], buckets=buckets).collect()}
+    got = {r.g: r.m for r in quantile_table(df, "x", [0.5], ["m"], ["g"], range_values=range_values).collect()}
     assert got == {None: 2.0, 1: 5.0}
