@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +22,12 @@ RULES = (
     ("capitals", "10 * n_capitals > 3 * word_chars", 0.01, 0.3),
     ("duplicate_lines", "10 * n_dup_lines > 3 * n_lines", 0.02, 0.2),
     ("word_length", "word_chars not between 3 * n_words and 10 * n_words", 0.01, 0.1),
-    ("prose", "10 * word_chars between 43 * n_words and 68 * n_words and 10 * n_repeat_words < n_words "
-              "and 50 * n_symbols < n_words", 0.8, 0.1),
+    ("plain", "50 * n_symbols < n_words and 10 * n_repeat_words <= 3 * n_words", 0.95, 0.3),
 )
 GOOD_SHARE = 0.8
 # The first guesses weigh as this share of all texts.
 PRIOR = 0.01
-MAX_STEPS, SETTLED = 100, 1e-3
+SETTLED = 1e-6
 
 
 def _windows(words: Column) -> Column:
@@ -79,43 +79,57 @@ class RuleModel:
     on_good: list[float]
     on_bad: list[float]
 
+    def odds(self) -> tuple[float, list[tuple[float, float]]]:
+        """Odds that a text is good before any rule is asked, and by what factor each rule changes them
+        when it votes and when it abstains: its silence on a text tells something too."""
+        return self.good / (1 - self.good), [(a / b, (1 - a) / (1 - b)) for a, b in zip(self.on_good, self.on_bad)]
+
     def posterior(self) -> Column:
-        """Probability that a text with these votes is good.  Rules that abstain say nothing."""
-        odds = F.lit(self.good / (1 - self.good))
-        for (name, *_), on_good, on_bad in zip(RULES, self.on_good, self.on_bad):
-            odds = odds * F.when(F.col(f"vote_{name}"), on_good / on_bad).otherwise(1.0)
+        """Probability that a text with these votes is good."""
+        start, factors = self.odds()
+        odds = F.lit(start)
+        for (name, *_), (votes, abstains) in zip(RULES, factors):
+            odds = odds * F.when(F.col(f"vote_{name}"), votes).otherwise(abstains)
         return odds / (1 + odds)
 
-    def distance(self, other: RuleModel) -> float:
-        mine, theirs = ([m.good, *m.on_good, *m.on_bad] for m in (self, other))
-        return max(abs(a - b) for a, b in zip(mine, theirs))
-
 
-def fit_rules(voted: DataFrame) -> RuleModel:
-    """Estimate how far each rule can be trusted by expectation-maximisation, without labels.
+def estimate(patterns: list[tuple[tuple[bool, ...], int]], start: RuleModel) -> RuleModel:
+    """Estimate from (votes, number of texts) how far each rule can be trusted, by
+    expectation-maximisation without labels.
 
-    Texts with the same votes are one row, so each step reads at most 2 to the power of the
-    number of rules.  A step weighs each row by how likely it is good, and takes from that
-    how often each rule votes on either kind.
+    A step weighs each pattern by how likely it is good, and takes from that how often each
+    rule votes on either kind, until nothing changes.  ``start`` weighs as ``PRIOR`` of all texts.
     """
-    votes = [f"vote_{name}" for name, *_ in RULES]
-    patterns = materialize(voted.groupBy(*votes).agg(F.count("*").alias("n")))
-    total = patterns.agg(F.sum("n")).first()[0] or 0
-    start = RuleModel(GOOD_SHARE, [good for *_, good, _ in RULES], [bad for *_, bad in RULES])
-    model, prior = start, PRIOR * total
-    for _ in range(MAX_STEPS if total else 0):
-        good = F.col("n") * model.posterior()
-        weighed = patterns.select(*votes, good.alias("good"), (F.col("n") - good).alias("bad"))
-        all_good, all_bad, *sums = weighed.agg(F.sum("good"), F.sum("bad"), *[
-            F.sum(F.when(F.col(vote), F.col(kind)).otherwise(0.0)) for kind in ("good", "bad") for vote in votes]).first()
-        on_good = [(n + prior * first) / (all_good + prior) for n, first in zip(sums, start.on_good)]
-        on_bad = [(n + prior * first) / (all_bad + prior) for n, first in zip(sums[len(votes):], start.on_bad)]
-        before, model = model, RuleModel((all_good + prior * GOOD_SHARE) / (total + prior), on_good, on_bad)
-        if model.distance(before) < SETTLED:
-            break
+    total = sum(n for _, n in patterns)
+    prior, model, change = PRIOR * total, start, 1.0
+    while total and change > SETTLED:
+        first, factors = model.odds()
+        sums = {True: [prior * start.good, *(prior * a for a in start.on_good)],
+                False: [prior * (1 - start.good), *(prior * b for b in start.on_bad)]}
+        weights = {True: prior, False: prior}
+        for votes, n in patterns:
+            odds = first * math.prod(f[0] if vote else f[1] for f, vote in zip(factors, votes))
+            for kind, share in ((True, odds / (1 + odds)), (False, 1 / (1 + odds))):
+                weights[kind] += n * share
+                sums[kind][0] += n * share
+                for i, vote in enumerate(votes, 1):
+                    sums[kind][i] += n * share * vote
+        found = RuleModel(sums[True][0] / (total + prior), [v / weights[True] for v in sums[True][1:]],
+                          [v / weights[False] for v in sums[False][1:]])
+        change = max(abs(a - b) for a, b in zip([found.good, *found.on_good, *found.on_bad],
+                                                [model.good, *model.on_good, *model.on_bad]))
+        model = found
     return model
 
 
+def fit_rules(voted: DataFrame) -> RuleModel:
+    """The rules' trustworthiness on these texts.  Texts with the same votes are one row, so what
+    reaches the driver is at most 2 to the power of the number of rules."""
+    votes = [f"vote_{name}" for name, *_ in RULES]
+    patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*votes).count().orderBy(*votes).collect()]
+    return estimate(patterns, RuleModel(GOOD_SHARE, [good for *_, good, _ in RULES], [bad for *_, bad in RULES]))
+
+
 def quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The figures of every text, with quality (the probability that it is good), base_failed
     (under 50 words, or over half of them repeated) and kept.
