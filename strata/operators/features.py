@@ -93,7 +93,7 @@ def minmax_scale_splits(df: DataFrame, columns: Sequence[str], split_col: str =
 
 def normalized_category(column: str):
     """Text compared after trimming white space and ignoring case."""
-    return F.lower(F.trim(col(column)))
+    return F.lower(F.regexp_replace(col(column), r"^\s+|\s+$", ""))
 
 
 @dataclass(frozen=True)

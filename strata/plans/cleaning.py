@@ -15,6 +15,7 @@ from strata.operators.split import feature_target_split, three_way_split
 from strata.plans.property import (CLEAN_SEED, clean_impute_splits, exploration_splits, latest_transactions,
                                    prepared_features, properties)
 from strata.plans.sqltext import clean_select, columns, no_nan
+from strata.session import materialize
 
 # Property measures whose interquartile fences are reported.
 FENCE_COLUMNS = ("calculatedfinishedsquarefeet", "bedroomcnt", "bathroomcnt", "lotsizesquarefeet",
@@ -94,8 +95,8 @@ def unit_count_recoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parcel's latest transaction assigned to train, validate or test (seed 123)."""
-    return three_way_split(latest_transactions(spark, tables_dir), ["parcelid"], seed=CLEAN_SEED).select(
-        "parcelid", "split")
+    parcels = materialize(latest_transactions(spark, tables_dir).select("parcelid"))
+    return three_way_split(parcels, ["parcelid"], seed=CLEAN_SEED)
 
 
 def latest_feature_target(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

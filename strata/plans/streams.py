@@ -12,7 +12,7 @@ def stream_latest_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the latest-per-parcel stream over the transaction files of ``tables_dir``
     into a new target table and return that table."""
     folder = run_folder(spark, "latest_stream")
-    # The pattern matches the table as one file and as a folder of part files.
-    run_latest_stream(spark, f"{tables_dir.rstrip('/')}/predictions_2017*.parquet", f"{folder}/target",
+    # A pattern, though for one name only, lets the table be one file as well as a folder of part files.
+    run_latest_stream(spark, f"{tables_dir.rstrip('/')}/predictions_2017.parque[t]", f"{folder}/target",
                       f"{folder}/checkpoint")
     return latest_table(spark, f"{folder}/target")

@@ -1,4 +1,4 @@
-"""Jobs on the raw transaction feed: quality checks, quantiles, ordering, upserts."""
+"""Jobs on the raw transaction feed: quality checks, quantiles, ordering, repeat sales."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from strata.operators.ranking import approx_quantile_table, exact_quantiles, qua
 from strata.operators.relational import broadcast_if_small, head, join_null_safe, latest_per_key, skew_join
 from strata.plans.property import properties, transactions
 from strata.session import keep_table, materialize, run_folder
-from strata.sources.versioned import (DEFAULT_BUCKETS, bucket_count, current_version, is_complete, read_version,
-                                      touched_buckets, write_version)
 
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -155,31 +153,3 @@ def quality_report(spark: SparkSession, tables_dir: str, quarantine: str | None
     return (names.join(counts, "check", "left")
             .select("check", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "_pos")
             .orderBy("_pos").drop("_pos"))
-
-
-def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys=("parcelid",),
-                 order_col: str = "transactiondate", version: int | None = None,
-                 buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert ``batch`` into the latest-row-per-key ``table``: afterwards the table
-    holds, per key, the latest row over its old contents and the batch (a missing
-    date counting as latest; ties broken by the whole row).  Applying the same batch
-    again yields the same rows.
-
-    Only the key buckets the batch falls into are read and rewritten; the others
-    carry over from the previous version.  With ``version`` given, the merge builds
-    on the newest version below it and is skipped when that version is already
-    committed, so a replayed micro-batch is applied once.  A new table gets ``buckets``
-    buckets; an existing one keeps its own number.  Returns the version now current."""
-    keys = list(keys)
-    if version is not None and is_complete(spark, table, version):
-        return version
-    current = current_version(spark, table, before=version)
-    target = version if version is not None else (0 if current is None else current + 1)
-    if current is None:
-        write_version(latest_per_key(batch, keys, order_col), table, target, keys, buckets=buckets)
-        return target
-    touched = touched_buckets(batch, keys, bucket_count(spark, table, current))
-    old = read_version(spark, table, current, buckets=touched)
-    merged = latest_per_key(old.unionByName(batch.select(*old.columns)), keys, order_col)
-    write_version(merged, table, target, keys, base=current, replace=touched)
-    return target

@@ -9,7 +9,6 @@ from strata.sources.cache import cached_source, cache_refresh
 from strata.sources.files import csv_sink, csv_source
 from strata.sources.sql import sql_source
 from strata.sources.tables import register_tables
-from strata.sources.versioned import complete_versions, read_version, write_version
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -51,28 +50,21 @@ def test_incomplete_copy_is_not_read(spark):
     assert cached_source(spark, location, "db", "q", lambda: spark.createDataFrame([(1,)], "v int")).first().v == 1
 
 
-def test_versioned_table_rewrites_only_touched_buckets(spark):
-    from strata.sources.versioned import bucket_of, touched_buckets
-
-    table = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/t"
-    assert complete_versions(spark, table) == []
-    base = spark.createDataFrame([(k, f"v{k}") for k in range(40)], "k long, v string")
-    assert write_version(base, table, 0, ["k"], buckets=8)
-    assert not write_version(base, table, 0, ["k"], buckets=8)
-    change = spark.createDataFrame([(3, "new")], "k long, v string")
-    touched = touched_buckets(change, ["k"], buckets=8)
-    assert len(touched) == 1
-    old = read_version(spark, table, 0, buckets=touched)
-    assert {r.k for r in old.collect()} == {r.k for r in base.where(bucket_of(["k"], 8) == touched[0]).collect()}
-    updated = old.where("k != 3").unionByName(change)
-    write_version(updated, table, 1, ["k"], base=0, replace=touched, buckets=8)
-    assert complete_versions(spark, table) == [0, 1]
-    now = {r.k: r.v for r in read_version(spark, table).collect()}
-    assert len(now) == 40 and now[3] == "new" and now[4] == "v4"
-    assert {r.k: r.v for r in read_version(spark, table, 0).collect()}[3] == "v3"
-    empty = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/e"
-    write_version(base.limit(0), empty, 0, ["k"])
-    assert read_version(spark, empty).count() == 0 and read_version(spark, empty).columns == ["k", "v"]
+def test_replayed_and_losing_rows_are_not_stored(spark, tmp_path):
+    from strata.sources.latest import merge_latest, read_latest
+
+    table = str(tmp_path / "table")
+    schema = "k long, day int, v string"
+
+    def merge(*rows):
+        merge_latest(table, spark.createDataFrame(rows, schema), ["k"], "day", buckets=4)
+        return spark.read.parquet(table).count()
+
+    assert merge((1, 5, "a"), (2, 5, "b"), (2, 5, "b"), (None, 1, "n")) == 3
+    assert merge((1, 5, "a"), (2, 5, "b"), (None, 1, "n")) == 3
+    assert merge((1, 4, "late"), (2, 6, "won"), (3, None, None)) == 5
+    now = read_latest(spark, table, spark.createDataFrame([], schema).schema, ["k"], "day").collect()
+    assert sorted(map(tuple, now), key=str) == [(1, 5, "a"), (2, 6, "won"), (3, None, None), (None, 1, "n")]
 
 
 def test_sql_source_reads_catalog_tables(spark, sf0001):
@@ -93,15 +85,15 @@ def test_csv_keeps_texts_that_look_like_null(spark):
 @pytest.mark.parametrize("buckets", [8, 64, 256])
 def test_upserts_equal_the_latest_of_all_rows(spark, sf0001, buckets):
     from strata.operators.relational import latest_per_key
-    from strata.plans.transactions import merge_latest
+    from strata.sources.latest import merge_latest, read_latest
     from strata.sources.tables import read_table
 
     sales = read_table(spark, sf0001, "predictions_2017")
     table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp") + "/target"
     for part in range(3):
-        merge_latest(spark, table, sales.where(sales["id"] % 3 == part), buckets=buckets)
+        merge_latest(table, sales.where(sales["id"] % 3 == part), ["parcelid"], "transactiondate", buckets)
     want = latest_per_key(sales, ["parcelid"], "transactiondate")
-    got = read_version(spark, table).select(*want.columns)
+    got = read_latest(spark, table, sales.schema, ["parcelid"], "transactiondate").select(*want.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 

@@ -45,3 +45,26 @@ def test_hash_split_is_stable_and_near_proportions(spark):
     assert a == b
     share = {s: sum(1 for v in a.values() if v == s) / 20000 for s in ("train", "validate", "test")}
     assert abs(share["test"] - 0.2) < 0.02 and abs(share["validate"] - 0.24) < 0.02
+
+
+@pytest.mark.parametrize("counted", [50_000, 1])
+def test_members_are_the_first_by_hash(spark, monkeypatch, counted):
+    import hashlib
+
+    monkeypatch.setattr("strata.operators.split.COUNTED_HASHES", counted)
+    monkeypatch.setattr("strata.operators.split.PREFIX_DIGITS", 1)
+    got = {r.key: r.split for r in three_way_split(spark.range(500).toDF("key"), ["key"], seed=7).collect()}
+    order = sorted(range(500), key=lambda k: hashlib.md5(f"7:{k}".encode()).hexdigest())
+    assert [got[k] for k in order] == ["test"] * 100 + ["validate"] * 120 + ["train"] * 280
+
+
+def test_rows_stay_where_they_are(spark):
+    df = three_way_split(spark.range(300).toDF("key"), ["key"])
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n, copies", [(0, 0), (1, 0), (10, 90), (3, 1000)])
+def test_a_key_with_most_rows_keeps_sizes_exact(spark, n, copies):
+    df = spark.createDataFrame([(i,) for i in range(n)] + [(0,)] * copies, "key long")
+    found = {r.split: r["count"] for r in three_way_split(df, ["key"]).groupBy("split").count().collect()}
+    assert [found.get(s, 0) for s in ("train", "validate", "test")] == list(split_sizes(n + copies))

@@ -60,5 +60,8 @@ def test_stream_reads_a_table_file_or_folder(spark, sf0001):
     sales.repartition(3).write.parquet(f"{base}/predictions_2017.parquet")
     assert len(list(pathlib.Path(base).glob("*/*.parquet"))) == 3
     parcels = sales.select("parcelid").distinct().count()
+    # A table whose name begins the same way is another table.
+    sales.selectExpr("id", "-parcelid as parcelid", "logerror", "transactiondate").write.parquet(
+        f"{base}/predictions_2017_old.parquet")
     assert stream_latest_transactions(spark, base).count() == parcels
     assert stream_latest_transactions(spark, sf0001).count() == parcels
