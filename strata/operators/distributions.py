@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import clean_value, col, numeric_columns
-from strata.operators.ranking import quantile_table
+from strata.operators.ranking import values_and_quantiles
+from strata.operators.relational import broadcast_if_small
+from strata.session import materialize
 
 
 def _edge(lo: Column, width: Column, i: Column) -> Column:
@@ -33,15 +35,16 @@ def _bin_index(x: Column, lo: Column, width: Column, bins: Column) -> Column:
     return F.coalesce(down, up, guess)
 
 
-def _binned(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
-    """Count ``values`` (key columns and ``value``) into the bins described by ``ranges``
-    (key columns, ``_lo``, ``_hi``, ``_bins``), empty bins included."""
+def _binned(values: DataFrame, keys: Sequence[str], ranges: DataFrame, times: Column | None = None) -> DataFrame:
+    """Count ``values`` (key columns and ``value``, each row ``times`` or once) into the bins described by
+    ``ranges`` (key columns, ``_lo``, ``_hi``, ``_bins``), empty bins included."""
     keys = list(keys)
     width = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
     counts = (values.join(ranges, keys)
               .select(*[col(k) for k in keys],
-                      _bin_index(F.col("value"), F.col("_lo"), width, F.col("_bins")).alias("bin"))
-              .groupBy(*[col(k) for k in keys], "bin").agg(F.count(F.lit(1)).alias("count")))
+                      _bin_index(F.col("value"), F.col("_lo"), width, F.col("_bins")).alias("bin"),
+                      (F.lit(1) if times is None else times).alias("_times"))
+              .groupBy(*[col(k) for k in keys], "bin").agg(F.sum("_times").alias("count")))
     grid = ranges.select(*[col(k) for k in keys], "_lo", "_hi", "_bins",
                          F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
@@ -83,11 +86,9 @@ def histogram_auto(df: DataFrame, value: str, group: str | None = None) -> DataF
     if group is None:
         out = histogram_auto(df.withColumn("_all", F.lit(1)), value, "_all")
         return out.drop("_all")
-    clean = df.where(col(value).isNotNull() & col(group).isNotNull()).select(
-        col(group).alias(group), col(value).cast("double").alias("value"))
-    q = quantile_table(clean, "value", [0.25, 0.75], ["_q1", "_q3"], [group])
-    stats = clean.groupBy(col(group)).agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_a"),
-                                         F.max("value").alias("_b")).join(q, group)
+    values, q = values_and_quantiles(df.where(col(group).isNotNull()), value, [0.25, 0.75], ["_q1", "_q3"], [group])
+    stats = values.groupBy(col(group)).agg(F.sum("_count").alias("_n"), F.min("_x").alias("_a"),
+                                           F.max("_x").alias("_b")).join(q, group)
     n = F.col("_n").cast("double")
     r = F.col("_b") - F.col("_a")
     iqr = F.col("_q3") - F.col("_q1")
@@ -97,24 +98,24 @@ def histogram_auto(df: DataFrame, value: str, group: str | None = None) -> DataF
     nbins = F.when(r > 0, F.greatest(F.ceil(r / width), F.lit(1))).otherwise(F.lit(1)).cast("int")
     lo, hi = _spread(F.col("_a"), F.col("_b"))
     ranges = stats.select(col(group), lo.alias("_lo"), hi.alias("_hi"), nbins.alias("_bins"))
-    return _binned(clean, [group], ranges)
+    return _binned(values.withColumnRenamed("_x", "value"), [group], broadcast_if_small(materialize(ranges)), F.col("_count"))
 
 
 def box_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> DataFrame:
     """Per group: exact quartiles, whiskers (the most extreme values within
     whisker·IQR of the quartiles) and the number of values beyond the whiskers."""
-    clean = df.where(col(value).isNotNull() & col(group).isNotNull()).select(
-        col(group).alias(group), col(value).cast("double").alias("_x"))
-    q = quantile_table(clean, "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], [group])
+    values, q = values_and_quantiles(df.where(col(group).isNotNull()), value, [0.25, 0.5, 0.75],
+                                     ["q1", "median", "q3"], [group])
     iqr = F.col("q3") - F.col("q1")
-    fenced = clean.join(q, group).select(
-        col(group), "_x", "q1", "median", "q3",
+    fenced = values.join(q, group).select(
+        col(group), "_x", "_count", "q1", "median", "q3",
         (F.col("q1") - whisker * iqr).alias("_lf"), (F.col("q3") + whisker * iqr).alias("_uf"))
+    beyond = (F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))
     return fenced.groupBy(col(group)).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_uf"), F.col("_x"))).alias("upper_whisker"),
-        F.count_if((F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))).cast("long").alias("outliers"))
+        F.sum(F.when(beyond, F.col("_count")).otherwise(0)).cast("long").alias("outliers"))
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 20, hue: str | None = None) -> DataFrame:

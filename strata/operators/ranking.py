@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.columns import col
-from strata.operators.relational import join_null_safe
+from strata.operators.relational import broadcast_if_small, join_null_safe
 from strata.session import materialize
 
 # Distinct values that one task sorts, about.
@@ -131,11 +131,24 @@ def _quantiles_of(ranked: DataFrame, probs: Sequence[float], groups: Sequence[st
 def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                    groups: Sequence[str] = (), range_values: int | None = None) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
+    return _side_by_side(exact_quantiles(df, value, probs, groups, range_values), probs, names, groups)
+
+
+def values_and_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
+                         groups: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(distinct values ``_x`` per group with their row count ``_count``, exact quantiles per group).
+
+    What compares values with figures of their group can join the two: equal values are one row,
+    and the figures are broadcast where they are few, so no group gathers in one task."""
     groups = list(groups)
-    g = _group_cols(groups)
-    q = exact_quantiles(df, value, probs, groups, range_values)
-    return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n)
-                               for p, n in zip(probs, names)])
+    ranked = materialize(ranked_values(_prepared(df, value, groups), "_x", groups))
+    figures = _side_by_side(_quantiles_of(ranked, probs, groups), probs, names, groups)
+    return ranked.select(*_group_cols(groups), "_x", "_count"), broadcast_if_small(materialize(figures))
+
+
+def _side_by_side(quantiles: DataFrame, probs: Sequence[float], names: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    return quantiles.groupBy(*_group_cols(groups)).agg(
+        *[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n) for p, n in zip(probs, names)])
 
 
 def global_rank(df: DataFrame, order: Column, tiebreak: Sequence[Column], hash_prefix: Column,

@@ -14,8 +14,9 @@ from pyspark.sql.window import Window
 
 from strata.functions.columns import col
 from strata.functions.distributions import f_upper_p, normal_two_sided_p, t_two_sided_p
-from strata.operators.ranking import quantile_table, ranked_values
+from strata.operators.ranking import ranked_values, values_and_quantiles
 from strata.operators.relational import join_null_safe
+from strata.session import materialize
 
 ALPHA = 0.05
 
@@ -33,30 +34,32 @@ def anova_by(df: DataFrame, value: str, key: str | None, group: str,
              min_group_size: int | None = None) -> DataFrame:
     """One-way ANOVA F test for every ``key`` at once (None for a single test): per key,
     statistic, df1, df2 and p_value.  With ``min_group_size``, groups with fewer
-    non-null values are left out of the test.
-
-    F = [Σ n_i (m_i - m)² / (k - 1)] / [Σ (n_i - 1) v_i / (N - k)].  The per-group
-    moments are combined map-side; the weighted grand mean comes from a window over
-    the (key, group) table, which has one row per group."""
-    keys = [key] if key else []
+    non-null values are left out of the test."""
     rows = df.where(col(value).isNotNull() & col(group).isNotNull())
-    m = rows.groupBy(*[col(k) for k in keys], col(group).alias("_g")).agg(
+    m = rows.groupBy(*[col(k) for k in ([key] if key else [])], col(group).alias("_g")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(col(value)).alias("mean"), F.var_samp(col(value)).alias("var"))
+    return _f_test(m.withColumn("within", F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))), key, min_group_size)
+
+
+def _f_test(groups: DataFrame, key: str | None, min_group_size: int | None) -> DataFrame:
+    """The F test from one row per (key, group): ``n``, ``mean`` and ``within``, the sum of squared
+    distances from the mean.
+
+    F = [Σ n_i (m_i - m)² / (k - 1)] / [Σ within_i / (N - k)].  The grand mean m is an aggregate of
+    these rows, joined back to them."""
     if min_group_size is not None:
-        m = m.where(F.col("n") >= min_group_size)
-    per_key = Window.partitionBy(*[col(k) for k in keys])
-    with_grand = m.select(*[col(k) for k in keys], "n", "mean", "var",
-                          (F.sum(F.col("n") * F.col("mean")).over(per_key) / F.sum("n").over(per_key))
-                          .alias("_grand"))
-    one = with_grand.groupBy(*[col(k) for k in keys]).agg(
+        groups = groups.where(F.col("n") >= min_group_size)
+    name = key or "_test"
+    m = materialize(groups if key else groups.withColumn(name, F.lit(0)))
+    grand = m.groupBy(col(name)).agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_grand"))
+    keys = [col(key)] if key else []
+    one = join_null_safe(m, grand, [name]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
-        F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"),
-        F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ssw"))
+        F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"), F.sum("within").alias("ssw"))
     df1 = F.col("k") - 1
     df2 = F.col("N") - F.col("k")
     stat = F.when((df1 > 0) & (df2 > 0) & (F.col("ssw") > 0), F.try_divide(F.col("ssb") / df1, F.col("ssw") / df2))
-    out = one.select(*[col(k) for k in keys], stat.alias("statistic"), df1.cast("long").alias("df1"),
-                     df2.cast("long").alias("df2"))
+    out = one.select(*keys, stat.alias("statistic"), df1.cast("long").alias("df1"), df2.cast("long").alias("df2"))
     return out.withColumn("p_value", f_upper_p(F.col("statistic"), F.col("df1"), F.col("df2")))
 
 
@@ -65,25 +68,24 @@ def anova_oneway(df: DataFrame, value: str, group: str) -> DataFrame:
     return anova_by(df, value, None, group)
 
 
-def median_deviations(df: DataFrame, value: str, group: str, key: str | None = None) -> DataFrame:
-    """|x - median of its group| per row (``_dev``, grouped by ``_g`` within ``key``),
-    the input of the median-centred Levene test.  Group medians are exact; the
-    per-group table is small and joined back null-safely."""
-    keys = [key] if key else []
-    clean = df.where(col(value).isNotNull() & col(group).isNotNull()).select(
-        *[col(k) for k in keys], col(group).alias("_g"), col(value).cast("double").alias("_x"))
-    med = quantile_table(clean, "_x", [0.5], ["_median"], keys + ["_g"])
-    return join_null_safe(clean, med, keys + ["_g"]).select(
-        *[col(k) for k in keys], "_g", F.abs(F.col("_x") - F.col("_median")).alias("_dev"))
-
-
 def levene_by(df: DataFrame, value: str, key: str | None, group: str,
               min_group_size: int | None = None) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test per ``key``: ANOVA on absolute
     deviations from each group's median.  Groups smaller than ``min_group_size``
     are dropped after their deviations are formed (a group's median depends only
-    on its own rows), so the screen needs no extra pass or join."""
-    return anova_by(median_deviations(df, value, group, key), "_dev", key, "_g", min_group_size)
+    on its own rows), so the screen needs no extra pass or join.
+
+    Equal values deviate equally, so deviations are taken once per distinct value and
+    weighed by its rows."""
+    keys = [key] if key else []
+    clean = df.where(col(group).isNotNull()).select(*[col(k) for k in keys], col(group).alias("_g"), col(value).alias("_v"))
+    values, medians = values_and_quantiles(clean, "_v", [0.5], ["_median"], keys + ["_g"])
+    deviation, rows = F.abs(F.col("_x") - F.col("_median")), F.col("_count")
+    moments = join_null_safe(values, medians, keys + ["_g"]).groupBy(*[col(k) for k in keys], "_g").agg(
+        F.sum(rows).alias("n"), (F.sum(rows * deviation) / F.sum(rows)).alias("mean"),
+        F.sum(rows * deviation * deviation).alias("_squares"), (F.min(deviation) < F.max(deviation)).alias("_varies"))
+    within = F.when(F.col("_varies"), F.greatest(F.lit(0.0), F.col("_squares") - F.col("n") * F.col("mean") ** 2)).otherwise(0.0)
+    return _f_test(moments.withColumn("within", within).drop("_squares", "_varies"), key, min_group_size)
 
 
 def levene(df: DataFrame, value: str, group: str, min_group_size: int | None = None) -> DataFrame:
