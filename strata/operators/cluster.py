@@ -202,18 +202,19 @@ def _drawn(points: DataFrame, features: Sequence[str], chosen: np.ndarray, draw:
     return np.array([r[:-1] for r in rows], dtype=float).reshape(-1, len(features))
 
 
-def _sampled(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The whole table as a bounded number of weighted means, sampled by k-means||."""
+def _sampled(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The whole table as a bounded number of weighted means, sampled by k-means||, and the number of
+    distinct points."""
     order = F.struct(F.xxhash64(F.lit(seed), *[col(f) for f in features]).alias("h"), *[col(f) for f in features])
-    first = points.agg(F.min(order)).first()[0]
+    first, n = points.agg(F.min(order), F.count(F.lit(1))).first()
     if first is None:
-        return np.empty((0, len(features))), np.empty(0)
+        return np.empty((0, len(features))), np.empty(0), 0
     chosen = np.array([first[1:]], dtype=float)
     for number in range(SAMPLING_ROUNDS):
         chosen = np.concatenate([chosen, _drawn(points, features, chosen, seed * SAMPLING_ROUNDS + number)])
     sums = _multi_step(points, features, [chosen]).get(0, {})
     return (np.array([_means(r, features) for _, r in sorted(sums.items())]),
-            np.array([r["_n"] for _, r in sorted(sums.items())], dtype=float))
+            np.array([r["_n"] for _, r in sorted(sums.items())], dtype=float), n)
 
 
 def _seed_centroids(means: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -247,11 +248,11 @@ def fit_many(df: DataFrame, features: Sequence[str], specs: Sequence[tuple[int,
     """Fit one model per (k, seed) on the rows complete in ``features``."""
     features = tuple(features)
     points = weighted_points(df, features)
-    means, weights = _sampled(points, features, min((seed for _, seed in specs), default=0))
+    means, weights, n = _sampled(points, features, min((seed for _, seed in specs), default=0))
     if len(means) == 0:
         return [KMeansResult(features, (), None, 0) for _ in specs]
     drawn = F.shiftrightunsigned(F.xxhash64(*[col(f) for f in features]), 11) / float(1 << 53)
-    few = np.array(points.where(drawn < REFINING_POINTS / points.count()).select(
+    few = np.array(points.where(drawn < REFINING_POINTS / n).select(
         *[col(f) for f in features], "_w").orderBy(*[col(f) for f in features]).toPandas(), dtype=float)
     starts = [_refined(few[:, :-1], few[:, -1], _seed_centroids(means, weights, k, seed)) for k, seed in specs]
     return [r.relabelled() for r in lloyd_until_stable(points, features, starts)]

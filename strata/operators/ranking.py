@@ -35,23 +35,23 @@ def _group_cols(groups: Sequence[str]) -> list[Column]:
     return [col(g) for g in groups]
 
 
-def _in_ranges(counted: DataFrame, groups: Sequence[str], range_values: int) -> DataFrame:
-    """Add ``_range``: 0, 1, 2, ... in the order of ``_value`` within each group, each with about
-    ``range_values`` distinct values."""
+def _in_ranges(counted: DataFrame, groups: Sequence[str], ranges: int, range_values: int) -> DataFrame:
+    """Add ``_range``, 0, 1, 2, ... in the order of ``_value`` within each group, and ``_offset``, the rows
+    of the group in earlier ranges.  Groups of up to ``range_values`` distinct values are one range."""
     g = _group_cols(groups)
-    sizes = counted.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    ranges = math.ceil(largest / range_values)
-    if ranges <= 1:
-        return counted.withColumn("_range", F.lit(0))
-    # Only large groups are cut: at most one for each ``range_values`` rows.
     keyed, keys = (counted, list(groups)) if groups else (counted.withColumn("_all", F.lit(0)), ["_all"])
     cuts = F.percentile_approx("_value", [i / ranges for i in range(1, ranges)], max(10_000, 10 * ranges))
     bounds = (keyed.groupBy(*_group_cols(keys)).agg(F.count(F.lit(1)).alias("_size"), cuts.alias("_cuts"))
               .where(F.col("_size") > range_values).drop("_size"))
-    located = join_null_safe(keyed, bounds, keys, "left").withColumn(
-        "_range", F.coalesce(F.size(F.filter("_cuts", lambda b: b < F.col("_value"))), F.lit(0)))
-    return located.select(*g, "_value", "_count", F.greatest("_range", F.lit(0)).alias("_range"))
+    # The size of a missing list is null or -1, depending on the session.
+    before = F.size(F.filter("_cuts", lambda b: b < F.col("_value")))
+    located = join_null_safe(keyed, bounds, keys, "left").select(
+        *g, "_value", "_count", F.greatest(F.coalesce(before, F.lit(0)), F.lit(0)).alias("_range"))
+    totals = located.groupBy(*g, "_range").agg(F.sum("_count").alias("_range_count"))
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "_range", F.coalesce(F.sum("_range_count").over(earlier), F.lit(0)).alias("_offset"),
+                            F.sum("_range_count").over(Window.partitionBy(*g)).alias("_n"))
+    return join_null_safe(located, offsets, [*groups, "_range"])
 
 
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None,
@@ -68,16 +68,16 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (), weight:
     w = F.count(F.lit(1)) if weight is None else F.sum(col(weight))
     counted = materialize(df.where(col(value).isNotNull()).groupBy(*g, col(value).alias("_value"))
                           .agg(w.cast("long").alias("_count")))
-    located = _in_ranges(counted, groups, range_values or RANGE_VALUES)
-    totals = located.groupBy(*g, "_range").agg(F.sum("_count").alias("_range_count"))
-    by_group = Window.partitionBy(*g).orderBy("_range")
-    offsets = totals.select(
-        *g, "_range",
-        F.coalesce(F.sum("_range_count").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_range_count").over(Window.partitionBy(*g)).alias("_n"))
-    within = Window.partitionBy(*g, "_range").orderBy("_value")
-    return join_null_safe(located, offsets, groups + ["_range"]).select(
+    limit = range_values or RANGE_VALUES
+    ranges = 1
+    if counted.count() > limit:
+        ranges = math.ceil(counted.groupBy(*g).count().agg(F.max("count")).first()[0] / limit)
+    whole = Window.partitionBy(*g)
+    located = _in_ranges(counted, groups, ranges, limit) if ranges > 1 else counted.select(
+        "*", F.lit(0).alias("_range"), F.lit(0).alias("_offset"), F.sum("_count").over(whole).alias("_n"))
+    # A single range is the group itself, so that its rows move once.
+    within = Window.partitionBy(*g, *(["_range"] if ranges > 1 else [])).orderBy("_value")
+    return located.select(
         *g, F.col("_value").alias(value), "_count",
         (F.col("_offset") + F.coalesce(
             F.sum("_count").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -98,40 +98,39 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     Returns one row per (group, p): the group columns, ``p`` and ``value`` (double).
     Groups without values are absent.
     """
-    groups = list(groups)
-    base = _prepared(df, value, groups)
-    return _quantiles_of(ranked_values(base, "_x", groups, range_values=range_values), probs, groups)
+    g = _group_cols(groups)
+    names = [f"_q{i}" for i in range(len(probs))]
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(n).alias("value")) for p, n in zip(probs, names)])
+    return quantile_table(df, value, probs, names, groups, range_values).select(*g, F.inline(pairs))
 
 
-def _quantiles_of(ranked: DataFrame, probs: Sequence[float], groups: Sequence[str]) -> DataFrame:
-    """Quantiles from the ranks of the values ``_x``."""
+def _quantiles_of(ranked: DataFrame, probs: Sequence[float], names: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Quantiles per group, a column each, from the ranks of the values ``_x``: one aggregate that picks the
+    values at the ranks below and above each position."""
     g = _group_cols(groups)
-    targets = F.array(*[F.struct(F.lit(float(p)).alias("p"),
-                                 F.floor((F.col("_n") - 1) * F.lit(float(p))).cast("long").alias("lo"),
-                                 F.ceil((F.col("_n") - 1) * F.lit(float(p))).cast("long").alias("hi"),
-                                 ((F.col("_n") - 1) * F.lit(float(p))
-                                  - F.floor((F.col("_n") - 1) * F.lit(float(p)))).alias("frac"))
-                       for p in probs])
     last = F.col("_start") + F.col("_count") - 1
-    hits = ranked.select(*g, "_x", F.explode(F.filter(
-        targets, lambda t: ((t["lo"] >= F.col("_start")) & (t["lo"] <= last))
-        | ((t["hi"] >= F.col("_start")) & (t["hi"] <= last)))).alias("_t"), "_start", "_count")
-    hits = hits.select(
-        *g, F.col("_t.p").alias("p"), F.col("_t.frac").alias("_frac"),
-        F.when((F.col("_t.lo") >= F.col("_start")) & (F.col("_t.lo") <= last), F.col("_x")).alias("_lo_v"),
-        F.when((F.col("_t.hi") >= F.col("_start")) & (F.col("_t.hi") <= last), F.col("_x")).alias("_hi_v"))
-    out = hits.groupBy(*g, "p").agg(F.max("_lo_v").alias("_a"), F.max("_hi_v").alias("_b"),
-                                    F.first("_frac").alias("_frac"))
-    # The same interpolation NumPy uses: from the lower end below t = 0.5, else from the upper.
-    interp = F.when(F.col("_frac") >= 0.5, F.col("_b") - (F.col("_b") - F.col("_a")) * (1 - F.col("_frac"))
-                    ).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
-    return out.select(*g, "p", F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(interp).alias("value"))
+    ends = []
+    for i, p in enumerate(probs):
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        for side, rank in (("a", F.floor(place)), ("b", F.ceil(place))):
+            ends.append(F.max(F.when((rank >= F.col("_start")) & (rank <= last), F.col("_x"))).alias(f"_{side}{i}"))
+    found = ranked.groupBy(*g).agg(F.max("_n").alias("_n"), *ends).where(F.col("_n").isNotNull())
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        low, high, place = F.col(f"_a{i}"), F.col(f"_b{i}"), (F.col("_n") - 1) * F.lit(float(p))
+        part = place - F.floor(place)
+        # The same interpolation NumPy uses: from the lower end below t = 0.5, else from the upper.
+        between = F.when(part >= 0.5, high - (high - low) * (1 - part)).otherwise(low + (high - low) * part)
+        out.append(F.when(low == high, low).otherwise(between).alias(name))
+    return found.select(*g, *out)
 
 
 def quantile_table(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                    groups: Sequence[str] = (), range_values: int | None = None) -> DataFrame:
     """Exact quantiles with one column per probability, named by ``names``."""
-    return _side_by_side(exact_quantiles(df, value, probs, groups, range_values), probs, names, groups)
+    groups = list(groups)
+    ranked = ranked_values(_prepared(df, value, groups), "_x", groups, range_values=range_values)
+    return _quantiles_of(ranked, probs, names, groups)
 
 
 def values_and_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
@@ -142,13 +141,8 @@ def values_and_quantiles(df: DataFrame, value: str, probs: Sequence[float], name
     and the figures are broadcast where they are few, so no group gathers in one task."""
     groups = list(groups)
     ranked = materialize(ranked_values(_prepared(df, value, groups), "_x", groups))
-    figures = _side_by_side(_quantiles_of(ranked, probs, groups), probs, names, groups)
-    return ranked.select(*_group_cols(groups), "_x", "_count"), broadcast_if_small(materialize(figures))
-
-
-def _side_by_side(quantiles: DataFrame, probs: Sequence[float], names: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    return quantiles.groupBy(*_group_cols(groups)).agg(
-        *[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n) for p, n in zip(probs, names)])
+    figures = materialize(_quantiles_of(ranked, probs, names, groups))
+    return ranked.select(*_group_cols(groups), "_x", "_count"), broadcast_if_small(figures)
 
 
 def global_rank(df: DataFrame, order: Column, tiebreak: Sequence[Column], hash_prefix: Column,

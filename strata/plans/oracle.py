@@ -10,7 +10,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from strata.plans import acquire, cleaning, iris, mall, profiling, testing, transactions
+    from strata.plans import acquire, cleaning, iris, mall, profiling, testing, transactions, valuation
     from strata.plans.property import prepared_sql
 
     return {
@@ -36,6 +36,7 @@ def reference_sql() -> dict[str, str]:
         "transactions_sorted_head": transactions.EARLIEST_SQL,
         "transactions_quality_report": transactions.QUALITY_SQL,
         "parcel_resale_logerror": transactions.RESALES_SQL,
+        "zip_earlier_logerror": valuation.EARLIER_SALES_SQL,
         "county_logerror_summary": testing.COUNTY_SUMMARY_SQL,
         "county_logerror_box_stats": testing.COUNTY_BOX_SQL,
     }

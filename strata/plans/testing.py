@@ -45,7 +45,9 @@ COUNTY_BOX_SQL = _county_sql(
 
 
 def _county_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepared_features(spark, tables_dir).where(col("fips").isNotNull() & col("logerror").isNotNull())
+    """County and log error of the prepared rows, staged since every test reads them more than once."""
+    rows = prepared_features(spark, tables_dir).select("fips", "logerror")
+    return materialize(rows.where(col("fips").isNotNull() & col("logerror").isNotNull()))
 
 
 def county_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
