@@ -26,7 +26,7 @@ def test_one_hot_drop_first_and_unseen(spark):
     assert model.categories == {"g": ["F", "M"]}
     out = [r.g_M for r in model.transform(spark.createDataFrame([("M",), ("F",), (None,), ("X",)], "g string")).collect()]
     assert out == [1, 0, 0, 0]
-    norm = fit_one_hot(spark.createDataFrame([("Male ",), ("female",)], "g string"), ["g"], normalize=True)
+    norm = fit_one_hot(spark.createDataFrame([("Male ",), ("Male\t",), ("female",)], "g string"), ["g"], normalize=True)
     assert norm.categories == {"g": ["female", "male"]}
 
 

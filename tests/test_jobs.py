@@ -4,12 +4,14 @@ and the stated invariants elsewhere."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.relational import latest_per_key
 from strata.operators.split import split_sizes
-from strata.plans import (acquire, cleaning, geo, iris, mall, profiling, streams, testing, transactions)
+from strata.plans import (acquire, cleaning, geo, iris, mall, profiling, property, streams, testing,
+                          transactions, valuation)
 from strata.plans.oracle import reference_sql
 from strata.sources.tables import read_table
 from tests.compare import duckdb_rows, same_rows
@@ -37,6 +39,7 @@ JOBS = {
     "transactions_sorted_head": transactions.earliest_transactions,
     "transactions_quality_report": transactions.quality_report,
     "parcel_resale_logerror": transactions.resale_logerror,
+    "zip_earlier_logerror": valuation.zip_earlier_logerror,
     "county_logerror_summary": testing.county_summary,
     "county_logerror_box_stats": testing.county_box_stats,
 }
@@ -74,12 +77,37 @@ def test_clean_impute_splits(spark, sf001):
     assert shapes["all"] == (n, len(df.columns) - 1)
 
 
-def test_exploration_splits_drop_rows_outside_train_fences(spark, sf001):
-    df = profiling.quantitative_columns(spark, sf001)
-    assert df.count() > 0
-    out = cleaning.exploration_data(spark, sf001)
-    assert out.where(F.col("split").isNull()).count() == 0
-    assert all(out.where(F.col(c).isNull()).count() == 0 for c in out.columns)
+def test_exploration_splits_drop_rows_outside_train_fences(spark, sf001, monkeypatch):
+    untrimmed = []
+    trim = property.remove_outliers_fitted
+    monkeypatch.setattr(property, "remove_outliers_fitted", lambda df, fences: untrimmed.append(df) or trim(df, fences))
+    out = cleaning.exploration_data(spark, sf001).toPandas()
+    before = untrimmed[0].toPandas()
+    train = before[before.split == "train"]
+    inside = np.ones(len(before), bool)
+    for c in before.select_dtypes("number").columns:
+        if c == "id" or "regionid" in c or "census" in c or before[c].nunique() <= 10:
+            continue
+        low, high = train[c].quantile([0.25, 0.75])
+        inside &= before[c].between(low - 1.5 * (high - low), high + 1.5 * (high - low))
+    assert 0 < inside.sum() < len(before)
+    assert sorted(out.id) == sorted(before.id[inside]) and not out.isna().any(axis=None)
+
+
+def test_kept_centroids_label_other_places(spark, sf0001):
+    labelled = geo.geo_kmeans(spark, sf0001)
+    again = geo.label_places(labelled.drop("cluster"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, labelled.collect()))
+
+
+def test_log_error_by_month_equals_pandas(spark, sf0001):
+    sales = transactions.transactions(spark, sf0001).toPandas()
+    month = pd.to_datetime(sales.transactiondate).dt.to_period("M").dt.to_timestamp()
+    groups = {None if pd.isna(m) else m.date(): g.logerror for m, g in sales.groupby(month, dropna=False)}
+    found = {r.month: tuple(r)[1:] for r in transactions.logerror_by_month(spark, sf0001).collect()}
+    assert set(found) == set(groups)
+    for m, x in groups.items():
+        assert found[m] == pytest.approx((len(x), x.mean(), *x.quantile([0.25, 0.5, 0.75])))
 
 
 def test_latest_split_sizes(spark, sf001):
