@@ -37,7 +37,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> Tox
     labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
     drawn = labels.select(F.col("doc_id").alias("of"), F.col("toxic").alias("label")).orderBy(
         F.xxhash64("of"), "of", "label").limit(LABELLED_ROWS)
-    learnt = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
+    learnt = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
     return fit_toxicity(learnt.select("text", "label"))
 
 

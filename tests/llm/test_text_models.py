@@ -117,3 +117,12 @@ def test_rare_insults_are_learnt(spark):
     texts = [(f"it is {word} now", 1) for word in insults for _ in range(35)] + [("it is now", 0)] * 21_000
     model = fit_toxicity(spark.createDataFrame(texts, "text string, label int"))
     assert all(model.score(f"so {word}") > 0.5 for word in insults) and model.score("it is now") < 0.5
+
+
+def test_toxicity_ignores_columns_named_like_its_own(spark, sf0001):
+    from strata.llm.jobs import toxicity_model
+    from strata.sources.tables import read_table
+
+    docs = read_table(spark, sf0001, "documents")
+    model = toxicity_model(spark, sf0001, docs.selectExpr("*", "1 as label", "2 as of"))
+    assert str(model) == str(toxicity_model(spark, sf0001, docs))
