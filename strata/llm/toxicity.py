@@ -28,8 +28,10 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "niñas", "niños", "homosexuales", "lesbianas", "musulmanes", "cristianos", "judíos",
      "inmigrantes", "refugiados", "discapacitados"),
 )
-# A word is a feature if the share of toxic texts that hold it lies this many standard errors
-# from that of the others.
+# A word is a feature if so many labelled texts hold it; one seen in a single text tells nothing.
+LEAST_TEXTS = 2
+# A word whose share among toxic texts lies this many standard errors from that among others
+# pays the plain ridge penalty; the less a word leans, the more it pays.
 CLEAR = 6.0
 # Distinct (features, label) rows to fit on; more are sampled by hash.
 FIT_ROWS = 50_000
@@ -56,13 +58,13 @@ class ToxicityModel:
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """(word, label, n): labelled texts that hold the word.  The empty word counts all."""
+    """(word, label, n): labelled texts that hold the word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             counts = {0: Counter(), 1: Counter()}
             for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
-                counts[label].update(text_words(text) | {""})
+                counts[label].update(text_words(text))
             for label, n in counts.items():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(n.keys(), pa.string()), pa.array([label] * len(n), pa.int32()),
@@ -71,18 +73,20 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(run, "word string, label int, n bigint")
 
 
-def _telling_words(labelled: DataFrame) -> list[str]:
-    """The words whose share among toxic texts differs clearly from that among others."""
+def _word_leanings(labelled: DataFrame) -> dict[str, float]:
+    """How many standard errors the share of toxic texts that hold a word lies from that of
+    the others, for every word that at least ``LEAST_TEXTS`` texts hold."""
     n = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = n.get(1, 0), n.get(0, 0)
     if not toxic or not other:
-        return []
-    counts = _word_counts(labelled).where("word <> ''").groupBy("word").agg(
+        return {}
+    counts = _word_counts(labelled).groupBy("word").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum("n").alias("all"))
     share = F.col("all") / (toxic + other)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other)) + 1 / toxic
     apart = F.abs(F.col("t") / toxic - (F.col("all") - F.col("t")) / other)
-    return [r.word for r in counts.where(apart / error > CLEAR).select("word").collect()]
+    found = counts.where(F.col("all") >= LEAST_TEXTS).select("word", (apart / error).alias("leaning")).toArrow()
+    return dict(zip(found["word"].to_pylist(), found["leaning"].to_pylist()))
 
 
 def _patterns(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -119,7 +123,7 @@ def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray,
 
 
 def fit_weights(held: Sequence[Sequence[int]], labels: np.ndarray, n: np.ndarray, width: int,
-                groups: Sequence[Sequence[int]], ridge: float = RIDGE,
+                groups: Sequence[Sequence[int]], ridge: float | np.ndarray = RIDGE,
                 swap_penalty: float = SWAP_PENALTY) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton steps, with a price on what identity terms change.
 
@@ -147,7 +151,7 @@ def fit_weights(held: Sequence[Sequence[int]], labels: np.ndarray, n: np.ndarray
             for other in set(group) - {term}:
                 pair = np.ix_([place[term], place[other]], [place[term], place[other]])
                 swaps[pair] += swap_penalty * texts[term] / (len(group) - 1) * np.array([[1, -1], [-1, 1]])
-    ridges = np.append(np.full(width, ridge), 1e-6)
+    ridges = np.append(np.broadcast_to(ridge, width), 1e-6)
 
     def price(w: np.ndarray) -> np.ndarray:
         result = ridges * w
@@ -177,7 +181,8 @@ def fit_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] =
                  fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn from ``labelled`` (text, label 0 or 1; rows with another label are left out).
 
-    Words are chosen by counts over all labelled texts.  Texts that hold the same of
+    Every word that ``LEAST_TEXTS`` labelled texts hold is weighed; the penalty keeps those
+    that hardly lean to either side near zero.  Texts that hold the same of
     them and have the same label are then one weighted row; only beyond ``fit_rows``
     such rows is a sample of them fitted, chosen by hash.  Without labels of both kinds
     the model gives every text the share of toxic labels, or 0 without any.
@@ -185,15 +190,17 @@ def fit_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] =
     labelled = materialize(labelled.where("label in (0, 1)").select(F.col("text").cast("string"),
                                                                     F.col("label").cast("int")))
     terms = [w for group in identity_terms for w in group]
-    telling = _telling_words(labelled)
-    features = sorted({*terms, *telling})
+    leanings = _word_leanings(labelled)
+    features = sorted({*terms, *leanings})
     rows = _patterns(labelled, features).orderBy(F.xxhash64("held", "label"), "held", "label").limit(fit_rows).toArrow()
     if not len(rows):
         return ToxicityModel({}, -math.inf)
     place = {w: i for i, w in enumerate(features)}
+    leaning = np.array([CLEAR if w in terms else leanings[w] for w in features])
+    ridge = RIDGE * np.maximum(CLEAR / np.maximum(leaning, 0.01), 1) ** 2
     weights, bias = fit_weights(rows["held"].to_numpy(), rows["label"].to_numpy().astype(float),
                                 rows["n"].to_numpy().astype(float), len(features),
-                                [[place[w] for w in dict.fromkeys(group)] for group in identity_terms])
+                                [[place[w] for w in dict.fromkeys(group)] for group in identity_terms], ridge)
     return ToxicityModel({w: float(v) for w, v in zip(features, weights) if abs(v) > 1e-9}, bias)
 
 
@@ -211,7 +218,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs``, all columns, without the rows whose text scores 0.5 or more."""
+    """``docs``, all columns, without the rows whose text scores 0.5 or more.
+    Null and empty texts score like any text without a telling word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):

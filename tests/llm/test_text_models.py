@@ -119,6 +119,14 @@ def test_rare_insults_are_learnt(spark):
     assert all(model.score(f"so {word}") > 0.5 for word in insults) and model.score("it is now") < 0.5
 
 
+def test_insults_of_few_toxic_texts_are_learnt(spark):
+    # Insults made up for the test: 100 of them, each in 10 of 1,000 toxic texts among 20,000.
+    insults = [f"zz{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(100)]
+    texts = [(f"it is {word} now", 1) for word in insults for _ in range(10)] + [("it is now", 0)] * 19_000
+    model = fit_toxicity(spark.createDataFrame(texts, "text string, label int"))
+    assert all(model.score(f"so {word}") > 0.5 for word in insults) and model.score("it is now") < 0.5
+
+
 def test_toxicity_ignores_columns_named_like_its_own(spark, sf0001):
     from strata.llm.jobs import toxicity_model
     from strata.sources.tables import read_table
