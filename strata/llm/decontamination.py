@@ -24,6 +24,8 @@ RADIUS = 20
 BITS = 64
 # Words of benchmark items that one pass over the documents searches for.
 PASS_WORDS = 2_000_000
+# Runs of words of one document whose windows are compared at a time.
+BLOCK = 1 << 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,16 +121,26 @@ class PassageIndex:
 
         Windows have the size of an item, or that of the document if the item is longer.  One
         that is similar enough shares at least that part of the item's shingles, so windows
-        with fewer hits are passed over.
+        with fewer hits are passed over.  Long documents are searched block by block.
         """
         found: dict[int, tuple[float, int, int]] = {}
+        for first in range(0, len(codes), BLOCK):
+            part = slice(first, first + BLOCK + self.lengths[-1])
+            if hits[part].any():
+                self._search_block(codes[part], hits[part], first, len(codes), found)
+        return found
+
+    def _search_block(self, codes: np.ndarray, hits: np.ndarray, offset: int, document: int,
+                      found: dict[int, tuple[float, int, int]]) -> None:
+        """Put better places into ``found``, from windows that start in the block at ``offset`` of a
+        document with so many runs of words.  ``codes`` goes on for the longest item's length."""
         hit_sums = np.concatenate(([0], np.cumsum(hits)))
         lit = np.flatnonzero(hits)
         first, last = max(0, lit[0] - self.lengths[-1]), lit[-1] + self.lengths[-1]
         sums = np.concatenate((np.zeros((1, BITS), np.int32), np.cumsum(_signs(codes[first:last]), axis=0, dtype=np.int32)))
         for length in self.lengths:
-            size = min(length, len(codes))
-            starts = np.flatnonzero(hit_sums[size:] - hit_sums[:-size] >= SIMILARITY * length)
+            size = min(length, document)
+            starts = np.flatnonzero((hit_sums[size:] - hit_sums[:-size])[:BLOCK] >= SIMILARITY * length)
             if not len(starts):
                 continue
             prints = _fingerprints(sums[starts - first + size] - sums[starts - first])
@@ -139,8 +151,7 @@ class PassageIndex:
                     if int(fingerprint ^ item_print).bit_count() <= RADIUS:
                         alike = weighted_similarity(codes[start:start + size], item)
                         if alike >= SIMILARITY and alike > found.get(item_id, (0,))[0]:
-                            found[item_id] = (alike, start, size + SHINGLE_WORDS - 1)
-        return found
+                            found[item_id] = (alike, offset + start, size + SHINGLE_WORDS - 1)
 
 
 FOUND = pa.schema([("key", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()),
@@ -192,7 +203,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs``, all columns, without the rows whose text holds a benchmark passage."""
+    """``docs``, all columns, without the rows whose text holds a benchmark passage.
+    Null and empty texts hold none and stay; very long texts are searched whole."""
     for index in passage_indexes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 

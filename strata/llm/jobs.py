@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.blocklist import url_verdicts
+from strata.llm.blocklist import rule_table, url_verdicts
 from strata.llm.decontamination import benchmark_passages
 from strata.llm.language import fit_languages, predict_languages
 from strata.llm.lattice import PieceLattice, text_likelihood
@@ -105,7 +105,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    return url_verdicts(read_table(spark, tables_dir, "pages"))
+    return url_verdicts(read_table(spark, tables_dir, "pages"), rule_table(spark))
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from strata.session import materialize
 SEED = 17
 
 
-def stratified_shards(rows: DataFrame, key: str, source: str, shards: int, seed: int = SEED) -> DataFrame:
+def stratified_shards(rows: DataFrame, key: str, source: str, shards: int, seed: int = SEED,
+                      part_copies: bool = False) -> DataFrame:
     """Add ``shard`` (0 up to ``shards`` - 1) and ``slot`` (its place there, from 0).
 
     Rows are shuffled by a seeded hash of ``key`` within each source, placed at their
@@ -20,14 +21,19 @@ def stratified_shards(rows: DataFrame, key: str, source: str, shards: int, seed:
     equal runs.  So shard sizes are at most one row apart, and each source is spread
     over the shards as evenly as over the whole.  A null source is a source of its own.
     Rows that share a key lie side by side in an order that doesn't matter where they
-    are equal; an empty table gives an empty result.  Where ``rows`` has columns named
+    are equal, or with ``part_copies`` are shuffled apart like any others; an empty table gives an empty result.  Where ``rows`` has columns named
     shard or slot, the new ones take an underscore in front.
     """
     shard, slot, row = (free_name(rows, name) for name in ("shard", "slot", "row"))
     # Numbered once and written, so that places found by row number fit the rows for good.
     rows = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
     ids = rows.select(F.col(row).alias("row"), F.col(key).alias("key"), F.col(source).alias("source"))
-    ranked = spread_rank(ids.withColumn("unit", unit_hash(seed, "key")), "unit", ["key", "row"], group="source")
+    ids = ids.withColumn("unit", unit_hash(seed, "key"))
+    if part_copies:
+        # Copies of a key have neighbouring ranks, whichever has which, so reruns agree.
+        ids = materialize(spread_rank(ids, "unit", ["key", "source", "row"], rank="copy").withColumn(
+            "unit", unit_hash(seed, "key", "copy")).drop("copy"))
+    ranked = spread_rank(ids, "unit", ["key", "row"], group="source")
     per_source = ids.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("n"))
     placed = materialize(ranked.join(per_source, F.col("source").eqNullSafe(F.col("of"))).select(
         "row", "source", F.col("rank").alias("within"), ((F.col("rank") + 0.5) / F.col("n")).alias("place")))

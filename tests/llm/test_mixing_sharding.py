@@ -54,6 +54,18 @@ def test_shards_match_the_mixture(make_docs):
         assert max(own) - min(own) <= 2
 
 
+def test_copies_are_parted(make_docs):
+    docs = make_docs([f"text {i}" for i in range(80)])
+    thrice = docs.unionByName(docs).unionByName(docs)
+    shards = defaultdict(set)
+    rows = stratified_shards(thrice, "doc_id", "source", 8, part_copies=True).select("doc_id", "shard").collect()
+    for r in rows:
+        shards[r.doc_id].add(r.shard)
+    assert len(rows) == 240 and sum(map(len, shards.values())) > 2.3 * 80
+    again = stratified_shards(thrice.repartition(5), "doc_id", "source", 8, part_copies=True).select("doc_id", "shard")
+    assert sorted(again.collect()) == sorted(rows)
+
+
 def test_odd_rows(odd_docs):
     again = odd_docs.unionByName(odd_docs)
     assert mix_table(again).count() == shard_table(again, 8).count() == 18

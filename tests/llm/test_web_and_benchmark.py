@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from strata.llm.blocklist import FilterCascade, url_verdicts
+from strata.llm.blocklist import FilterCascade, rule_table, url_verdicts
 from strata.llm.decontamination import PassageIndex, benchmark_passages, without_benchmark_passages
 from strata.llm.pages import layout_templates, main_text, page_texts, read_page
 
@@ -34,6 +34,16 @@ def test_long_items_are_found_amid_unknown_words():
     assert [(row, item) for row, item, *_ in found] == [(i, i) for i in range(20)]
 
 
+def test_blocks_of_long_documents_give_the_same_places(monkeypatch):
+    words = ITEM.split()
+    text = pa.array([" ".join([*words, *["gap"] * 90, *words[:37], *["gap"] * 333, *words[2:], "end"])])
+    whole = list(PassageIndex([(1, " ".join(words[:38])), (2, ITEM)]).search(text))
+    assert len(whole) == 2
+    for block in (1, 7, 64):
+        monkeypatch.setattr("strata.llm.decontamination.BLOCK", block)
+        assert list(PassageIndex([(1, " ".join(words[:38])), (2, ITEM)]).search(text)) == whole
+
+
 def test_documents_shorter_than_an_item_are_compared_whole():
     words = ITEM.split()
     texts = pa.array([" ".join(words[:36]), " ".join(words[4:]), " ".join(words[:30])])
@@ -41,23 +51,41 @@ def test_documents_shorter_than_an_item_are_compared_whole():
     assert found == [(0, 1, pytest.approx(32 / 36), 0, 36), (1, 1, pytest.approx(32 / 36), 0, 36)]
 
 
-def test_cascade_is_exact_for_its_universe(spark):
+@pytest.mark.parametrize("part_bits", [1 << 26, 1 << 10])
+def test_cascade_is_exact_for_its_universe(spark, monkeypatch, part_bits):
+    monkeypatch.setattr("strata.llm.blocklist.PART_BITS", part_bits)
     keys = spark.range(5000).selectExpr("cast(id as string) as key", "id % 7 = 0 as listed")
     cascade = FilterCascade(keys)
-    assert len(cascade.levels) > 1
-    assert keys.where(cascade.listed("key") != keys["listed"]).count() == 0
+    assert len(cascade.levels) > 1 and (cascade.levels[0][1] > 1) == (part_bits < 5000)
+    assert keys.where(cascade.listed(keys["key"]) != keys["listed"]).count() == 0
 
 
 def test_url_rules(spark):
     urls = {"http://a.NET/x": "net/", "https://example.net/en/1": "example.net/en/", "http://www.example.com/de/": "example.com/de/",
             "http://b.org/fr/?a": "org/fr/", "http://b.org/en/fr/": None, "http://notnet/": None, None: None, "a.net/x": None,
-            "http://spam-farm.org?x": None}
+            "http://spam-farm.org?x": None, "http://a.net": None, "http:///x": None, "http://a.net/" + "x" * 50_000: "net/"}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
-    rows = url_verdicts(pages).orderBy("page_id").collect()
+    rows = url_verdicts(pages, rule_table(spark)).orderBy("page_id").collect()
     assert [r.rule for r in rows] == list(urls.values())
-    assert [r.verdict for r in rows] == ["block", "allow", "block", "allow", "allow", "allow", "allow", "allow", "block"]
+    assert [r.page_id for r in rows if r.verdict == "block"] == [0, 2, 11]
     assert rows[8].host == "spam-farm.org" and rows[8].path == "" and rows[6].host == ""
-    assert url_verdicts(pages.limit(0)).count() == 0
+    assert url_verdicts(pages.limit(0), rule_table(spark)).count() == 0
+    assert url_verdicts(pages, rule_table(spark).limit(0)).where("verdict = 'allow' and rule is null").count() == 12
+
+
+def test_long_lists_match_brute_force(spark):
+    hosts = [f"{a}{b}.h{c}.org" for a in ("", "w.") for b in range(8) for c in range(9)]
+    urls = [f"http://{h}/{p}" for h in hosts for p in ("", "a/", "a/b/c", "a", "b/a/")]
+    listed = {f"h{c}.org/": "block" for c in range(0, 9, 2)} | {f"{b}.h{b}.org/a/": "allow" for b in range(8)} | \
+        {f"w.{b}.h4.org/a/b/": "block" for b in range(0, 8, 3)}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = url_verdicts(pages, spark.createDataFrame(list(listed.items()), "key string, verdict string")).collect()
+    for row in rows:
+        fits = [k for k in listed if f".{row.host}".endswith("." + k.partition("/")[0])
+                and row.path.startswith("/" + k.partition("/")[2])]
+        rule = max(fits, key=len, default=None)
+        assert (row.rule, row.verdict) == (rule, listed.get(rule, "allow"))
+    assert len(rows) == len(urls)
 
 
 def test_page_text(spark):
