@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix in shards of equal size and equal mixture."""
-    return stratified_shards(docs, "doc_id", "source", SHARDS)
+    """The mix in shards of equal size and equal mixture, repeated documents far apart."""
+    return stratified_shards(docs, "doc_id", "source", SHARDS, part_copies=True)
 
 
 STAGES = [
