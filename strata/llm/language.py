@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import slices
+from strata.session import materialize
 
 UNKNOWN = "und"
 HASHES = 3
 CELLS_PER_GRAM = 8
-# A triple belongs to a language if it makes up this share of the language's triples, and
-# at least this part of the share that it has in the language where it is most common.
-LEAST_SHARE = 2e-6
-LEAST_OF_MOST = 0.25
+# Cells of the filters, at most: what the driver and each task hold of them.  Fuller filters
+# give more false positives, for which hits are corrected.
+MOST_CELLS = 1 << 22
+# A triple is typical of a language if it has at least this part of the share there that it
+# has in the language where it is most common.  Other triples of a language weigh less.
+TYPICAL = 0.25
+MERELY_HELD = 0.05
 
 _LETTER: list[np.ndarray] = []
 
@@ -51,24 +55,23 @@ def _places(grams: np.ndarray, cells: int) -> Iterator[np.ndarray]:
 
 
 class LanguageFilter:
-    """A Bloom filter per language, sliced by bit: cell i holds bit i of all of them, so
-    one look-up returns the set of languages that (may) contain a triple."""
-
-    def __init__(self, grams: dict[str, np.ndarray]):
-        self.languages = sorted(grams)
-        most = max((len(g) for g in grams.values()), default=0)
-        self.cells = np.zeros((-(-len(grams) // 64), 1 << max(6, (CELLS_PER_GRAM * most - 1).bit_length())), np.uint64)
-        for number, language in enumerate(self.languages):
-            for place in _places(grams[language], self.cells.shape[1]):
-                self.cells[number // 64, place] |= np.uint64(1 << number % 64)
-        self.false_share = np.array([self._bit(self.cells[i // 64], i).mean() ** HASHES for i in range(len(grams))])
+    """Two Bloom filters per language, one of all triples that it contains and one of those
+    typical of it, sliced by bit: cell i holds bit i of all filters, so one look-up returns
+    the set of languages that (may) contain a triple."""
+
+    def __init__(self, languages: list[str], cells: np.ndarray):
+        """``cells`` has a row for each 32 languages: bit 2k tells whether the k-th of them
+        contains a triple, bit 2k + 1 whether the triple is typical of it."""
+        self.languages, self.cells = languages, cells
+        self.false_share = np.array([[self._bit(cells[i // 32], 2 * i + typical).mean() ** HASHES for typical in (0, 1)]
+                                     for i in range(len(languages))])
 
     @staticmethod
     def _bit(cells: np.ndarray, number: int) -> np.ndarray:
         return (cells >> np.uint64(number % 64)) & np.uint64(1)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its lead: the share of its triples that the
+        """The language of each text and its lead: the weighed share of its triples that the
         language contains, as part of the sum of those shares over all languages.
 
         Hits are corrected for the false positives that a filter as full as the
@@ -81,10 +84,11 @@ class LanguageFilter:
             found = np.full(len(grams), ~np.uint64(0))
             for place in _places(grams, len(cells)):
                 found &= cells[place]
-            for i in range(group * 64, min(group * 64 + 64, len(self.languages))):
-                hits = np.bincount(rows, self._bit(found, i), len(texts))
-                false = min(self.false_share[i], 0.99)
-                shares[i] = np.maximum(hits - total * false, 0) / (1 - false)
+            for i in range(group * 32, min(group * 32 + 32, len(self.languages))):
+                for typical, weight in enumerate((MERELY_HELD, 1 - MERELY_HELD)):
+                    hits = np.bincount(rows, self._bit(found, 2 * i + typical), len(texts))
+                    false = min(self.false_share[i, typical], 0.99)
+                    shares[i] += weight * np.maximum(hits - total * false, 0) / (1 - false)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         best = shares.argmax(axis=0)
@@ -106,19 +110,43 @@ def _gram_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _filter_cells(masks: DataFrame, size: int) -> DataFrame:
+    """(part, cell, mask): the filters' cells, from (part, gram, mask) of every triple."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in _places(batch.column("gram").to_numpy(), size):
+                yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(place.astype(np.int64)),
+                                                  batch.column("mask")], ["part", "cell", "mask"])
+
+    return masks.mapInArrow(run, "part int, cell bigint, mask bigint").groupBy("part", "cell").agg(
+        F.bit_or("mask").alias("mask"))
+
+
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageFilter:
-    """Learn from all rows with a language.  ``LEAST_SHARE`` bounds the triples of a
-    language that reach the driver to 500,000."""
-    counts = _gram_counts(docs.where(F.col(lang).isNotNull()).select(
-        F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")))
-    totals = counts.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, F.col("lang") == F.col("of")).select(
-        "lang", "gram", (F.col("n") / F.col("total")).alias("share"))
-    most = shares.groupBy(F.col("gram").alias("same")).agg(F.max("share").alias("most"))
-    own = shares.join(most, F.col("gram") == F.col("same")).where(
-        (F.col("share") >= LEAST_SHARE) & (F.col("share") >= LEAST_OF_MOST * F.col("most")))
-    grams = own.select("lang", "gram").toPandas()
-    return LanguageFilter({language: part["gram"].to_numpy(np.int64) for language, part in grams.groupby("lang")})
+    """Learn from all rows with a language.  Every triple goes into the filter of every
+    language that contains it.  Spark sets the filters' bits; only cells reach the driver."""
+    counts = materialize(_gram_counts(docs.where(F.col(lang).isNotNull()).select(
+        F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))))
+    totals = {r.lang: r for r in counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("grams")).collect()}
+    languages = sorted(totals)
+    if not languages:
+        return LanguageFilter([], np.zeros((0, 1), np.uint64))
+    most = max(r.grams for r in totals.values())
+    size = min(MOST_CELLS, 1 << max(6, (CELLS_PER_GRAM * most - 1).bit_length()))
+    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    total = F.get(F.lit([float(totals[name].total) for name in languages]), number)
+    shares = counts.select("gram", F.struct(number.alias("number"), (F.col("n") / total).alias("share")).alias("at"))
+    # A triple has one row for each language, so these lists are no longer than that.
+    held = shares.groupBy("gram").agg(F.collect_list("at").alias("held"), F.max("at.share").alias("most")).select(
+        "gram", "most", F.inline("held"))
+    bits = F.when(F.col("share") >= TYPICAL * F.col("most"), 3).otherwise(1).cast("bigint")
+    masks = held.groupBy(F.expr("number div 32").cast("int").alias("part"), "gram").agg(
+        F.bit_or(F.call_function("shiftleft", bits, F.col("number") % 32 * 2)).alias("mask"))
+    found = _filter_cells(masks, size).toArrow()
+    cells = np.zeros((-(-len(languages) // 32), size), np.uint64)
+    cells[found["part"].to_numpy(), found["cell"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
+    return LanguageFilter(languages, cells)
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.jobs import document_languages, document_quality, document_toxicity
-from strata.llm.language import fit_languages, predict_languages
+from strata.llm.language import _places, fit_languages, letter_triples, predict_languages
 from strata.llm.lattice import PieceLattice, text_likelihood
 from strata.llm.quality import quality, text_figures
 from strata.llm.toxicity import fit_toxicity, fit_weights, toxicity_scores, without_toxic
@@ -64,6 +64,18 @@ def test_languages(spark, odd_docs, sf0001):
     assert len(none) == 9 and {r.lang_pred for r in none} == {"und"}
 
 
+def test_filters_hold_every_triple_of_a_language(make_docs):
+    texts = ["the thing " * 5000 + "zyx", "das Ding " * 3000 + "thing", "東京 la chose", None]
+    langs = [f"l{i:02}" for i in range(40)]
+    model = fit_languages(make_docs([f"{texts[i % 4] or ''} q{chr(97 + i % 26)}" for i in range(40)], langs=langs))
+    assert model.languages == langs
+    for i in range(40):
+        grams, _ = letter_triples([f"{texts[i % 4] or ''} q{chr(97 + i % 26)}"])
+        for place in _places(grams, model.cells.shape[1]):
+            assert (model.cells[i // 32, place] >> np.uint64(2 * i % 64) & np.uint64(1)).all()
+    assert model.predict(["the thing"])[0][0] in langs[::4]
+
+
 def brute_figures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(words, words[1:], words[2:]))
