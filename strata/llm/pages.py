@@ -8,14 +8,16 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.blocklist import url_host
+from strata.llm.ranks import unit_hash
 from strata.session import materialize
 
-# Pages of a host that share one deduction; larger hosts are cut into parts of this size.
-PAGES_PER_TEMPLATE = 64
+# Pages of a host that share one deduction; larger hosts are cut into parts of about this size,
+# which hold pages of like layout.
+PAGES_PER_TEMPLATE = 128
 # A template needs so many different pages, and each class of tokens this share of them.
 LEAST_PAGES, LEAST_SUPPORT = 4, 0.8
 # Articles that share this part of their text are copies of one.
@@ -35,12 +37,20 @@ ASIDE_WORDS = re.compile(
     r"social|related|recommended|widget|toolbar|pagination|pager|search|copyright|legal|contentinfo|complementary)"
     r"(?![a-z])", re.I)
 
+# Attributes end at the next tag, so that tags without an end don't make parsing quadratic.
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
-    r"<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>|"
+    rf"<(/?)([a-z][\w:-]*)({ATTRIBUTES})>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([a-z]+)""", re.I)
 
+# Start tags that tell layouts apart: sections, and other blocks with a name.
+SECTIONS = "html|body|main|article|section|div|nav|header|footer|aside|form"
+LAYOUT_TAG = (rf"(?i)<(?:{SECTIONS})\b[^<>]*|"
+              rf"<(?!(?:{'|'.join(sorted(INLINE | EMPTY))}|{UNSEEN})\b)[a-z][^<>]*\b(?:class|id|role)\s*=[^<>]*")
+LAYOUT_NAMES = r"""(?i)^<\w+|\b(?:class|id|role|lang)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+
 # Tag, path and marks where no element is open.
 OUTSIDE = ("", "", False, 0, 0, 0)
 
@@ -259,24 +269,54 @@ def _up_to_most(blocks: list[Block], mark: str) -> list[Block]:
     return [b for b in blocks if getattr(b, mark) <= most]
 
 
+def layout_of(source: str) -> Column:
+    """The different section and named start tags of a page in order, without their numbers."""
+    tags = F.regexp_extract_all(source, F.lit(LAYOUT_TAG), 0)
+    names = F.transform(tags, lambda tag: F.array_join(F.regexp_extract_all(tag, F.lit(LAYOUT_NAMES), 0), " "))
+    return F.regexp_replace(F.array_join(F.array_distinct(names), ""), "[0-9]+", "0")
+
+
+def _layout_places(rows: DataFrame) -> DataFrame:
+    """(of, code, n, before, total) for each layout of hosts too large for one deduction:
+    its pages, those of the host's layouts that sort before it, and all of the host."""
+    host = Window.partitionBy("host")
+    layouts = rows.groupBy("host", layout_of("source").alias("layout")).agg(F.count("*").alias("n"))
+    return layouts.select(
+        F.col("host").alias("of"), F.xxhash64("layout").alias("code"), "n",
+        (F.sum("n").over(host.orderBy("layout").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
+        F.sum("n").over(host).alias("total")).where(F.col("total") >= 2 * PAGES_PER_TEMPLATE)
+
+
+def _part() -> Column:
+    """The part of its host that a page belongs to.
+
+    Each layout is cut by a hash into equal slices of at most half a part, and a slice
+    goes where its middle lies.  So no slice is torn, every part has about half of
+    ``PAGES_PER_TEMPLATE`` pages at least, and a small layout stays in one piece.
+    """
+    slices = F.ceil(F.col("n") * 2 / PAGES_PER_TEMPLATE)
+    middle = F.col("before") + (F.floor(unit_hash(0, "key", "url") * slices) + 0.5) * F.col("n") / slices
+    parts = F.floor(F.col("total") / PAGES_PER_TEMPLATE)
+    return F.coalesce(F.floor(middle * parts / F.col("total")), F.lit(0))
+
+
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """(``key``, url, text, n_chars) for every row.
 
-    Pages are grouped by host, large hosts in parts of about ``PAGES_PER_TEMPLATE`` pages
-    by a hash, and templates are deduced from all pages of a group and from those of each
-    layout in it.  Groups of fewer than ``LEAST_PAGES`` different pages have no template
-    and rely on markup alone.  Null
-    and empty pages have an empty text; URLs without a host form one host.
+    Pages are grouped by host, and large hosts are cut into parts of about
+    ``PAGES_PER_TEMPLATE`` pages whose layouts are alike.  Templates are deduced from all
+    pages of a group and from those of each layout in it.  Groups of fewer than
+    ``LEAST_PAGES`` different pages have no template and rely on markup alone.  Null
+    and empty pages have an empty text; URLs without a host form one host.  Very long pages
+    are read whole, in time that grows with their length.
     """
     rows = pages.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), url_host(url).alias("host"),
-                        F.col(source).alias("source"))
+                        F.coalesce(source, F.lit("")).alias("source"))
     # Written first, so that Spark knows its size and need not move pages to join it.
-    large = materialize(rows.groupBy(F.col("host").alias("of")).agg(
-        F.ceil(F.count("*") / PAGES_PER_TEMPLATE).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("key", "url"), F.coalesce("parts", F.lit(1)))
+    places = materialize(_layout_places(rows))
+    same = (F.col("host") == F.col("of")) & (F.xxhash64(layout_of("source")) == F.col("code"))
     # One key of both, since pages spread by host alone would leave a large host in one task.
-    parted = rows.join(large, F.col("host") == F.col("of"), "left").select(
-        "key", "url", "source", F.concat_ws("/", part, "host").alias("group"))
+    parted = rows.join(places, same, "left").select("key", "url", "source", F.concat_ws("/", _part(), "host").alias("group"))
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:
         read = [read_page(source) for source in group["source"]]

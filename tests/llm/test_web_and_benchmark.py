@@ -1,3 +1,5 @@
+import time
+
 import pyarrow as pa
 import pytest
 
@@ -104,6 +106,23 @@ def test_page_text(spark):
     assert found[11].text == found[12].text == "" and len(found) == 13
 
 
+def test_small_layouts_of_large_hosts_lose_their_template(spark):
+    # Pages made up for the test: one in 40 has a layout of its own, and some of both have a picture.
+    common = "<html><body><div class=x1>Home and news</div>{1}<div class=x2><p>Story {0} is told.</p></div></body></html>"
+    rare = "<html><body><section>Call us at any time</section>{1}<section><p>Story {0} is told.</p></section></body></html>"
+    rows = [(i, f"http://a.org/{i}", (common if i % 40 else rare).format(i, "<figure class=k3></figure>" * (i % 7 == 0)))
+            for i in range(1280)]
+    found = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 1280 and [r for r in found if r.text != f"Story {r.page_id} is told."] == []
+
+
+@pytest.mark.parametrize("piece", ["<div class=a ", "<script ", "<!", "<a '", '<p title="a" '])
+def test_time_for_unclosed_tags_grows_with_their_number(piece):
+    started = time.process_time()
+    read_page(piece * 40_000)
+    assert time.process_time() - started < 5
+
+
 def extracted(sources):
     pages = [read_page(source) for source in sources]
     return [main_text(*both) for both in zip(pages, layout_templates(pages))]
