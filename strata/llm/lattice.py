@@ -16,8 +16,10 @@ from sentencepiece import SentencePieceProcessor
 from strata.llm.words import slices, words_of
 from strata.session import materialize
 
-# Probability of a character that no piece covers.
-OTHER_CHARACTER = 1e-7
+# Probability of each character that no piece covers.  All of Unicode's together take this
+# share from the pieces, so that the sum stays 1.
+OTHER_CHARACTERS = 0.1
+OTHER_CHARACTER = OTHER_CHARACTERS / 0x110000
 # Passes that refit piece probabilities, and the pieces' worth of trust in the existing ones.
 REFITS = 2
 PRIOR_PIECES = 1000.0
@@ -98,7 +100,8 @@ class PieceLattice:
         """Forward pass; with ``refit``, a backward pass that adds expected piece counts to it."""
         m, n = letters.shape
         word_end = self.word_end[model]
-        logs = np.append(self.logs[model], math.log(OTHER_CHARACTER)) + math.log(1 - word_end)
+        pieces = self.logs[model] + math.log(1 - OTHER_CHARACTERS)
+        logs = np.append(pieces, math.log(OTHER_CHARACTER)) + math.log(1 - word_end)
         reached = np.full((n + 1, m), -np.inf)
         reached[0] = 0
         for (start, end), (rows, number) in sorted(edges.items(), key=lambda edge: edge[0][1]):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.jobs import document_languages, document_quality, document_toxicity
 from strata.llm.language import _places, fit_languages, letter_triples, predict_languages
-from strata.llm.lattice import PieceLattice, text_likelihood
+from strata.llm.lattice import OTHER_CHARACTERS, PieceLattice, text_likelihood
 from strata.llm.quality import quality, text_figures
 from strata.llm.toxicity import fit_toxicity, fit_weights, toxicity_scores, without_toxic
 
@@ -21,7 +21,12 @@ def lattice():
 
 
 def test_lattice_sums_all_cuts(lattice):
-    chance, end = dict(zip(lattice.pieces, np.exp(lattice.logs[0]))), lattice.word_end[0]
+    chance = dict(zip(lattice.pieces, np.exp(lattice.logs[0]) * (1 - OTHER_CHARACTERS)))
+    end = lattice.word_end[0]
+    # Each word of one character, known or not, shares in what one step of the lattice has.
+    single = np.exp(lattice.log_probabilities(pa.array(["a", "b", "x"]))[0]) / end
+    longer = sum(chance[p] for p in ("ab", "ba", "aba"))
+    assert single[0] + single[1] + longer + single[2] * 0x110000 == pytest.approx(1)
     for word in ("a", "aba", "abab", "bbaab"):
         total = 0.0
         for n in range(len(word)):
