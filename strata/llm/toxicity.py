@@ -105,12 +105,13 @@ def _patterns(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray,
            nearly_solved: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """x with ``times(x)`` = ``target``, by preconditioned conjugate gradients."""
+    """x with ``times(x)`` = ``target`` up to about 1%, by preconditioned conjugate gradients.
+    Newton steps need no more: each makes up for what the last one left."""
     x, rest = np.zeros(len(target)), target.copy()
     ahead = direction = nearly_solved(rest)
     size = first = rest @ ahead
     for _ in range(10 * len(target)):
-        if size <= 1e-16 * first or size < 1e-20:
+        if size <= 1e-4 * first or size < 1e-20:
             break
         moved = times(direction)
         length = size / (direction @ moved)
@@ -134,14 +135,15 @@ def fit_weights(held: Sequence[Sequence[int]], labels: np.ndarray, n: np.ndarray
     """
     # Only the features held are stored, and each step is solved by conjugate gradients, so
     # that memory grows with the texts' words and not with rows or features times features.
-    row = np.repeat(np.arange(len(held)), [len(features) for features in held])
+    lengths = np.array([len(features) for features in held], np.int64)
+    row = np.repeat(np.arange(len(held)), lengths)
     column = np.concatenate([np.empty(0, np.int64), *held]).astype(np.int64)
 
     def scores(w: np.ndarray) -> np.ndarray:
         return np.bincount(row, w[column], len(held)) + w[width]
 
     def sums(v: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(column, v[row], width), v.sum())
+        return np.append(np.bincount(column, np.repeat(v, lengths), width), v.sum())
 
     terms = np.array(sorted({term for group in groups for term in group}), np.int64)
     place = {term: i for i, term in enumerate(terms.tolist())}
