@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from strata.operators.nearest import nearest_rows
+from strata.operators.nearest import _cut, _regions, nearest_rows
 
 SCHEMA = "id bigint, x double, y double, v double"
 
@@ -45,3 +45,14 @@ def test_few_or_no_candidates(spark):
     assert got == {1: [(0.0, 1, 1.0), (5.0, 2, None)], 2: [(0.0, 2, None), (5.0, 1, 1.0)]}
     assert [r.nearest for r in nearest_rows(rows, rows.limit(0), 5, "x", "y", "id", "v").collect()] == [None, None]
     assert nearest_rows(rows.limit(0), rows, 5, "x", "y", "id", "v").count() == 0
+
+
+def test_points_go_to_their_region_and_those_within_reach():
+    draw = np.random.default_rng(5)
+    tree, points = _cut(draw.random((4_000, 2)), 2), draw.random((500, 2))
+    rows, regions = _regions(tree, points, np.zeros(500))
+    assert sorted(rows) == list(range(500)) and len(set(regions)) > 300
+    rows, wider = _regions(tree, points, np.full(500, 0.01))
+    assert set(zip(rows, wider)) > set(zip(*_regions(tree, points, np.zeros(500))))
+    rows, everywhere = _regions(tree, points[:1], np.array([np.inf]))
+    assert len(everywhere) == (tree[0] < 0).sum()
