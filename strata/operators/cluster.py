@@ -6,7 +6,9 @@ chance that grows with their distance from those drawn before, so that no far gr
 is overlooked.  What is nearest to each drawn point is summed up, k-means++ on these sums
 gives the start, and Lloyd steps on a bounded sample refine it.  Then exact Lloyd steps run on the whole table until no
 centroid moves, so the result is a true local optimum: every row is at its nearest centroid
-and every centroid is the mean of its rows.  Several models (the k's of an elbow sweep, or
+and every centroid is the mean of its rows.  Between two such passes, steps read only the points
+near the borders between clusters, as long as no centroid has moved so far that another point
+could change its cluster; these steps are exact too.  Several models (the k's of an elbow sweep, or
 seeded restarts) advance together, one Spark job per step for all of them, and only their
 centroids come back.  No draw depends on how rows are partitioned.  Clusters are numbered by
 ascending centroid, comparing the features in the order given.
@@ -30,6 +32,9 @@ SAMPLING_ROUNDS = 3
 DRAWN_POINTS = 100
 # Points, at most about, on which starts are refined before the whole table is read for them.
 REFINING_POINTS = 100_000
+# Points near borders, at most about, that steps between two passes read: in all, and as a share of the table.
+BORDER_POINTS = 1_000_000
+BORDER_SHARE = 0.1
 # Centroids keep so many significant digits: sums that Spark adds up in another order
 # then give the same centroid, and rounding can't keep rows moving to and fro.
 CENTROID_DIGITS = 13
@@ -148,10 +153,73 @@ def _means(row, features: Sequence[str]) -> tuple:
     return tuple(_rounded(row[f"_a{i}"]) for i in range(len(features)))
 
 
-def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]]) -> list[KMeansResult]:
+def _lead(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each point its nearest centroid, the distance to it, and how much farther the next one is."""
+    d = sum((x[:, i, None] - centroids[None, :, i]) ** 2 for i in range(x.shape[1]))
+    c, at = d.argmin(axis=1), np.arange(len(x))
+    near = np.sqrt(d[at, c])
+    d[at, c] = np.inf
+    return c, near, np.sqrt(d.min(axis=1)) - near
+
+
+def _border_steps(points: DataFrame, features: Sequence[str], models: list, sample: np.ndarray, share: float) -> list:
+    """Centroids after further exact Lloyd steps, which read only the ``share`` of points nearest to a border.
+
+    While no centroid is farther than a model's reach from where it is now, a point whose next centroid
+    is more than twice the reach farther away than its own stays in its cluster.  Such points are summed
+    up once.  A model stops when it is stable, a centroid leaves the reach or a cluster is empty.  If far
+    more points than in the ``sample`` are near borders, no step is taken."""
+    features, n = list(features), len(features)
+    starts = [np.array(m, dtype=float) for m in models]
+    reach = [float(np.quantile(_lead(sample, m)[2], share)) / 2 if len(m) > 1 and len(sample) else 0.0 for m in starts]
+
+    def split(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            x, w = pdf[features].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=np.int64)
+            out = []
+            for m, centroids in enumerate(starts):
+                c, near, lead = _lead(x, centroids)
+                # A little more than twice the reach, since distances are rounded.
+                border, k = lead <= 2 * reach[m] + 1e-9 * near, len(centroids)
+                inner = c[~border]
+                sums = {f: np.bincount(inner, (w * x[:, i])[~border], k) for i, f in enumerate(features)}
+                out.append(pdf.loc[border, [*features, "_w"]].assign(_m=m, _c=-1))
+                out.append(pd.DataFrame({**sums, "_w": np.bincount(inner, w[~border], k).astype(np.int64), "_m": m,
+                                         "_c": np.arange(k)})[lambda p: p["_w"] > 0])
+            yield pd.concat(out, ignore_index=True)
+
+    schema = ", ".join(f"`{f}` double" for f in features) + ", _w long, _m int, _c int"
+    parts = materialize(points.select(*[col(f) for f in features], "_w").mapInPandas(split, schema))
+    border = parts.where(F.col("_c") < 0)
+    inner = [np.zeros((len(m), n + 1)) for m in starts]
+    for r in parts.where(F.col("_c") >= 0).groupBy("_m", "_c").agg(F.sum("_w"), *[F.sum(col(f)) for f in features]).collect():
+        inner[r[0]][r[1]] = r[2:]
+    if border.count() > 2 * BORDER_POINTS:
+        return models
+    near, found = border.orderBy("_m", *[col(f) for f in features]).toPandas(), []
+    for m, centroids in enumerate(models):
+        own = near[near["_m"] == m]
+        x, w = own[features].to_numpy(dtype=float), own["_w"].to_numpy(dtype=float)
+        while True:
+            c, k = _lead(x, np.array(centroids))[0], len(centroids)
+            sums = inner[m] + np.stack([np.bincount(c, w * v, k) for v in (np.ones(len(x)), *x.T)], axis=1)
+            if not sums[:, 0].all():
+                break
+            before, centroids = centroids, tuple(tuple(_rounded(v) for v in c) for c in sums[:, 1:] / sums[:, :1])
+            if centroids == before or np.sqrt(((np.array(centroids) - starts[m]) ** 2).sum(axis=1)).max() > reach[m]:
+                break
+        found.append(centroids)
+    return found
+
+
+def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
+                       sample: np.ndarray, n: int) -> list[KMeansResult]:
     """Exact Lloyd steps on the weighted ``points`` for each start, all models in one job per
     step.  A model stops once its centroids are the means of their own rows (a local
-    optimum).  A cluster that loses all rows starts again at the point farthest from its centroid."""
+    optimum).  A cluster that loses all rows starts again at the point farthest from its centroid.
+    A ``sample`` of the ``n`` points shows how many lie near the borders."""
     features = tuple(features)
     current = [tuple(tuple(float(v) for v in c) for c in s) for s in starts]
     done: dict[int, KMeansResult] = {}
@@ -159,7 +227,7 @@ def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Seque
         active = [m for m in range(len(current)) if m not in done]
         if not active:
             break
-        stats = _multi_step(points, features, [current[m] for m in active])
+        stats, unstable = _multi_step(points, features, [current[m] for m in active]), []
         for i, m in enumerate(active):
             rows = stats.get(i, {})
             moved = [_means(rows[j], features) if j in rows else None for j in range(len(current[m]))]
@@ -169,7 +237,14 @@ def lloyd_until_stable(points: DataFrame, features: Sequence[str], starts: Seque
             moved = tuple(c or before for c, before in zip(moved, current[m]))
             if moved == current[m]:
                 done[m] = KMeansResult(features, moved, float(sum(r["_sse"] for r in rows.values())), step)
+            # What has moved by no more than rounding needs only another pass.
+            if not np.allclose(moved, current[m], rtol=1e-11, atol=0):
+                unstable.append(m)
             current[m] = moved
+        if unstable:
+            share = min(BORDER_SHARE, BORDER_POINTS / (n * len(unstable)))
+            for m, found in zip(unstable, _border_steps(points, features, [current[m] for m in unstable], sample, share)):
+                current[m] = found
     return [done[m] for m in range(len(current))]
 
 
@@ -255,7 +330,7 @@ def fit_many(df: DataFrame, features: Sequence[str], specs: Sequence[tuple[int,
     few = np.array(points.where(drawn < REFINING_POINTS / n).select(
         *[col(f) for f in features], "_w").orderBy(*[col(f) for f in features]).toPandas(), dtype=float)
     starts = [_refined(few[:, :-1], few[:, -1], _seed_centroids(means, weights, k, seed)) for k, seed in specs]
-    return [r.relabelled() for r in lloyd_until_stable(points, features, starts)]
+    return [r.relabelled() for r in lloyd_until_stable(points, features, starts, few[:, :-1], n)]
 
 
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, restarts: int = 1) -> KMeansResult:

@@ -110,3 +110,12 @@ def test_silhouettes_equal_a_comparison_of_all_pairs(spark):
             b = min(apart[i, own == o].mean() for o in set(own) - {c})
             each.append((b - a) / max(a, b) if sizes[c] > 1 else 0)
         assert score == pytest.approx(np.mean(each), rel=1e-9)
+
+
+def test_steps_between_passes_read_only_points_near_borders(spark, monkeypatch):
+    monkeypatch.setattr("strata.operators.cluster.REFINING_POINTS", 1_000)
+    points = np.random.default_rng(4).random((20_000, 2)) * 1_000
+    df = spark.createDataFrame(points.tolist(), "x double, y double")
+    model = kmeans_fit(df, ["x", "y"], 7)
+    assert _is_local_optimum(points, np.array(model.centroids))
+    assert model.steps <= 8
