@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from strata.operators.cluster import (cluster_vs_label, kmeans_elbow, kmeans_fit, kmeans_fixed_start,
+from strata.operators.cluster import (cluster_vs_label, fit_many, kmeans_elbow, kmeans_fit, kmeans_fixed_start,
                                       nearest_centroid, silhouettes)
 
 
@@ -119,3 +119,11 @@ def test_steps_between_passes_read_only_points_near_borders(spark, monkeypatch):
     model = kmeans_fit(df, ["x", "y"], 7)
     assert _is_local_optimum(points, np.array(model.centroids))
     assert model.steps <= 8
+
+
+def test_restarts_share_few_passes(spark, monkeypatch):
+    monkeypatch.setattr("strata.operators.cluster.REFINING_POINTS", 1_000)
+    points = np.random.default_rng(8).random((20_000, 2)) * 1_000
+    df = spark.createDataFrame(points.tolist(), "x double, y double")
+    models = fit_many(df, ["x", "y"], [(4, seed) for seed in range(3)])
+    assert all(_is_local_optimum(points, np.array(m.centroids)) and m.steps <= 8 for m in models)
