@@ -153,15 +153,6 @@ def _means(row, features: Sequence[str]) -> tuple:
     return tuple(_rounded(row[f"_a{i}"]) for i in range(len(features)))
 
 
-def _lead(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each point its nearest centroid, the distance to it, and how much farther the next one is."""
-    d = sum((x[:, i, None] - centroids[None, :, i]) ** 2 for i in range(x.shape[1]))
-    c, at = d.argmin(axis=1), np.arange(len(x))
-    near = np.sqrt(d[at, c])
-    d[at, c] = np.inf
-    return c, near, np.sqrt(d.min(axis=1)) - near
-
-
 def _border_steps(points: DataFrame, features: Sequence[str], models: list, sample: np.ndarray, share: float) -> list:
     """Centroids after further exact Lloyd steps, which read only the ``share`` of points nearest to a border.
 
@@ -171,7 +162,17 @@ def _border_steps(points: DataFrame, features: Sequence[str], models: list, samp
     more points than in the ``sample`` are near borders, no step is taken."""
     features, n = list(features), len(features)
     starts = [np.array(m, dtype=float) for m in models]
-    reach = [float(np.quantile(_lead(sample, m)[2], share)) / 2 if len(m) > 1 and len(sample) else 0.0 for m in starts]
+
+    # Defined here so that it travels to the tasks by value, with no import of this package.
+    def leads(x, centroids):
+        """For each point its nearest centroid, the distance to it, and how much farther the next one is."""
+        d = sum((x[:, i, None] - centroids[None, :, i]) ** 2 for i in range(n))
+        c, at = d.argmin(axis=1), np.arange(len(x))
+        near = np.sqrt(d[at, c])
+        d[at, c] = np.inf
+        return c, near, np.sqrt(d.min(axis=1)) - near
+
+    reach = [float(np.quantile(leads(sample, m)[2], share)) / 2 if len(m) > 1 and len(sample) else 0.0 for m in starts]
 
     def split(batches):
         import pandas as pd
@@ -180,7 +181,7 @@ def _border_steps(points: DataFrame, features: Sequence[str], models: list, samp
             x, w = pdf[features].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=np.int64)
             out = []
             for m, centroids in enumerate(starts):
-                c, near, lead = _lead(x, centroids)
+                c, near, lead = leads(x, centroids)
                 # A little more than twice the reach, since distances are rounded.
                 border, k = lead <= 2 * reach[m] + 1e-9 * near, len(centroids)
                 inner = c[~border]
@@ -198,12 +199,12 @@ def _border_steps(points: DataFrame, features: Sequence[str], models: list, samp
         inner[r[0]][r[1]] = r[2:]
     if border.count() > 2 * BORDER_POINTS:
         return models
-    near, found = border.orderBy("_m", *[col(f) for f in features]).toPandas(), []
+    near, found = border.orderBy("_m", *[col(f) for f in features]).toArrow().to_pandas(), []
     for m, centroids in enumerate(models):
         own = near[near["_m"] == m]
         x, w = own[features].to_numpy(dtype=float), own["_w"].to_numpy(dtype=float)
         while True:
-            c, k = _lead(x, np.array(centroids))[0], len(centroids)
+            c, k = leads(x, np.array(centroids))[0], len(centroids)
             sums = inner[m] + np.stack([np.bincount(c, w * v, k) for v in (np.ones(len(x)), *x.T)], axis=1)
             if not sums[:, 0].all():
                 break

@@ -135,7 +135,7 @@ def home_type_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     after another with fences refitted on the survivors."""
     latest = dedupe_columns(property_star(spark, tables_dir, latest=True, land_uses=HOME_TYPES))
     df = materialize(filter_in(latest, "propertylandusedesc", HOME_TYPES))
-    return materialize(remove_outliers_sequential(df, TRIM_COLUMNS, k=1.5))
+    return remove_outliers_sequential(df, TRIM_COLUMNS, k=1.5)
 
 
 def sparse_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,8 @@ def sparse_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_impute_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned latest transactions labelled train / validate / test (seed 123), with
     gaps filled from train: modes for codes and counts, means for all other measures."""
-    df = materialize(three_way_split(sparse_removed(spark, tables_dir), ["parcelid"], seed=CLEAN_SEED))
+    # Saved without the sparse columns; the split labels rows in place, so it needs no copy of its own.
+    df = three_way_split(materialize(sparse_removed(spark, tables_dir)), ["parcelid"], seed=CLEAN_SEED)
     train = df.where(col("split") == "train")
     modes = fit_mode(train, [c for c in MODE_FILLED if c in df.columns])
     means = fit_mean(train, [c for c, kind in df.dtypes if kind == "double" and c not in MODE_FILLED])

@@ -1,3 +1,8 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -127,3 +132,20 @@ def test_restarts_share_few_passes(spark, monkeypatch):
     df = spark.createDataFrame(points.tolist(), "x double, y double")
     models = fit_many(df, ["x", "y"], [(4, seed) for seed in range(3)])
     assert all(_is_local_optimum(points, np.array(m.centroids)) and m.steps <= 8 for m in models)
+
+
+def test_tasks_need_no_import_of_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from strata.operators import cluster
+from strata.session import build_session
+cluster.REFINING_POINTS = 500
+spark = build_session("local[2]", 2)
+df = spark.range(5_000).selectExpr("id * 7919 % 5003 / 1.0 AS x", "id * 104729 % 4999 / 1.0 AS y")
+assert len(cluster.kmeans_fit(df, ["x", "y"], 5).centroids) == 5
+"""
+    # Tasks find modules in the folder they start in and on PYTHONPATH: here the package is in neither.
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]

@@ -77,6 +77,13 @@ def test_clean_impute_splits(spark, sf001):
     assert shapes["all"] == (n, len(df.columns) - 1)
 
 
+def test_cleaning_saves_sparse_columns_only_once(spark, sf0001, monkeypatch):
+    saved, save = [], property.materialize
+    monkeypatch.setattr(property, "materialize", lambda df: saved.append(df.columns) or save(df))
+    assert cleaning.cleaned_splits(spark, sf0001).count() > 0
+    assert ["storytypeid" in columns for columns in saved] == [True, False]
+
+
 def test_exploration_splits_drop_rows_outside_train_fences(spark, sf001, monkeypatch):
     untrimmed = []
     trim = property.remove_outliers_fitted
